@@ -122,3 +122,28 @@ def app_event_praise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_event_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return applog.daily_event_counts(applog.events(app_lines(spark, data_dir)))
+
+
+# Expected results in DuckDB SQL over the same tables.
+_APP_PARTS_SQL = r"""
+SELECT value, CASE WHEN value = '' THEN [''] WHEN rtrim(value, '|') = '' THEN []::VARCHAR[]
+                   ELSE string_split(rtrim(value, '|'), '|') END AS p FROM app_log_lines
+"""
+
+APP_LOG_VALIDITY_SQL = f"""
+WITH s AS ({_APP_PARTS_SQL}),
+t AS (SELECT *, regexp_replace(p[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS body FROM s)
+SELECT value,
+  coalesce(len(p) >= 2 AND regexp_full_match(p[1], '[0-9]{{13}}') AND starts_with(body, '{{') AND ends_with(body, '}}'), false)
+    AS strict_valid,
+  len(p) >= 2 AS lenient_valid
+FROM t
+"""
+
+APP_LOG_INGEST_SQL = f"""
+WITH v AS ({APP_LOG_VALIDITY_SQL})
+SELECT value, CASE WHEN contains(value, 'start') THEN 'start' ELSE 'event' END AS log_type,
+       CAST(split_part(value, '|', 1) AS BIGINT) AS server_time,
+       CAST(make_timestamp(CAST(split_part(value, '|', 1) AS BIGINT) * 1000) AS DATE) AS dt
+FROM v WHERE strict_valid
+"""

@@ -93,3 +93,60 @@ def dept_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.paths(hierarchy.nodes(dept_rows_table(spark, data_dir)))
 
 
+
+
+# Expected results in DuckDB SQL over the same tables.
+DEPT_CELL_MERGE_SQL = """
+SELECT row_key, family, qualifier, arg_max(value, version) AS value, max(version) AS version
+FROM dept_cells GROUP BY ALL
+"""
+
+_DEPT_ROWS_SQL = f"""
+SELECT row_key,
+  max(value) FILTER (WHERE family = 'deptinfo' AND qualifier = 'dname') AS dname,
+  max(value) FILTER (WHERE family = 'deptinfo' AND qualifier = 'super') AS super_key
+FROM ({DEPT_CELL_MERGE_SQL}) GROUP BY row_key
+"""
+
+DEPT_HIERARCHY_REPORT_SQL = f"""
+WITH c AS ({DEPT_CELL_MERGE_SQL}), r AS ({_DEPT_ROWS_SQL}),
+k AS (SELECT c.row_key, string_agg(c.value, ',' ORDER BY c.qualifier) AS kids
+      FROM c JOIN r ON c.qualifier = r.row_key WHERE c.family = 'childdeptinfo' GROUP BY c.row_key)
+SELECT r.row_key, regexp_extract(r.row_key, '^[^_]*_(.*)$', 1) AS node_id, r.dname AS name,
+       CASE WHEN r.super_key IS NULL THEN '无' ELSE p.dname END AS parent_name, coalesce(k.kids, '无') AS children
+FROM r LEFT JOIN r AS p ON r.super_key = p.row_key LEFT JOIN k ON k.row_key = r.row_key
+"""
+
+DEPT_HIERARCHY_BY_LEVEL_SQL = f"SELECT * FROM ({DEPT_HIERARCHY_REPORT_SQL}) WHERE starts_with(row_key, '2_')"
+
+DEPT_HIERARCHY_BY_NAME_SQL = f"""
+SELECT h.* FROM ({DEPT_HIERARCHY_REPORT_SQL}) AS h JOIN ({_DEPT_ROWS_SQL}) AS r USING (row_key)
+WHERE r.dname = 'web' OR r.dname IS NULL
+"""
+
+DEPT_HIERARCHY_BY_NAMES_SQL = f"""
+SELECT n.pos AS name_pos, h.* FROM ({DEPT_HIERARCHY_REPORT_SQL}) AS h
+JOIN (VALUES (1, 'develop'), (2, 'design')) AS n(pos, nm) ON h.name = n.nm
+"""
+
+_DEPT_TREE_SQL = f"""
+WITH RECURSIVE r AS ({_DEPT_ROWS_SQL}),
+n AS (SELECT a.row_key, a.dname, p.row_key AS parent_key FROM r AS a LEFT JOIN r AS p ON a.super_key = p.row_key),
+walk(row_key, root_key, path, depth, anc) AS (
+  SELECT row_key, row_key, coalesce(dname, ''), 1, []::VARCHAR[] FROM n WHERE parent_key IS NULL
+  UNION ALL
+  SELECT n.row_key, w.root_key, w.path || '/' || coalesce(n.dname, ''), w.depth + 1, list_append(w.anc, w.row_key)
+  FROM walk AS w JOIN n ON n.parent_key = w.row_key)
+"""
+
+DEPT_PATHS_SQL = _DEPT_TREE_SQL + """
+SELECT n.row_key, w.root_key, w.path FROM n LEFT JOIN walk AS w USING (row_key)
+"""
+
+DEPT_SUBTREE_SIZES_SQL = _DEPT_TREE_SQL + """
+, below AS (SELECT unnest(anc) AS row_key FROM walk)
+SELECT n.row_key,
+       CASE WHEN w.row_key IS NOT NULL THEN (SELECT count(*) FROM below AS b WHERE b.row_key = n.row_key) END AS descendants,
+       w.depth
+FROM n LEFT JOIN walk AS w USING (row_key)
+"""

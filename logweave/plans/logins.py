@@ -18,3 +18,25 @@ def login_fail_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consecutive_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.consecutive_failures(login_events(spark, data_dir), within_seconds=2)
+
+
+# Expected results in DuckDB SQL over the same tables, stated directly:
+# every failure joins every timer of its user at or after it and keeps the
+# earliest one.
+LOGIN_FAIL_ALERTS_SQL = """
+WITH f AS (SELECT DISTINCT event_id, user_id, ip, ts FROM login_events WHERE event_type = 'fail'),
+timers AS (SELECT DISTINCT user_id, ts + INTERVAL 2 SECOND AS timer FROM f),
+owned AS (SELECT f.event_id, f.user_id, f.ip, f.ts, min(t.timer) AS timer
+          FROM f JOIN timers t ON t.user_id = f.user_id AND t.timer >= f.ts GROUP BY ALL)
+SELECT arg_min(event_id, (ts, event_id)) AS event_id, user_id, arg_min(ip, (ts, event_id)) AS ip,
+       min(ts) AS ts, count(*) AS fail_count
+FROM owned GROUP BY user_id, timer HAVING count(*) >= 2
+"""
+
+CONSECUTIVE_LOGIN_FAILURES_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_id, ip, event_type, ts FROM login_events),
+o AS (SELECT *, lag(event_id) OVER w AS p_id, lag(ip) OVER w AS p_ip, lag(event_type) OVER w AS p_type,
+             lag(ts) OVER w AS p_ts FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id))
+SELECT user_id, p_id AS first_event_id, p_ip AS first_ip, event_id AS second_event_id, ip AS second_ip, ts AS second_ts
+FROM o WHERE event_type = 'fail' AND p_type = 'fail' AND ts - p_ts < INTERVAL 2 SECOND
+"""

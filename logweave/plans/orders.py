@@ -21,3 +21,25 @@ def activity_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parsing.parse_activity(read_table(spark, data_dir, "activity_lines"))
     write_table(rejected(parsed, ["kind", "value"]), new_work_dir(spark, "activity_quarantine"))
     return accepted(parsed, parsing.ACTIVITY_COLUMNS)
+
+
+# Expected results in DuckDB SQL over the same tables.
+ORDER_LOG_PARSE_SQL = r"""
+WITH t AS (SELECT string_split(rtrim(value, ' '), ' ') AS tok FROM order_lines),
+i AS (SELECT tok, string_split(tok[3], ':') AS it FROM t WHERE len(tok) = 3)
+SELECT tok[1] AS user_id, tok[2] AS ip, it[1] AS category, it[2] AS product, CAST(it[3] AS DECIMAL(18,2)) AS price
+FROM i WHERE len(it) = 3 AND regexp_full_match(it[3], '[0-9]+(\.[0-9]{1,2})?')
+"""
+
+ACTIVITY_PARSE_SQL = r"""
+WITH t AS (SELECT kind, string_split(value, ' ') AS tok FROM activity_lines)
+SELECT kind, CAST(tok[1] AS DATE) AS dt, CAST(tok[2] AS BIGINT) AS user_id,
+       CASE WHEN kind = 'payment' THEN CAST(tok[3] AS DECIMAL(18,2)) END AS amount,
+       CASE WHEN kind = 'reading' THEN CAST(tok[3] AS INTEGER) END AS read_count
+FROM t
+WHERE ((kind = 'login' AND len(tok) = 2) OR (kind IN ('payment', 'reading') AND len(tok) = 3))
+  AND regexp_full_match(tok[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(tok[1], '%Y-%m-%d') IS NOT NULL
+  AND regexp_full_match(tok[2], '[0-9]+') AND TRY_CAST(tok[2] AS BIGINT) IS NOT NULL
+  AND (kind <> 'payment' OR regexp_full_match(tok[3], '[0-9]+(\.[0-9]{1,2})?'))
+  AND (kind <> 'reading' OR (regexp_full_match(tok[3], '[0-9]+') AND TRY_CAST(tok[3] AS INTEGER) IS NOT NULL))
+"""

@@ -73,3 +73,53 @@ def behavior_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     result = spark.read.parquet(out)
     write_table(result.where("error is not null"), new_work_dir(spark, "behavior_feed_quarantine"))
     return result
+
+
+# Expected results in DuckDB SQL over the same tables: a row lies in the 12
+# windows whose ends are the next 12 slide boundaries after it.
+ITEM_WINDOW_COUNTS_SQL = """
+WITH pv AS (SELECT item_id, epoch_us(ts) AS us FROM user_behavior WHERE behavior = 'pv' AND ts IS NOT NULL)
+SELECT (us // 300000000 + i) * 300000 AS window_end_ms, item_id, count(*) AS cnt
+FROM pv, range(1, 13) AS r(i) GROUP BY ALL
+"""
+
+HOT_ITEMS_SQL = f"""
+SELECT window_end_ms, item_id, cnt, rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, item_id) AS rnk
+  FROM ({ITEM_WINDOW_COUNTS_SQL})) WHERE rnk <= 3
+"""
+
+TRAFFIC_LOG_PARSE_SQL = r"""
+WITH t AS (SELECT string_split(rtrim(value, ' '), ' ') AS tok FROM traffic_lines)
+SELECT tok[1] AS ip, tok[2] AS user_id, strptime(tok[4], '%d/%m/%Y:%H:%M:%S') AS ts, tok[6] AS method, tok[7] AS url
+FROM t WHERE len(tok) >= 7 AND regexp_full_match(tok[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+  AND try_strptime(tok[4], '%d/%m/%Y:%H:%M:%S') IS NOT NULL
+"""
+
+URL_WINDOW_COUNTS_SQL = f"""
+WITH g AS (SELECT url, epoch_us(ts) AS us FROM ({TRAFFIC_LOG_PARSE_SQL}) WHERE method = 'GET')
+SELECT (us // 5000000 + i) * 5000 AS window_end_ms, url, count(*) AS cnt
+FROM g, range(1, 13) AS r(i) GROUP BY ALL
+"""
+
+HOT_URLS_SQL = f"""
+SELECT window_end_ms, url, cnt, rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, url) AS rnk
+  FROM ({URL_WINDOW_COUNTS_SQL})) WHERE rnk <= 5
+"""
+
+BEHAVIOR_FEED_PARSE_SQL = r"""
+WITH m AS (SELECT DISTINCT feed_partition, feed_offset, value FROM behavior_feed),
+f AS (SELECT *, string_split(value, ',') AS p FROM m),
+c AS (SELECT *, len(p) >= 5
+        AND regexp_full_match(p[1], '-?[0-9]+') AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL
+        AND regexp_full_match(p[2], '-?[0-9]+') AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL
+        AND regexp_full_match(p[3], '-?[0-9]+') AND TRY_CAST(p[3] AS INTEGER) IS NOT NULL
+        AND regexp_full_match(p[5], '-?[0-9]{1,10}') AS ok FROM f)
+SELECT feed_partition, feed_offset,
+  CASE WHEN ok THEN CAST(p[1] AS BIGINT) END AS user_id, CASE WHEN ok THEN CAST(p[2] AS BIGINT) END AS item_id,
+  CASE WHEN ok THEN CAST(p[3] AS INTEGER) END AS category_id, CASE WHEN ok THEN p[4] END AS behavior,
+  CASE WHEN ok THEN make_timestamp(CAST(p[5] AS BIGINT) * 1000000) END AS ts,
+  CASE WHEN ok THEN NULL ELSE 'bad' END AS error
+FROM c
+"""

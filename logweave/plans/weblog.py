@@ -53,3 +53,44 @@ def hourly_client_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_matching_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblog.count_matching_requests(access_requests(spark, data_dir))
+
+
+# Expected results in DuckDB SQL over the same tables.
+ACCESS_LOG_PARSE_SQL = r"""
+WITH a AS (SELECT value, regexp_extract(value, '^[^\[]*\[([^\]]*)\][^"]*"([^"]*)"', 1) AS br,
+             regexp_extract(value, '^[^\[]*\[([^\]]*)\][^"]*"([^"]*)"', 2) AS url,
+             regexp_matches(value, '^[^\[]*\[([^\]]*)\][^"]*"([^"]*)"') AS ok FROM access_lines),
+b AS (SELECT *, regexp_extract(br, '^(\S+)( [+-][0-9]{4})?$', 1) AS tt FROM a
+      WHERE ok AND regexp_full_match(br, '(\S+)( [+-][0-9]{4})?')),
+c AS (SELECT *, try_strptime(tt, '%d/%b/%Y:%H:%M:%S') AS ts, string_split(rtrim(value, ' '), ' ') AS tok FROM b
+      WHERE regexp_full_match(tt, '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}'))
+SELECT split_part(value, ' ', 1) AS ip, strftime(ts, '%Y%m%d%H%M%S') AS time, url,
+       tok[len(tok) - 1] AS status, tok[len(tok)] AS size, ts
+FROM c WHERE ts IS NOT NULL
+"""
+
+ACCESS_LOG_PARSE_12H_SQL = ACCESS_LOG_PARSE_SQL.replace("%Y%m%d%H%M%S", "%Y%m%d%I%M%S")
+
+REQUESTS_PER_MINUTE_SQL = f"""
+SELECT date_trunc('minute', ts) AS minute, count(*) AS cnt FROM ({ACCESS_LOG_PARSE_SQL}) GROUP BY 1
+"""
+
+BUSIEST_MINUTES_SQL = f"""
+SELECT minute, cnt, row_number() OVER (ORDER BY cnt DESC, minute) AS rnk
+FROM ({REQUESTS_PER_MINUTE_SQL}) QUALIFY rnk <= 5
+"""
+
+TOP_CLIENTS_IN_A_MINUTE_SQL = f"""
+SELECT ip, minute, cnt, row_number() OVER (ORDER BY cnt DESC, ip, minute) AS rnk FROM (
+  SELECT ip, date_trunc('minute', ts) AS minute, count(*) AS cnt FROM ({ACCESS_LOG_PARSE_SQL}) GROUP BY 1, 2)
+QUALIFY rnk <= 5
+"""
+
+HOURLY_CLIENT_REQUESTS_SQL = f"""
+SELECT ip, date_trunc('hour', ts) AS hour, count(*) AS cnt FROM ({ACCESS_LOG_PARSE_SQL})
+WHERE ts BETWEEN TIMESTAMP '2026-03-03 00:00:00' AND TIMESTAMP '2026-03-04 23:59:59' GROUP BY 1, 2
+"""
+
+COUNT_MATCHING_REQUESTS_SQL = f"""
+SELECT count(*) FILTER (WHERE contains(url, 'swfupload.swf')) AS cnt FROM ({ACCESS_LOG_PARSE_SQL})
+"""

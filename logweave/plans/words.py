@@ -30,3 +30,24 @@ def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts per 2-second window sliding by 1 second of arrival time."""
     text = socket_text(spark, data_dir).select(F.col("arrival_ts").alias("ts"), "value")
     return streams.windowed_word_count(text, "value", "ts")
+
+
+# Expected results in DuckDB SQL over the same tables.
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS cnt FROM (SELECT unnest(regexp_extract_all(value, '[A-Za-z0-9_]+')) AS word FROM socket_lines)
+GROUP BY word
+"""
+
+WORD_COUNT_IGNORE_CASE_SQL = """
+SELECT word, count(*) AS cnt FROM (SELECT unnest(regexp_extract_all(lower(value), '[A-Za-z0-9_]+')) AS word FROM socket_lines)
+GROUP BY word
+"""
+
+WINDOWED_WORD_COUNT_SQL = r"""
+WITH s AS (SELECT arrival_ts, value, regexp_replace(value, '[ \t\n\r\f\x0B]+$', '') AS stripped FROM socket_lines),
+t AS (SELECT arrival_ts, CASE WHEN value = '' THEN [''] WHEN stripped = '' THEN []::VARCHAR[]
+                              ELSE regexp_split_to_array(stripped, '[ \t\n\r\f\x0B]') END AS toks FROM s),
+w AS (SELECT epoch_us(arrival_ts) // 1000000 - 1 + i AS start_s, unnest(toks) AS word FROM t, range(0, 2) AS r(i))
+SELECT make_timestamp(start_s * 1000000) AS window_start, make_timestamp((start_s + 2) * 1000000) AS window_end,
+       word, count(*) AS cnt FROM w GROUP BY ALL
+"""
