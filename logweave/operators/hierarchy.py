@@ -203,44 +203,49 @@ def paths(node_table: DataFrame, walk: DataFrame | None = None) -> DataFrame:
 
 
 def move_state(row_table: DataFrame) -> DataFrame:
-    """Nodes keyed by id for re-parenting: key, level, name, parent id, ancestor ids."""
+    """Nodes for re-parenting.
+
+    ``node`` is the node's key before any move and stays its identity;
+    ``row_key`` and ``level`` are current; ``parent`` and ``anc`` (root
+    first) name other nodes by identity.
+    """
     node_table = nodes(row_table)
-    walk = tree_walk(node_table).select("row_key", F.transform("ancestors", node_id).alias("anc"))
+    walk = tree_walk(node_table).select("row_key", F.col("ancestors").alias("anc"))
     return (node_table.join(walk, "row_key", "left").select(
-        node_id(F.col("row_key")).alias("id"), "row_key", _key_level(F.col("row_key")).alias("level"),
-        "dname", node_id(F.col("parent_key")).alias("parent_id"), "anc"))
+        F.col("row_key").alias("node"), node_id(F.col("row_key")).alias("id"), "row_key",
+        _key_level(F.col("row_key")).alias("level"), "dname", F.col("parent_key").alias("parent"), "anc"))
 
 
 def _move_one(state: DataFrame, key: str, new_parent_key: str):
     """Check one move against the current state; return (new_state or None, reason)."""
     found = {r["row_key"]: r for r in state.where(F.col("row_key").isin(key, new_parent_key))
-             .select("row_key", "id", "level", "anc").collect()}
+             .select("row_key", "node", "level", "anc").collect()}
     x, p = found.get(key), found.get(new_parent_key)
     if x is None:
         return None, "department does not exist"
     if p is None:
         return None, "new parent does not exist"
-    if p["id"] == x["id"] or x["id"] in (p["anc"] or []):
+    if p["node"] == x["node"] or x["node"] in (p["anc"] or []):
         return None, "new parent is the department or one of its descendants"
     if p["level"] is None:
         return None, "new parent key has no level"
     x_depth = len(x["anc"] or [])
-    in_sub = (F.col("id") == x["id"]) | F.coalesce(F.array_contains("anc", x["id"]), F.lit(False))
+    in_sub = (F.col("node") == x["node"]) | F.coalesce(F.array_contains("anc", x["node"]), F.lit(False))
     new_level = F.lit(p["level"] + 1 - x_depth) + F.coalesce(F.size("anc"), F.lit(0))
     new_key = F.concat(new_level.cast("string"), F.lit("_"), F.col("id"))
     moved = state.where(in_sub).select(new_key.alias("_nk"))
     others = state.where(~in_sub).select(F.col("row_key").alias("_nk"))
     if not moved.join(others, "_nk", "left_semi").isEmpty():
         return None, "a new key is taken by another department"
-    p_anc = F.array(*[F.lit(a) for a in (p["anc"] or [])], F.lit(p["id"]))
+    p_anc = F.array(*[F.lit(a) for a in (p["anc"] or [])], F.lit(p["node"]))
     tail = F.slice(F.coalesce("anc", F.array().cast("array<string>")), x_depth + 1,
                    F.greatest(F.coalesce(F.size("anc"), F.lit(0)) - x_depth, F.lit(0)))
     updated = state.select(
-        "id",
+        "node", "id",
         F.when(in_sub, new_key).otherwise(F.col("row_key")).alias("row_key"),
         F.when(in_sub, new_level).otherwise(F.col("level")).alias("level"),
         "dname",
-        F.when(F.col("id") == x["id"], F.lit(p["id"])).otherwise(F.col("parent_id")).alias("parent_id"),
+        F.when(F.col("node") == x["node"], F.lit(p["node"])).otherwise(F.col("parent")).alias("parent"),
         F.when(in_sub, F.concat(p_anc, tail)).otherwise(F.col("anc")).alias("anc"))
     return cut_lineage(updated), None
 
@@ -268,7 +273,7 @@ def move_subtrees(row_table: DataFrame, moves: DataFrame):
                     "applied" if reason is None else "rejected", reason))
     log_df = spark.createDataFrame(
         log, "move_id long, row_key string, new_parent_key string, status string, reason string")
-    parents = state.select(F.col("id").alias("parent_id"), F.col("row_key").alias("parent_key"))
-    final = (state.join(parents, "parent_id", "left")
-             .select("row_key", F.col("dname").alias("name"), "parent_key", "id"))
+    parents = state.select(F.col("node").alias("parent"), F.col("row_key").alias("parent_key"))
+    final = (state.join(parents, "parent", "left")
+             .select("row_key", F.col("dname").alias("name"), "parent_key", "node"))
     return final, log_df

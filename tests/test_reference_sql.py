@@ -1,0 +1,72 @@
+"""Each job against DuckDB SQL that states its result over the same tables."""
+
+import collections
+
+import pytest
+from compare import duckdb_rows, diff, spark_rows
+
+from logweave.plans import applog, departments, logins, orders, scores, streams, trending, weblog, words
+
+CASES = {
+    "hot_items": (trending.hot_items, trending.HOT_ITEMS_SQL),
+    "item_window_counts": (trending.item_window_counts, trending.ITEM_WINDOW_COUNTS_SQL),
+    "hot_urls": (trending.hot_urls, trending.HOT_URLS_SQL),
+    "url_window_counts": (trending.url_window_counts, trending.URL_WINDOW_COUNTS_SQL),
+    "traffic_log_parse": (trending.traffic_log_parse, trending.TRAFFIC_LOG_PARSE_SQL),
+    "access_log_parse": (weblog.access_log_parse, weblog.ACCESS_LOG_PARSE_SQL),
+    "access_log_parse_12h": (weblog.access_log_parse_12h, weblog.ACCESS_LOG_PARSE_12H_SQL),
+    "requests_per_minute": (weblog.requests_per_minute, weblog.REQUESTS_PER_MINUTE_SQL),
+    "busiest_minutes": (weblog.busiest_minutes, weblog.BUSIEST_MINUTES_SQL),
+    "top_clients_in_a_minute": (weblog.top_clients_in_a_minute, weblog.TOP_CLIENTS_IN_A_MINUTE_SQL),
+    "hourly_client_requests": (weblog.hourly_client_requests, weblog.HOURLY_CLIENT_REQUESTS_SQL),
+    "count_matching_requests": (weblog.count_matching_requests, weblog.COUNT_MATCHING_REQUESTS_SQL),
+    "app_log_validity": (applog.app_log_validity, applog.APP_LOG_VALIDITY_SQL),
+    "app_log_ingest": (applog.app_log_ingest, applog.APP_LOG_INGEST_SQL),
+    "dept_cell_merge": (departments.dept_cell_merge, departments.DEPT_CELL_MERGE_SQL),
+    "dept_hierarchy_report": (departments.dept_hierarchy_report, departments.DEPT_HIERARCHY_REPORT_SQL),
+    "dept_hierarchy_by_level": (departments.dept_hierarchy_by_level, departments.DEPT_HIERARCHY_BY_LEVEL_SQL),
+    "dept_hierarchy_by_name": (departments.dept_hierarchy_by_name, departments.DEPT_HIERARCHY_BY_NAME_SQL),
+    "dept_hierarchy_by_names": (departments.dept_hierarchy_by_names, departments.DEPT_HIERARCHY_BY_NAMES_SQL),
+    "dept_subtree_sizes": (departments.dept_subtree_sizes, departments.DEPT_SUBTREE_SIZES_SQL),
+    "dept_paths": (departments.dept_paths, departments.DEPT_PATHS_SQL),
+    "class_totals": (scores.class_totals, scores.CLASS_TOTALS_SQL),
+    "class_stats": (scores.class_stats, scores.CLASS_STATS_SQL),
+    "top_by_subject": (scores.top_by_subject, scores.TOP_BY_SUBJECT_SQL),
+    "top_by_total": (scores.top_by_total, scores.TOP_BY_TOTAL_SQL),
+    "score_tiles": (scores.score_tiles, scores.SCORE_TILES_SQL),
+    "word_count": (words.word_count, words.WORD_COUNT_SQL),
+    "word_count_ignore_case": (words.word_count_ignore_case, words.WORD_COUNT_IGNORE_CASE_SQL),
+    "windowed_word_count": (words.windowed_word_count, words.WINDOWED_WORD_COUNT_SQL),
+    "login_fail_alerts": (logins.login_fail_alerts, logins.LOGIN_FAIL_ALERTS_SQL),
+    "consecutive_login_failures": (logins.consecutive_login_failures, logins.CONSECUTIVE_LOGIN_FAILURES_SQL),
+    "connect_streams": (streams.connect_streams, streams.CONNECT_STREAMS_SQL),
+    "order_log_parse": (orders.order_log_parse, orders.ORDER_LOG_PARSE_SQL),
+    "activity_parse": (orders.activity_parse, orders.ACTIVITY_PARSE_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_root, folder, name):
+    job, sql = CASES[name]
+    data_dir = f"{data_root}/{folder}"
+    got = spark_rows(job(spark, data_dir))
+    want = duckdb_rows(data_dir, sql)
+    assert got == want, diff(got, want)
+
+
+def _error_as_flag(rows):
+    out = collections.Counter()
+    for r, n in rows.items():
+        out[r[:-1] + (r[-1] is not None,)] += n
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_feed_parse_matches_reference_sql(spark, data_root, folder):
+    """Error wording is free; compare which messages fail and the parsed values."""
+    data_dir = f"{data_root}/{folder}"
+    got = spark_rows(trending.behavior_feed_parse(spark, data_dir))
+    want = duckdb_rows(data_dir, trending.BEHAVIOR_FEED_PARSE_SQL)
+    got, want = _error_as_flag(got), _error_as_flag(want)
+    assert got == want, diff(got, want)
