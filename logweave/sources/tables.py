@@ -27,12 +27,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     micro-batches; the file source records what it has read in the
     query's checkpoint, so a restart resumes where it stopped.
     """
-    path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(data_dir)
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
