@@ -47,7 +47,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     data_dir = f"{data_root}/{folder}"
     got = spark_rows(job(spark, data_dir))
@@ -63,7 +63,7 @@ def _error_as_flag(rows):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_feed_parse_matches_reference_sql(spark, data_root, folder):
+def test_feed_parse_matches_expected_sql(spark, data_root, folder):
     """Error wording is free; compare which messages fail and the parsed values."""
     data_dir = f"{data_root}/{folder}"
     got = spark_rows(trending.behavior_feed_parse(spark, data_dir))
