@@ -254,16 +254,20 @@ def move_subtrees(row_table: DataFrame, moves: DataFrame):
     """Apply re-parenting requests in ``move_id`` order, each to the previous result.
 
     Requests are inherently sequential: whether one applies depends on the
-    keys and ancestry left by the ones before.  The driver walks the
+    keys and ancestry left by the ones before.  Spark's driver walks the
     request list in order, reading two rows per request; each applied
     move is one distributed update of the node table, materialised in the
     checkpoint folder.  A move is rejected if the department or the new
     parent does not exist, if the parent lies in the moved subtree, or if
-    a new key is taken.  Returns ``(nodes, log)``: nodes with their
-    current key, name and parent key, and one log row per request.
+    a new key is taken.
+
+    Returns ``(start, final, log)``: the node table before and after the
+    moves (``node`` is a node's key before any move, its stable identity)
+    and one log row per request with its status and reason.
     """
     spark = row_table.sparkSession
-    state = cut_lineage(move_state(row_table))
+    start = cut_lineage(move_state(row_table))
+    state = start
     log = []
     for m in moves.select("move_id", "row_key", "new_parent_key").orderBy("move_id").toLocalIterator():
         new_state, reason = _move_one(state, m["row_key"], m["new_parent_key"])
@@ -274,6 +278,49 @@ def move_subtrees(row_table: DataFrame, moves: DataFrame):
     log_df = spark.createDataFrame(
         log, "move_id long, row_key string, new_parent_key string, status string, reason string")
     parents = state.select(F.col("node").alias("parent"), F.col("row_key").alias("parent_key"))
-    final = (state.join(parents, "parent", "left")
-             .select("row_key", F.col("dname").alias("name"), "parent_key", "node"))
-    return final, log_df
+    final = state.join(parents, "parent", "left").select(
+        "node", "row_key", F.col("dname").alias("name"), "parent", "parent_key")
+    return start, final, log_df
+
+
+def rekeyed_cells(current: DataFrame, start: DataFrame, final: DataFrame) -> DataFrame:
+    """The current cells rewritten for the nodes after moves.
+
+    Every row moves to its node's new key; parent cells name the parent's
+    new key; child links follow their target's new key; a moved node's
+    link leaves its old parent and appears under its new one, cached with
+    the node's name.  Parent cells naming no row and links to rows that
+    do not exist are kept as they are.  Rewritten cells get a version
+    above every existing one.
+    """
+    top = current.agg(F.max("version")).first()[0]
+    version = F.lit((top or 0) + 1).cast("long")
+    keys = final.select("node", F.col("row_key").alias("_new"))
+    rows = current.join(keys, current["row_key"] == keys["node"]).drop("node")
+    plain = rows.where(~((F.col("family") == INFO) & (F.col("qualifier") == PARENT))
+                       & (F.col("family") != CHILDREN))
+    plain = plain.select(F.col("_new").alias("row_key"), "family", "qualifier", "value", "version")
+    linked = final.where(F.col("parent").isNotNull()).select(
+        F.col("row_key"), F.lit(INFO).alias("family"), F.lit(PARENT).alias("qualifier"),
+        F.col("parent_key").alias("value"))
+    unlinked = (rows.where((F.col("family") == INFO) & (F.col("qualifier") == PARENT))
+                .join(final.where(F.col("parent").isNull()).select("node"), F.col("row_key") == F.col("node"),
+                      "left_semi")
+                .select(F.col("_new").alias("row_key"), "family", "qualifier", "value", "version"))
+    moved = (final.select("node", F.col("parent").alias("_to"), F.col("row_key").alias("_key"), "name")
+             .join(start.select("node", F.col("parent").alias("_from")), "node")
+             .where(~F.col("_to").eqNullSafe(F.col("_from"))))
+    links = rows.where(F.col("family") == CHILDREN).select(
+        F.col("row_key").alias("_owner"), F.col("_new").alias("row_key"), "qualifier", "value", "version")
+    links = links.join(moved.select(F.col("_from").alias("_owner"), F.col("node").alias("qualifier")),
+                       ["_owner", "qualifier"], "left_anti")
+    targets = keys.select(F.col("node").alias("qualifier"), F.col("_new").alias("_target"))
+    links = (links.join(targets, "qualifier", "left")
+             .select("row_key", F.lit(CHILDREN).alias("family"),
+                     F.coalesce("_target", "qualifier").alias("qualifier"), "value", "version"))
+    new_parent_key = final.select(F.col("node").alias("_to"), F.col("row_key").alias("_pkey"))
+    added = (moved.join(new_parent_key, "_to")
+             .select(F.col("_pkey").alias("row_key"), F.lit(CHILDREN).alias("family"),
+                     F.col("_key").alias("qualifier"), F.col("name").alias("value")))
+    stamped = linked.unionByName(added).withColumn("version", version)
+    return merge_cells(plain.unionByName(unlinked).unionByName(links).unionByName(stamped.select(*CELL_COLUMNS)))

@@ -76,12 +76,18 @@ def dept_add_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dept_move_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the move requests in order; write the request log and the final nodes."""
+    """Apply the move requests in order.
+
+    Writes the request log (applied or rejected, with the reason), the
+    final nodes, and the re-keyed cells as a new snapshot.
+    """
     moves = read_table(spark, data_dir, "dept_moves")
-    final, log = hierarchy.move_subtrees(dept_rows_table(spark, data_dir), moves)
+    current = current_cells(spark, data_dir)
+    start, final, log = hierarchy.move_subtrees(hierarchy.rows(current), moves)
     out = new_work_dir(spark, "dept_moves_applied")
     write_table(log, f"{out}/log")
     write_table(final, f"{out}/nodes")
+    write_table(hierarchy.rekeyed_cells(current, start, spark.read.parquet(f"{out}/nodes")), f"{out}/cells")
     return spark.read.parquet(f"{out}/nodes").select("row_key", "name", "parent_key")
 
 

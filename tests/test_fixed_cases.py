@@ -192,17 +192,27 @@ def test_move_subtree_rekeys_and_rejects(spark):
     rows = hierarchy.rows(hierarchy.merge_cells(_cells(spark, DEPARTMENTS)))
     moves = spark.createDataFrame([(1, "2_05", "2_02"), (2, "2_02", "4_06"), (3, "9_99", "1_01")],
                                   "move_id long, row_key string, new_parent_key string")
-    final, log = hierarchy.move_subtrees(rows, moves)
+    current = hierarchy.merge_cells(_cells(spark, DEPARTMENTS))
+    start, final, log = hierarchy.move_subtrees(rows, moves)
     got = {r.row_key: r.parent_key for r in final.collect()}
     assert got == {"1_01": None, "2_02": "1_01", "3_03": "2_02", "3_04": "2_02", "3_05": "2_02",
                    "4_06": "3_05", "4_07": "3_05"}
     assert [r.status for r in log.orderBy("move_id").collect()] == ["applied", "rejected", "rejected"]
+    cells = hierarchy.rekeyed_cells(current, start, final)
+    report = {r.row_key: (r.name, r.parent_name, r.children)
+              for r in hierarchy.hierarchy_report(hierarchy.rows(cells)).collect()}
+    assert report == {"1_01": ("ceo", "无", "develop"), "2_02": ("develop", "ceo", "develop1,develop2,web"),
+                      "3_03": ("develop1", "develop", "无"), "3_04": ("develop2", "develop", "无"),
+                      "3_05": ("web", "develop", "web1,web2"), "4_06": ("web1", "web", "无"),
+                      "4_07": ("web2", "web", "无")}
+    again = {r.row_key: r.super_key for r in hierarchy.rows(cells).collect()}
+    assert again["4_06"] == "3_05" and again["3_05"] == "2_02"
 
 
 def test_move_rejects_taken_key(spark):
     puts = DEPARTMENTS + [("2_03", "deptinfo", "dname", "design"), ("2_03", "deptinfo", "super", "1_01")]
     rows = hierarchy.rows(hierarchy.merge_cells(_cells(spark, puts)))
     moves = spark.createDataFrame([(1, "2_03", "2_02")], "move_id long, row_key string, new_parent_key string")
-    final, log = hierarchy.move_subtrees(rows, moves)
+    _, final, log = hierarchy.move_subtrees(rows, moves)
     assert log.collect()[0].status == "rejected"
     assert "2_03" in {r.row_key for r in final.collect()}
