@@ -71,9 +71,19 @@ def _watermark_us(state) -> int:
     return int(wm) * 1000 if wm is not None and wm > 0 else np.iinfo(np.int64).min
 
 
-def _bursts(gap_us: int, min_count: int):
+def _next_due(pending, wm: int, bucket: int, bucket_us: int) -> int | None:
+    """When this key must be called again: at its earliest pending result,
+    else at the end of its bucket; None once the watermark has passed the
+    bucket, since nothing can arrive for it any more."""
+    if len(pending):
+        return int(min(pending))
+    end = (bucket + 1) * bucket_us
+    return end if end > wm else None
+
+
+def _bursts(gap_us: int, min_count: int, bucket_us: int):
     def fn(key, frames, state):
-        user = key[0]
+        user, bucket = key[0], key[1]
         if user is None:  # the end-of-input marker
             for _ in frames:
                 pass
@@ -86,26 +96,29 @@ def _bursts(gap_us: int, min_count: int):
             lo = np.searchsorted(us, us - gap_us, side="left")
             timers = us[lo] + gap_us
             buf = buf.assign(timer=timers)
-            ready = buf[(buf["timer"] > done_until) & (buf["timer"] <= wm)]
+            mine = (buf["timer"] // bucket_us) == bucket
+            ready = buf[mine & (buf["timer"] > done_until) & (buf["timer"] <= wm)]
             for _, g in ready.groupby("timer", sort=True):
                 if len(g) >= min_count:
                     first = g.sort_values(["us", "event_id"]).iloc[0]
                     out.append((int(first["event_id"]), int(user), first["ip"],
                                 pd.Timestamp(int(first["us"]), unit="us", tz="UTC"), int(len(g))))
-            pending = buf.loc[buf["timer"] > wm, "timer"]
-            next_due = int(pending.min()) if len(pending) else None
+            pending = buf.loc[mine & (buf["timer"] > wm), "timer"]
             buf = buf[buf["us"] >= wm - gap_us].drop(columns="timer")
         else:
-            next_due = None
+            pending = []
+        next_due = _next_due(pending, wm, bucket, bucket_us)
+        if next_due is None:
+            buf = buf.iloc[0:0]
         _save(state, buf, max(done_until, wm), next_due)
         if out:
             yield pd.DataFrame(out, columns=["event_id", "user_id", "ip", "ts", "fail_count"])
     return fn
 
 
-def _pairs(within_us: int):
+def _pairs(within_us: int, bucket_us: int):
     def fn(key, frames, state):
-        user = key[0]
+        user, bucket = key[0], key[1]
         if user is None:
             for _ in frames:
                 pass
@@ -116,7 +129,8 @@ def _pairs(within_us: int):
         if len(buf) > 1:
             prev = buf.shift(1)
             hit = ((buf["event_type"] == FAIL) & (prev["event_type"] == FAIL)
-                   & (buf["us"] - prev["us"] < within_us) & (buf["us"] < wm) & (buf["us"] >= done_until))
+                   & (buf["us"] - prev["us"] < within_us) & (buf["us"] < wm) & (buf["us"] >= done_until)
+                   & ((buf["us"] // bucket_us) == bucket))
             for i in np.flatnonzero(hit.to_numpy()):
                 e1, e2 = buf.iloc[i - 1], buf.iloc[i]
                 out.append((int(user), int(e1["event_id"]), e1["ip"], int(e2["event_id"]), e2["ip"],
@@ -124,15 +138,27 @@ def _pairs(within_us: int):
         before = buf[buf["us"] < wm]
         if len(before) > 1:
             buf = buf.iloc[len(before) - 1:]
-        pending = buf.loc[buf["us"] >= wm, "us"]
-        _save(state, buf.reset_index(drop=True), max(done_until, wm),
-              int(pending.min()) if len(pending) else None)
+        mine = (buf["us"] // bucket_us) == bucket
+        next_due = _next_due(buf.loc[mine & (buf["us"] >= wm), "us"], wm, bucket, bucket_us)
+        if next_due is None:
+            buf = buf.iloc[0:0]
+        _save(state, buf.reset_index(drop=True), max(done_until, wm), next_due)
         if out:
             yield pd.DataFrame(out, columns=["user_id", "first_event_id", "first_ip", "second_event_id",
                                              "second_ip", "second_ts"])
     return fn
 
 
+def _with_buckets(rows: DataFrame, horizon_us: int, bucket_us: int) -> DataFrame:
+    """Key rows by time bucket, copying each into every later bucket that
+    starts within ``horizon_us`` after it; a hot user's state is then
+    spread over one key per bucket."""
+    us = F.col("us")
+    own = F.floor(us / F.lit(bucket_us)).cast("long")
+    reach = F.floor((us + F.lit(horizon_us)) / F.lit(bucket_us)).cast("long")
+    return rows.withColumn("bucket", F.explode(F.sequence(own, reach)))
+
+
 def _login_stream(spark: SparkSession, data_dir: str, work: str, allowed_lateness: str,
                   max_files_per_trigger: int | None, only_failures: bool):
     source = stream_table(spark, data_dir, "login_events", max_files_per_trigger)
@@ -147,7 +173,7 @@ def _login_stream(spark: SparkSession, data_dir: str, work: str, allowed_latenes
 
 
 def _run_stateful(spark, rows, end, fn, schema, work):
-    out = (rows.groupBy("user_id")
+    out = (rows.groupBy("user_id", "bucket")
            .applyInPandasWithState(fn, schema, BUFFER_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
 
     def start():
@@ -159,17 +185,33 @@ def _run_stateful(spark, rows, end, fn, schema, work):
 
 def login_fail_alerts_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                              allowed_lateness: str = "7 days", gap_seconds: int = 2, min_count: int = 2,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Failure bursts per two-second timer, emitted once each timer is final."""
+                             max_files_per_trigger: int | None = None, bucket_seconds: int = 3600) -> DataFrame:
+    """Failure bursts per two-second timer, emitted once each timer is final.
+
+    State is keyed by user and hour.  A timer's failures lie within one
+    gap before it, and each failure's timer depends on failures one more
+    gap back, so copies reach two gaps into the next hour; each timer is
+    emitted by the key of the hour it falls in.
+    """
     work = work or new_work_dir(spark, "login_fail_alerts_stream")
+    gap_us, bucket_us = gap_seconds * 1_000_000, bucket_seconds * 1_000_000
     rows, end = _login_stream(spark, data_dir, work, allowed_lateness, max_files_per_trigger, True)
-    return _run_stateful(spark, rows, end, _bursts(gap_seconds * 1_000_000, min_count), ALERT_SCHEMA, work)
+    rows = _with_buckets(rows, 2 * gap_us, bucket_us)
+    return _run_stateful(spark, rows, end, _bursts(gap_us, min_count, bucket_us), ALERT_SCHEMA, work)
 
 
 def consecutive_login_failures_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                                       allowed_lateness: str = "7 days", within_seconds: int = 2,
-                                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Adjacent failure pairs, emitted once no later arrival can come between them."""
+                                      max_files_per_trigger: int | None = None,
+                                      bucket_seconds: int = 3600) -> DataFrame:
+    """Adjacent failure pairs, emitted once no later arrival can come between them.
+
+    State is keyed by user and hour; events within ``within`` of an hour's
+    start are copied into it, so the second event of every pair finds its
+    predecessor under its own key.
+    """
     work = work or new_work_dir(spark, "consecutive_login_failures_stream")
+    within_us, bucket_us = within_seconds * 1_000_000, bucket_seconds * 1_000_000
     rows, end = _login_stream(spark, data_dir, work, allowed_lateness, max_files_per_trigger, False)
-    return _run_stateful(spark, rows, end, _pairs(within_seconds * 1_000_000), PAIR_SCHEMA, work)
+    rows = _with_buckets(rows, within_us, bucket_us)
+    return _run_stateful(spark, rows, end, _pairs(within_us, bucket_us), PAIR_SCHEMA, work)

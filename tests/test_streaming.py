@@ -102,3 +102,16 @@ def test_hot_items_stream_bounds_with_late_rows(spark, tmp_path):
     late_windows = {r[0] for r in full if r[1] == 999}
     assert {r for r in got if r[0] not in late_windows} == {r for r in full if r[0] not in late_windows}
     assert {r for r in got if r[0] in late_windows} == {r for r in on_time if r[0] in late_windows}
+
+
+def test_login_streams_with_small_buckets_equal_batch(spark, tmp_path):
+    rows = _shuffle_some(_made_up_logins(seed=5))
+    folder = _logins_folder(spark, tmp_path, rows, 3)
+    batch_df = spark.createDataFrame(rows, LOGIN_SCHEMA)
+    got = stream_patterns.login_fail_alerts_stream(spark, folder, work=str(tmp_path / "a"), allowed_lateness="1 day",
+                                                   max_files_per_trigger=1, bucket_seconds=3)
+    assert spark_rows(got) == spark_rows(patterns.failure_bursts(batch_df))
+    got = stream_patterns.consecutive_login_failures_stream(spark, folder, work=str(tmp_path / "p"),
+                                                            allowed_lateness="1 day", max_files_per_trigger=1,
+                                                            bucket_seconds=2)
+    assert spark_rows(got) == spark_rows(patterns.consecutive_failures(batch_df))
