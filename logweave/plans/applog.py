@@ -147,3 +147,76 @@ SELECT value, CASE WHEN contains(value, 'start') THEN 'start' ELSE 'event' END A
        CAST(make_timestamp(CAST(split_part(value, '|', 1) AS BIGINT) * 1000) AS DATE) AS dt
 FROM v WHERE strict_valid
 """
+
+_APP_USABLE_SQL = f"""
+WITH v AS ({APP_LOG_VALIDITY_SQL}),
+s AS ({_APP_PARTS_SQL}),
+b AS (SELECT v.value, s.p, regexp_replace(s.p[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS body
+      FROM v JOIN s ON v.value = s.value WHERE v.strict_valid)
+SELECT DISTINCT value, p[1] AS st, body FROM b
+WHERE len(p) = 2 AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.cm') = 'OBJECT'
+"""
+
+_APP_ROWS_SQL = f"""
+SELECT a.value, u.st, u.body FROM app_log_lines AS a JOIN ({_APP_USABLE_SQL}) AS u ON a.value = u.value
+"""
+
+APP_LOG_BASE_FIELDS_SQL = f"""
+SELECT {", ".join(f"coalesce(json_extract_string(body, '$.cm.{k}'), '') AS {k}" for k in applog.COMMON_FIELDS)},
+  CASE WHEN json_type(body, '$.et') IS NULL OR json_type(body, '$.et') = 'NULL' THEN NULL
+       ELSE CAST(json_extract(body, '$.et') AS VARCHAR) END AS et,
+  st AS server_time
+FROM ({_APP_ROWS_SQL})
+"""
+
+APP_LOG_TAG_BY_EVENT_SQL = f"""
+WITH v AS ({APP_LOG_VALIDITY_SQL}), s AS ({_APP_PARTS_SQL}),
+b AS (SELECT v.value, regexp_replace(s.p[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS body
+      FROM v JOIN (SELECT DISTINCT value, p FROM s) AS s ON v.value = s.value WHERE v.strict_valid)
+SELECT value,
+  CASE WHEN json_valid(body) AND json_type(body, '$.et') = 'ARRAY'
+            AND list_contains(list_transform(CAST(json_extract(body, '$.et') AS JSON[]),
+                  lambda e: CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.en') END), 'start')
+       THEN 'start' ELSE 'event' END AS log_type
+FROM b
+"""
+
+APP_LOG_EVENTS_SQL = f"""
+WITH r AS (SELECT * FROM ({_APP_ROWS_SQL}) WHERE json_type(body, '$.et') = 'ARRAY'),
+e AS (SELECT body, st, unnest(CAST(json_extract(body, '$.et') AS JSON[])) AS ev FROM r)
+SELECT coalesce(json_extract_string(body, '$.cm.mid'), '') AS mid, coalesce(json_extract_string(body, '$.cm.uid'), '') AS uid,
+       CAST(st AS BIGINT) AS server_time, json_extract_string(ev, '$.en') AS event_name, CAST(ev AS VARCHAR) AS event_json
+FROM e WHERE json_type(ev) = 'OBJECT' AND json_type(ev, '$.en') IS NOT NULL AND json_type(ev, '$.en') <> 'NULL'
+"""
+
+APP_EVENT_DAILY_COUNTS_SQL = f"""
+SELECT CAST(make_timestamp(server_time * 1000) AS DATE) AS dt, event_name, count(*) AS cnt
+FROM ({APP_LOG_EVENTS_SQL}) GROUP BY ALL
+"""
+
+
+def event_table_sql(name: str) -> str:
+    """Expected typed table of one event kind, in DuckDB SQL."""
+    cols = []
+    for field, kind in applog.EVENT_PAYLOADS[name]:
+        text = f"json_extract_string(event_json, '$.kv.{field}')"
+        if kind == "int":
+            cols.append(f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END AS {field}")
+        else:
+            cols.append(f"{text} AS {field}")
+    return (f"SELECT mid, uid, server_time, json_extract_string(event_json, '$.ett') AS ett, {', '.join(cols)} "
+            f"FROM ({APP_LOG_EVENTS_SQL}) WHERE event_name = '{name}'")
+
+
+APP_EVENT_START_SQL = event_table_sql("start")
+APP_EVENT_DISPLAY_SQL = event_table_sql("display")
+APP_EVENT_NEWSDETAIL_SQL = event_table_sql("newsdetail")
+APP_EVENT_LOADING_SQL = event_table_sql("loading")
+APP_EVENT_AD_SQL = event_table_sql("ad")
+APP_EVENT_NOTIFICATION_SQL = event_table_sql("notification")
+APP_EVENT_ACTIVE_FOREGROUND_SQL = event_table_sql("active_foreground")
+APP_EVENT_ACTIVE_BACKGROUND_SQL = event_table_sql("active_background")
+APP_EVENT_ERROR_SQL = event_table_sql("error")
+APP_EVENT_COMMENT_SQL = event_table_sql("comment")
+APP_EVENT_FAVORITES_SQL = event_table_sql("favorites")
+APP_EVENT_PRAISE_SQL = event_table_sql("praise")

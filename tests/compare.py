@@ -6,6 +6,7 @@ import collections
 import datetime as dt
 import decimal
 import glob
+import json
 import os
 
 import duckdb
@@ -15,7 +16,17 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def _json_value(text: str):
+    """JSON text in a canonical spelling, so results compare by JSON value."""
+    try:
+        return json.dumps(json.loads(text), sort_keys=True, ensure_ascii=False)
+    except ValueError:
+        return text
+
+
 def normalize(v):
+    if isinstance(v, str) and v[:1] in ("{", "["):
+        return _json_value(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
