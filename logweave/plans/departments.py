@@ -156,3 +156,33 @@ SELECT n.row_key,
        w.depth
 FROM n LEFT JOIN walk AS w USING (row_key)
 """
+
+DEPT_ROWS_SQL = f"""
+WITH c AS ({DEPT_CELL_MERGE_SQL})
+SELECT row_key,
+  max(value) FILTER (WHERE family = 'deptinfo' AND qualifier = 'dname') AS dname,
+  max(value) FILTER (WHERE family = 'deptinfo' AND qualifier = 'super') AS super_key,
+  coalesce(map_from_entries(list({{'k': qualifier, 'v': value}}) FILTER (WHERE family = 'childdeptinfo')),
+           MAP {{}}::MAP(VARCHAR, VARCHAR)) AS children
+FROM c GROUP BY row_key
+"""
+
+DEPT_GET_ROWS_SQL = f"SELECT * FROM ({DEPT_ROWS_SQL}) WHERE row_key IN (SELECT row_key FROM dept_moves)"
+
+DEPT_SCAN_PREFIX_SQL = f"SELECT * FROM ({DEPT_ROWS_SQL}) WHERE starts_with(row_key, '2_')"
+
+DEPT_SCAN_VALUE_SQL = f"SELECT * FROM ({DEPT_ROWS_SQL}) WHERE dname = 'web' OR dname IS NULL"
+
+DEPT_ADD_SUBTREE_SQL = DEPT_HIERARCHY_REPORT_SQL.replace("FROM dept_cells", """FROM (
+  WITH base AS (SELECT row_key, family, qualifier, value, version FROM dept_cells),
+  a AS (SELECT min(row_key) FILTER (WHERE starts_with(row_key, '1_')) AS p, max(version) + 1 AS v FROM base)
+  SELECT * FROM base
+  UNION ALL SELECT * FROM (VALUES
+      ('2_999999901', 'deptinfo', 'dname', 'design'),
+      ('2_999999901', 'childdeptinfo', '3_999999902', 'app-ui'),
+      ('2_999999901', 'childdeptinfo', '3_999999903', 'ux'),
+      ('3_999999902', 'deptinfo', 'dname', 'app-ui'), ('3_999999902', 'deptinfo', 'super', '2_999999901'),
+      ('3_999999903', 'deptinfo', 'dname', 'ux'), ('3_999999903', 'deptinfo', 'super', '2_999999901'))
+    AS t(row_key, family, qualifier, value), (SELECT v FROM a)
+  UNION ALL SELECT '2_999999901', 'deptinfo', 'super', p, v FROM a
+  UNION ALL SELECT p, 'childdeptinfo', '2_999999901', 'design', v FROM a)""")

@@ -123,3 +123,29 @@ SELECT feed_partition, feed_offset,
   CASE WHEN ok THEN NULL ELSE 'bad' END AS error
 FROM c
 """
+
+
+def _report_sql(top_sql: str, key: str, rule_top: int, rule_bottom: int, time_label: str, key_label: str,
+                count_label: str, gap: str) -> str:
+    return f"""
+SELECT window_end_ms,
+  repeat('=', {rule_top}) || chr(10) || '{time_label}' || strftime(make_timestamp(window_end_ms * 1000), '%Y-%m-%d %H:%M:%S')
+  || '.0' || chr(10)
+  || string_agg('No' || rnk || ':' || '{gap}' || '{key_label}' || {key} || '{gap}' || '{count_label}' || cnt || chr(10), '' ORDER BY rnk)
+  || repeat('=', {rule_bottom}) || chr(10) || chr(10) AS report
+FROM ({top_sql}) GROUP BY window_end_ms
+"""
+
+
+HOT_ITEMS_REPORT_SQL = _report_sql(HOT_ITEMS_SQL, "item_id", 41, 40, "时间：", "商品ID=", "浏览量=", "   ")
+HOT_URLS_REPORT_SQL = _report_sql(HOT_URLS_SQL, "url", 36, 36, "时间: ", "URL=", "流量=", "  ")
+
+# The stream jobs equal the batch jobs on input read in one micro-batch;
+# on the feed, each distinct parsed message counts once.
+HOT_ITEMS_FEED_SQL = f"""
+SELECT window_end_ms, item_id, cnt, rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, item_id) AS rnk FROM (
+    SELECT (epoch_us(ts) // 300000000 + i) * 300000 AS window_end_ms, item_id, count(*) AS cnt
+    FROM ({BEHAVIOR_FEED_PARSE_SQL}), range(1, 13) AS r(i)
+    WHERE error IS NULL AND behavior = 'pv' GROUP BY ALL)) WHERE rnk <= 3
+"""

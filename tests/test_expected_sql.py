@@ -6,6 +6,10 @@ import pytest
 from compare import duckdb_rows, diff, spark_rows
 
 from logweave.plans import applog, departments, logins, orders, scores, streams, trending, weblog, words
+from logweave.streaming import applog as applog_stream
+from logweave.streaming import patterns as patterns_stream
+from logweave.streaming import trending as trending_stream
+from logweave.streaming import words as words_stream
 
 CASES = {
     "hot_items": (trending.hot_items, trending.HOT_ITEMS_SQL),
@@ -22,6 +26,23 @@ CASES = {
     "count_matching_requests": (weblog.count_matching_requests, weblog.COUNT_MATCHING_REQUESTS_SQL),
     "app_log_validity": (applog.app_log_validity, applog.APP_LOG_VALIDITY_SQL),
     "app_log_ingest": (applog.app_log_ingest, applog.APP_LOG_INGEST_SQL),
+    "app_log_base_fields": (applog.app_log_base_fields, applog.APP_LOG_BASE_FIELDS_SQL),
+    "app_log_tag_by_event": (applog.app_log_tag_by_event, applog.APP_LOG_TAG_BY_EVENT_SQL),
+    "app_log_events": (applog.app_log_events, applog.APP_LOG_EVENTS_SQL),
+    "app_event_daily_counts": (applog.app_event_daily_counts, applog.APP_EVENT_DAILY_COUNTS_SQL),
+    "app_event_comment": (applog.app_event_comment, applog.APP_EVENT_COMMENT_SQL),
+    "app_event_praise": (applog.app_event_praise, applog.APP_EVENT_PRAISE_SQL),
+    "app_event_favorites": (applog.app_event_favorites, applog.APP_EVENT_FAVORITES_SQL),
+    "app_event_error": (applog.app_event_error, applog.APP_EVENT_ERROR_SQL),
+    "app_event_start": (applog.app_event_start, applog.APP_EVENT_START_SQL),
+    "app_event_display": (applog.app_event_display, applog.APP_EVENT_DISPLAY_SQL),
+    "dept_rows": (departments.dept_rows, departments.DEPT_ROWS_SQL),
+    "dept_get_rows": (departments.dept_get_rows, departments.DEPT_GET_ROWS_SQL),
+    "dept_scan_prefix": (departments.dept_scan_prefix, departments.DEPT_SCAN_PREFIX_SQL),
+    "dept_scan_value": (departments.dept_scan_value, departments.DEPT_SCAN_VALUE_SQL),
+    "dept_add_subtree": (departments.dept_add_subtree, departments.DEPT_ADD_SUBTREE_SQL),
+    "hot_items_report": (trending.hot_items_report, trending.HOT_ITEMS_REPORT_SQL),
+    "hot_urls_report": (trending.hot_urls_report, trending.HOT_URLS_REPORT_SQL),
     "dept_cell_merge": (departments.dept_cell_merge, departments.DEPT_CELL_MERGE_SQL),
     "dept_hierarchy_report": (departments.dept_hierarchy_report, departments.DEPT_HIERARCHY_REPORT_SQL),
     "dept_hierarchy_by_level": (departments.dept_hierarchy_by_level, departments.DEPT_HIERARCHY_BY_LEVEL_SQL),
@@ -70,3 +91,25 @@ def test_feed_parse_matches_expected_sql(spark, data_root, folder):
     want = duckdb_rows(data_dir, trending.BEHAVIOR_FEED_PARSE_SQL)
     got, want = _error_as_flag(got), _error_as_flag(want)
     assert got == want, diff(got, want)
+
+
+STREAM_CASES = {
+    "hot_items_stream": (trending_stream.hot_items_stream, trending.HOT_ITEMS_SQL),
+    "hot_items_feed_stream": (trending_stream.hot_items_feed_stream, trending.HOT_ITEMS_FEED_SQL),
+    "hot_urls_stream": (trending_stream.hot_urls_stream, trending.HOT_URLS_SQL),
+    "windowed_word_count_stream": (words_stream.windowed_word_count_stream, words.WINDOWED_WORD_COUNT_SQL),
+    "app_log_ingest_stream": (applog_stream.app_log_ingest_stream, applog.APP_LOG_INGEST_SQL),
+    "login_fail_alerts_stream": (patterns_stream.login_fail_alerts_stream, logins.LOGIN_FAIL_ALERTS_SQL),
+    "consecutive_login_failures_stream": (patterns_stream.consecutive_login_failures_stream,
+                                          logins.CONSECUTIVE_LOGIN_FAILURES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_read_at_once_matches_expected_sql(spark, data_root, name):
+    """A table read as one micro-batch has no late rows, so the stream equals the batch result."""
+    job, sql = STREAM_CASES[name]
+    data_dir = f"{data_root}/odd"
+    got = spark_rows(job(spark, data_dir))
+    want = duckdb_rows(data_dir, sql)
+    assert got == want, diff(got, want)
