@@ -26,6 +26,8 @@ PARENT = "super"
 # Placeholder for a missing parent or an empty child list ("none").
 NONE_TEXT = "无"
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
+# Applied moves between two materialisations of the node table in the checkpoint folder.
+CHECKPOINT_EVERY = 8
 
 
 def merge_cells(cells: DataFrame) -> DataFrame:
@@ -216,8 +218,12 @@ def move_state(row_table: DataFrame) -> DataFrame:
         _key_level(F.col("row_key")).alias("level"), "dname", F.col("parent_key").alias("parent"), "anc"))
 
 
-def _move_one(state: DataFrame, key: str, new_parent_key: str):
-    """Check one move against the current state; return (new_state or None, reason)."""
+def _move_one(state: DataFrame, key: str, new_parent_key: str, ids_unique: bool = False):
+    """Check one move against the current state; return (new_state or None, reason).
+
+    With ``ids_unique`` no new key can be taken: a key is the level and
+    the id, and the only node with a moved node's id is that node.
+    """
     found = {r["row_key"]: r for r in state.where(F.col("row_key").isin(key, new_parent_key))
              .select("row_key", "node", "level", "anc").collect()}
     x, p = found.get(key), found.get(new_parent_key)
@@ -233,10 +239,11 @@ def _move_one(state: DataFrame, key: str, new_parent_key: str):
     in_sub = (F.col("node") == x["node"]) | F.coalesce(F.array_contains("anc", x["node"]), F.lit(False))
     new_level = F.lit(p["level"] + 1 - x_depth) + F.coalesce(F.size("anc"), F.lit(0))
     new_key = F.concat(new_level.cast("string"), F.lit("_"), F.col("id"))
-    moved = state.where(in_sub).select(new_key.alias("_nk"))
-    others = state.where(~in_sub).select(F.col("row_key").alias("_nk"))
-    if not moved.join(others, "_nk", "left_semi").isEmpty():
-        return None, "a new key is taken by another department"
+    if not ids_unique:
+        moved = state.where(in_sub).select(new_key.alias("_nk"))
+        others = state.where(~in_sub).select(F.col("row_key").alias("_nk"))
+        if not moved.join(others, "_nk", "left_semi").isEmpty():
+            return None, "a new key is taken by another department"
     p_anc = F.array(*[F.lit(a) for a in (p["anc"] or [])], F.lit(p["node"]))
     tail = F.slice(F.coalesce("anc", F.array().cast("array<string>")), x_depth + 1,
                    F.greatest(F.coalesce(F.size("anc"), F.lit(0)) - x_depth, F.lit(0)))
@@ -247,7 +254,7 @@ def _move_one(state: DataFrame, key: str, new_parent_key: str):
         "dname",
         F.when(F.col("node") == x["node"], F.lit(p["node"])).otherwise(F.col("parent")).alias("parent"),
         F.when(in_sub, F.concat(p_anc, tail)).otherwise(F.col("anc")).alias("anc"))
-    return cut_lineage(updated), None
+    return updated, None
 
 
 def move_subtrees(row_table: DataFrame, moves: DataFrame):
@@ -267,11 +274,20 @@ def move_subtrees(row_table: DataFrame, moves: DataFrame):
     """
     spark = row_table.sparkSession
     start = cut_lineage(move_state(row_table))
-    state = start
+    # Moves change levels, never ids, so this holds for every step.
+    ids_unique = start.groupBy("id").count().where(F.col("count") > 1).isEmpty()
+    state, applied = start, 0
     log = []
     for m in moves.select("move_id", "row_key", "new_parent_key").orderBy("move_id").toLocalIterator():
-        new_state, reason = _move_one(state, m["row_key"], m["new_parent_key"])
+        new_state, reason = _move_one(state, m["row_key"], m["new_parent_key"], ids_unique)
         if new_state is not None:
+            applied += 1
+            # Keep each step in memory; every few steps write it to the
+            # checkpoint folder, which also cuts the plan's lineage.
+            new_state = cut_lineage(new_state) if applied % CHECKPOINT_EVERY == 0 else new_state.persist()
+            new_state.count()
+            if state is not start:
+                state.unpersist()
             state = new_state
         log.append((m["move_id"], m["row_key"], m["new_parent_key"],
                     "applied" if reason is None else "rejected", reason))
