@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import hierarchy
 from logweave.session import new_work_dir
-from logweave.sources.sinks import write_table
+from logweave.sources.sinks import publish_snapshot, write_table
 from logweave.sources.tables import read_table
 
 # The subtree inserted by the add job: a node under the first level-1
@@ -15,6 +15,8 @@ NEW_NODE = ("2_999999901", "design")
 NEW_CHILDREN = [("3_999999902", "app-ui"), ("3_999999903", "ux")]
 # Names looked up by the multi-name report, in report order.
 REPORT_NAMES = ["develop", "design"]
+# Catalog table that always names the latest snapshot of the current cells.
+CELL_TABLE = "dept_cells_current"
 
 
 def current_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +28,13 @@ def dept_rows_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dept_cell_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the put log and write the current cells as a new snapshot."""
+    """Resolve the put log into a new snapshot of the current cells.
+
+    The catalog table ``dept_cells_current`` is created if missing and
+    then pointed at the new snapshot.
+    """
     out = new_work_dir(spark, "dept_cells_snapshot")
-    write_table(current_cells(spark, data_dir), out)
+    publish_snapshot(current_cells(spark, data_dir), CELL_TABLE, out)
     return spark.read.parquet(out)
 
 
@@ -71,7 +77,7 @@ def dept_add_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
     current = hierarchy.merge_cells(log)
     puts = hierarchy.add_subtree_puts(current, "1_", NEW_NODE[0], NEW_NODE[1], NEW_CHILDREN)
     out = new_work_dir(spark, "dept_cells_after_add")
-    write_table(hierarchy.merge_cells(current.unionByName(puts)), out)
+    publish_snapshot(hierarchy.merge_cells(current.unionByName(puts)), CELL_TABLE, out)
     return hierarchy.hierarchy_report(hierarchy.rows(spark.read.parquet(out)))
 
 
@@ -87,7 +93,8 @@ def dept_move_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "dept_moves_applied")
     write_table(log, f"{out}/log")
     write_table(final, f"{out}/nodes")
-    write_table(hierarchy.rekeyed_cells(current, start, spark.read.parquet(f"{out}/nodes")), f"{out}/cells")
+    publish_snapshot(hierarchy.rekeyed_cells(current, start, spark.read.parquet(f"{out}/nodes")), CELL_TABLE,
+                     f"{out}/cells")
     return spark.read.parquet(f"{out}/nodes").select("row_key", "name", "parent_key")
 
 

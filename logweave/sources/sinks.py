@@ -38,3 +38,19 @@ def count_by_status(kept: DataFrame, rejected: DataFrame) -> DataFrame:
     return (kept.select(F.lit("kept").alias("status"))
             .unionByName(rejected.select(F.lit("rejected").alias("status")))
             .groupBy("status").count())
+
+
+def publish_snapshot(df: DataFrame, table: str, path: str) -> str:
+    """Write ``df`` as a new snapshot folder and point catalog table ``table`` at it.
+
+    The table is created if it does not exist.  Readers of the table see
+    either the previous snapshot or the new one, never a half-written
+    folder, and the folder being replaced is never overwritten.
+    """
+    spark = df.sparkSession
+    df.write.parquet(path)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return path
