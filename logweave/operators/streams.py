@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.text import split_fields, with_prefix
+from logweave.operators.windows import duration_us, slide_counts, spreadable
 
 # A word: a maximal run of ASCII letters, ASCII digits and underscore.
 WORD_PATTERN = r"[A-Za-z0-9_]+"
@@ -43,7 +44,17 @@ def tokens(df: DataFrame, text_col: str = "value", ts_col: str | None = None) ->
 
 def windowed_word_count(df: DataFrame, text_col: str = "value", ts_col: str = "ts",
                         size: str = "2 seconds", slide: str = "1 second") -> DataFrame:
-    """Token counts per sliding window of ``ts``."""
+    """Token counts per sliding window of ``ts``.
+
+    Tables count per slide interval first and spread the counts over the
+    windows (see ``windows``); streams use ``window`` so closed windows
+    leave the state store.
+    """
+    if not df.isStreaming and spreadable(size, slide):
+        counts = slide_counts(tokens(df, text_col, ts_col), ["word"], ts_col, size, slide)
+        end = F.timestamp_micros(F.col("_end_us"))
+        start = F.timestamp_micros(F.col("_end_us") - F.lit(duration_us(size)))
+        return counts.select(start.alias("window_start"), end.alias("window_end"), "word", "cnt")
     return (tokens(df, text_col, ts_col)
             .groupBy(F.window(ts_col, size, slide).alias("w"), "word")
             .agg(F.count(F.lit(1)).alias("cnt"))

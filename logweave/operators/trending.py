@@ -19,43 +19,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.times import REPORT_TIME_PATTERN
-
-
-_UNIT_US = {"millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000,
-            "day": 86_400_000_000}
-
-
-def duration_us(text: str) -> int:
-    """``'5 minutes'`` and the like in microseconds."""
-    number, unit = text.split()
-    return int(number) * _UNIT_US[unit.rstrip("s")]
+from logweave.operators.windows import slide_counts, spreadable
 
 
 def window_counts(df: DataFrame, key: str, ts: str, size: str, slide: str) -> DataFrame:
     """Rows per key and event-time window, labelled by the window end in ms.
 
-    Windows are half-open and aligned to the epoch; empty windows give no row.
-
-    On a table, rows are first counted per key and slide interval, then
-    each interval count is spread over the ``size / slide`` windows that
-    contain it.  The spread then touches one row per distinct (key,
-    interval) instead of one per event, which measured about 40% faster
-    than expanding every event.  Streams use ``window`` directly, so the
-    state store can evict closed windows by the watermark.
+    Windows are half-open and aligned to the epoch; empty windows give no
+    row.  Tables count per slide interval first (see ``windows``), which
+    measured about 40% faster than expanding every event into its
+    windows.  Streams use ``window`` directly, so the state store can
+    evict closed windows by the watermark.
     """
-    size_us, slide_us = duration_us(size), duration_us(slide)
-    if df.isStreaming or size_us % slide_us:
+    if df.isStreaming or not spreadable(size, slide):
         return (df.groupBy(F.window(ts, size, slide).alias("w"), F.col(key))
                 .agg(F.count(F.lit(1)).alias("cnt"))
                 .select(F.unix_millis(F.col("w.end")).alias("window_end_ms"), key, "cnt"))
-    per_slot = (df.where(F.col(ts).isNotNull())
-                .groupBy(F.col(key), F.floor(F.unix_micros(ts) / F.lit(slide_us)).cast("long").alias("_slot"))
-                .agg(F.count(F.lit(1)).alias("_c")))
-    ends = F.explode(F.sequence(F.col("_slot") + 1, F.col("_slot") + size_us // slide_us)).alias("_end")
-    return (per_slot.select(F.col(key), ends, "_c")
-            .groupBy((F.col("_end") * F.lit(slide_us // 1000)).alias("window_end_ms"), F.col(key))
-            .agg(F.sum("_c").cast("long").alias("cnt"))
-            .select("window_end_ms", key, "cnt"))
+    counts = slide_counts(df, [key], ts, size, slide)
+    return counts.select((F.col("_end_us") / 1000).cast("long").alias("window_end_ms"), key, "cnt")
 
 
 def top_n_per_window(counts: DataFrame, key: str, n: int, window_col: str = "window_end_ms") -> DataFrame:
