@@ -172,20 +172,21 @@ def _login_stream(spark: SparkSession, data_dir: str, work: str, allowed_latenes
     return rows, end
 
 
-def _run_stateful(spark, rows, end, fn, schema, work):
+def _run_stateful(spark, rows, end, fn, schema, work, end_of_input=True):
     out = (rows.groupBy("user_id", "bucket")
            .applyInPandasWithState(fn, schema, BUFFER_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
 
     def start():
         return [out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()]
-    drain(start, end)
-    return spark.read.parquet(f"{work}/out")
+    drain(start, end if end_of_input else None)
+    return spark.read.parquet(f"{work}/out") if end_of_input else spark.createDataFrame([], schema)
 
 
 def login_fail_alerts_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                              allowed_lateness: str = "7 days", gap_seconds: int = 2, min_count: int = 2,
-                             max_files_per_trigger: int | None = None, bucket_seconds: int = 3600) -> DataFrame:
+                             max_files_per_trigger: int | None = None, bucket_seconds: int = 3600,
+                             end_of_input: bool = True) -> DataFrame:
     """Failure bursts per two-second timer, emitted once each timer is final.
 
     State is keyed by user and hour.  A timer's failures lie within one
@@ -197,13 +198,14 @@ def login_fail_alerts_stream(spark: SparkSession, data_dir: str, work: str | Non
     gap_us, bucket_us = gap_seconds * 1_000_000, bucket_seconds * 1_000_000
     rows, end = _login_stream(spark, data_dir, work, allowed_lateness, max_files_per_trigger, True)
     rows = _with_buckets(rows, 2 * gap_us, bucket_us)
-    return _run_stateful(spark, rows, end, _bursts(gap_us, min_count, bucket_us), ALERT_SCHEMA, work)
+    return _run_stateful(spark, rows, end, _bursts(gap_us, min_count, bucket_us), ALERT_SCHEMA, work,
+                         end_of_input)
 
 
 def consecutive_login_failures_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                                       allowed_lateness: str = "7 days", within_seconds: int = 2,
                                       max_files_per_trigger: int | None = None,
-                                      bucket_seconds: int = 3600) -> DataFrame:
+                                      bucket_seconds: int = 3600, end_of_input: bool = True) -> DataFrame:
     """Adjacent failure pairs, emitted once no later arrival can come between them.
 
     State is keyed by user and hour; events within ``within`` of an hour's
@@ -214,4 +216,5 @@ def consecutive_login_failures_stream(spark: SparkSession, data_dir: str, work:
     within_us, bucket_us = within_seconds * 1_000_000, bucket_seconds * 1_000_000
     rows, end = _login_stream(spark, data_dir, work, allowed_lateness, max_files_per_trigger, False)
     rows = _with_buckets(rows, within_us, bucket_us)
-    return _run_stateful(spark, rows, end, _pairs(within_us, bucket_us), PAIR_SCHEMA, work)
+    return _run_stateful(spark, rows, end, _pairs(within_us, bucket_us), PAIR_SCHEMA, work,
+                         end_of_input)

@@ -11,6 +11,7 @@ and never duplicates it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +48,16 @@ def windowed_top_n_query(events: DataFrame, key: str, size: str, slide: str, del
 
 
 def read_ranked(spark: SparkSession, out: str, key: str) -> DataFrame:
-    return spark.read.parquet(out).select("window_end_ms", key, "cnt", "rnk")
+    """Rankings written so far; none yet when no window has closed."""
+    try:
+        return spark.read.parquet(out).select("window_end_ms", key, "cnt", "rnk")
+    except AnalysisException:
+        key_type = "string" if key == "url" else "long"
+        return spark.createDataFrame([], f"window_end_ms long, {key} {key_type}, cnt long, rnk int")
 
 
 def hot_items_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
     """Top 3 viewed items per sliding hour, from ``user_behavior`` read as a stream.
 
     The watermark trails the largest event time by 1 ms; rows later than
@@ -66,12 +72,12 @@ def hot_items_stream(spark: SparkSession, data_dir: str, work: str | None = None
     def start():
         return [windowed_top_n_query(views, "item_id", "1 hour", "5 minutes", "1 millisecond", 3,
                                      f"{work}/ranked", f"{work}/checkpoint")]
-    drain(start, end)
+    drain(start, end if end_of_input else None)
     return read_ranked(spark, f"{work}/ranked", "item_id")
 
 
 def hot_urls_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
     """Top 5 GET URLs per sliding minute from raw traffic lines read as a stream.
 
     Ten seconds of disorder are tolerated; lines that do not parse go to a
@@ -92,12 +98,12 @@ def hot_urls_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                       .option("checkpointLocation", f"{work}/checkpoint_quarantine")
                       .trigger(availableNow=True).start())
         return [ranked, quarantine]
-    drain(start, end)
+    drain(start, end if end_of_input else None)
     return read_ranked(spark, f"{work}/ranked", "url")
 
 
 def hot_items_feed_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
     """Top 3 viewed items per sliding hour from the message feed.
 
     Messages are parsed as ``behavior_feed_parse`` does; unparseable ones
@@ -123,5 +129,5 @@ def hot_items_feed_stream(spark: SparkSession, data_dir: str, work: str | None =
                       .option("checkpointLocation", f"{work}/checkpoint_quarantine")
                       .trigger(availableNow=True).start())
         return [ranked, quarantine]
-    drain(start, end)
+    drain(start, end if end_of_input else None)
     return read_ranked(spark, f"{work}/ranked", "item_id")

@@ -17,7 +17,7 @@ from logweave.streaming.runner import END_OF_INPUT_TIME, EndOfInput, drain
 
 
 def windowed_word_count_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
     """Token counts per 2-second window sliding by 1 second, appended once per closed window."""
     work = work or new_work_dir(spark, "windowed_word_count_stream")
     source = stream_table(spark, data_dir, "socket_lines", max_files_per_trigger)
@@ -29,5 +29,5 @@ def windowed_word_count_stream(spark: SparkSession, data_dir: str, work: str | N
     def start():
         return [counts.writeStream.outputMode("append").format("parquet").option("path", f"{work}/counts")
                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()]
-    drain(start, end)
+    drain(start, end if end_of_input else None)
     return spark.read.parquet(f"{work}/counts")

@@ -115,3 +115,66 @@ def test_login_streams_with_small_buckets_equal_batch(spark, tmp_path):
                                                             allowed_lateness="1 day", max_files_per_trigger=1,
                                                             bucket_seconds=2)
     assert spark_rows(got) == spark_rows(patterns.consecutive_failures(batch_df))
+
+
+FEED_ARROW = pa.schema([("feed_partition", pa.int32()), ("feed_offset", pa.int64()), ("value", pa.string()),
+                        ("broker_ts", pa.timestamp("us", tz="UTC"))])
+
+
+def test_feed_stream_counts_each_message_once_across_batches_and_restart(spark, tmp_path):
+    from logweave.plans import trending as batch_trending
+
+    # Made-up feed messages: in-order views, some redelivered in later files, some malformed.
+    t0 = int(BASE.timestamp())
+    msgs = [(i % 3, i // 3, f"{i},{100 + i % 5},1,pv,{t0 + 37 * i}", BASE) for i in range(300)]
+    msgs += [(0, 1000, "", BASE), (1, 1000, "1,item123,1,pv,5", BASE), (2, 1000, f"1,2,3,pv,{t0}000", BASE)]
+    files = [msgs[:120], msgs[100:220] + msgs[5:9], msgs[220:] + msgs[150:152]]
+    folder = tmp_path / "data"
+    folder.mkdir()
+    _write_parquet(folder / "behavior_feed.parquet", files[0], FEED_ARROW)
+    work = str(tmp_path / "w")
+    stream_trending.hot_items_feed_stream(spark, str(folder), work=work, max_files_per_trigger=1, end_of_input=False)
+    for k, part in enumerate(files[1:], start=1):
+        _write_parquet(folder / f"behavior_feed_{k:03d}.parquet", part, FEED_ARROW)
+    got = spark_rows(stream_trending.hot_items_feed_stream(spark, str(folder), work=work, max_files_per_trigger=1))
+    every = spark.createDataFrame([m for f in files for m in f], "feed_partition int, feed_offset long, value string, broker_ts timestamp")
+    parsed = batch_trending.parsed_feed(every).where("error is null")
+    want = spark_rows(trending.hot_items(parsed))
+    assert got == want
+
+
+def test_app_ingest_stream_restart_writes_each_line_once(spark, tmp_path):
+    from logweave.operators import applog
+    from logweave.streaming import applog as stream_applog
+
+    # Made-up app log lines, some invalid.
+    good = [f"{1772409600000 + i * 1000}|{{\"cm\":{{\"mid\":\"m{i}\"}},\"et\":[]}}" for i in range(40)]
+    lines = good + ["", "123|{}", "1772409600000|oops"]
+    schema = pa.schema([("value", pa.string())])
+    folder = tmp_path / "data"
+    folder.mkdir()
+    _write_parquet(folder / "app_log_lines.parquet", [(v,) for v in lines[:20]], schema)
+    work = str(tmp_path / "w")
+    stream_applog.app_log_ingest_stream(spark, str(folder), work=work)
+    _write_parquet(folder / "app_log_lines_001.parquet", [(v,) for v in lines[20:]], schema)
+    got = spark_rows(stream_applog.app_log_ingest_stream(spark, str(folder), work=work))
+    want = spark_rows(applog.ingest(spark.createDataFrame([(v,) for v in lines], "value string")))
+    assert got == want
+
+
+def test_login_streams_restart_midway_without_loss_or_repeats(spark, tmp_path):
+    rows = _shuffle_some(_made_up_logins(seed=21))
+    half = len(rows) // 2
+    folder = tmp_path / "data"
+    folder.mkdir()
+    _write_parquet(folder / "login_events.parquet", rows[:half], LOGIN_ARROW)
+    batch_df = spark.createDataFrame(rows, LOGIN_SCHEMA)
+    jobs = [(stream_patterns.login_fail_alerts_stream, patterns.failure_bursts),
+            (stream_patterns.consecutive_login_failures_stream, patterns.consecutive_failures)]
+    works = [str(tmp_path / f"w{i}") for i in range(len(jobs))]
+    for (job, _), work in zip(jobs, works):
+        job(spark, str(folder), work=work, allowed_lateness="1 day", end_of_input=False)
+    _write_parquet(folder / "login_events_001.parquet", rows[half:], LOGIN_ARROW)
+    for (job, batch), work in zip(jobs, works):
+        got = spark_rows(job(spark, str(folder), work=work, allowed_lateness="1 day"))
+        assert got == spark_rows(batch(batch_df)), job.__name__
