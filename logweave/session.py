@@ -41,8 +41,14 @@ def build_session(app_name: str = "logweave", master: str | None = None,
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Pin the settings results depend on: UTC wall clock for all times."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin the settings results depend on: UTC wall clock for all times.
+
+    Parsing wall-clock text, truncating to hours, taking the day of an
+    epoch time and formatting report times all follow the session time
+    zone, and every job here defines them in UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -9,13 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweave.session import prepare_session
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table of the data folder as a batch DataFrame."""
+    """A Parquet table of the data folder as a batch DataFrame.
+
+    Pins the session to UTC first: the logs' wall-clock times, days and
+    report texts are defined in UTC.
+    """
+    prepare_session(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -27,6 +34,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     micro-batches; the file source records what it has read in the
     query's checkpoint, so a restart resumes where it stopped.
     """
+    prepare_session(spark)
     schema = spark.read.parquet(table_path(data_dir, name)).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
