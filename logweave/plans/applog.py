@@ -12,7 +12,7 @@ from logweave.sources.tables import read_table
 
 
 def app_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "app_log_lines")
+    return read_table(spark, data_dir, "app_log_lines", spread=True)
 
 
 def app_log_validity(spark: SparkSession, data_dir: str) -> DataFrame:

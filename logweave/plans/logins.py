@@ -9,7 +9,7 @@ from logweave.sources.tables import read_table
 
 
 def login_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "login_events")
+    return read_table(spark, data_dir, "login_events", spread=True)
 
 
 def login_fail_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

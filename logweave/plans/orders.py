@@ -12,13 +12,13 @@ from logweave.sources.tables import read_table
 
 
 def order_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = parsing.parse_order_log(read_table(spark, data_dir, "order_lines"))
+    parsed = parsing.parse_order_log(read_table(spark, data_dir, "order_lines", spread=True))
     write_table(rejected(parsed, ["value"]), new_work_dir(spark, "order_quarantine"))
     return accepted(parsed, parsing.ORDER_COLUMNS)
 
 
 def activity_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = parsing.parse_activity(read_table(spark, data_dir, "activity_lines"))
+    parsed = parsing.parse_activity(read_table(spark, data_dir, "activity_lines", spread=True))
     write_table(rejected(parsed, ["kind", "value"]), new_work_dir(spark, "activity_quarantine"))
     return accepted(parsed, parsing.ACTIVITY_COLUMNS)
 

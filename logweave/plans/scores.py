@@ -9,7 +9,7 @@ from logweave.sources.tables import read_table
 
 
 def student_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "student_scores")
+    return read_table(spark, data_dir, "student_scores", spread=True)
 
 
 def class_totals(spark: SparkSession, data_dir: str) -> DataFrame:

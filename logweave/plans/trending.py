@@ -12,7 +12,7 @@ from logweave.sources.tables import read_table
 
 
 def behavior(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "user_behavior")
+    return read_table(spark, data_dir, "user_behavior", spread=True)
 
 
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.parse_traffic_log(read_table(spark, data_dir, "traffic_lines"))
+    return parsing.parse_traffic_log(read_table(spark, data_dir, "traffic_lines", spread=True))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def behavior_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed behaviour rows per distinct message; unparseable ones carry an error
     and are also written to a quarantine table with their partition and offset."""
     out = new_work_dir(spark, "behavior_feed_parse")
-    write_table(parsed_feed(read_table(spark, data_dir, "behavior_feed")), out)
+    write_table(parsed_feed(read_table(spark, data_dir, "behavior_feed", spread=True)), out)
     result = spark.read.parquet(out)
     write_table(result.where("error is not null"), new_work_dir(spark, "behavior_feed_quarantine"))
     return result

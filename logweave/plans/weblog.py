@@ -17,12 +17,12 @@ HOURLY_RANGE = (dt.datetime(2026, 3, 3, 0, 0, 0), dt.datetime(2026, 3, 4, 23, 59
 
 
 def access_requests(spark: SparkSession, data_dir: str, clock: int = 24) -> DataFrame:
-    parsed = parsing.parse_access_log(read_table(spark, data_dir, "access_lines"), clock=clock)
+    parsed = parsing.parse_access_log(read_table(spark, data_dir, "access_lines", spread=True), clock=clock)
     return accepted(parsed, parsing.ACCESS_COLUMNS)
 
 
 def _parse_with_quarantine(spark: SparkSession, data_dir: str, clock: int) -> DataFrame:
-    parsed = parsing.parse_access_log(read_table(spark, data_dir, "access_lines"), clock=clock)
+    parsed = parsing.parse_access_log(read_table(spark, data_dir, "access_lines", spread=True), clock=clock)
     write_table(rejected(parsed, ["value"]), new_work_dir(spark, "access_quarantine"))
     return accepted(parsed, parsing.ACCESS_COLUMNS)
 

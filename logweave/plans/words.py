@@ -12,7 +12,7 @@ from logweave.sources.tables import read_table
 
 
 def socket_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "socket_lines")
+    return read_table(spark, data_dir, "socket_lines", spread=True)
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

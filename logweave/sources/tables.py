@@ -16,14 +16,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """A Parquet table of the data folder as a batch DataFrame.
 
     Pins the session to UTC first: the logs' wall-clock times, days and
-    report texts are defined in UTC.
+    report texts are defined in UTC.  ``spread`` is for the large log
+    tables whose parsing is CPU-bound: see ``spread_input``.
     """
     prepare_session(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_input(df) if spread else df
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it arrives in fewer splits.
+
+    A file written as one row group is read by one task, which would then
+    parse every line alone.  Large inputs already come in many more splits
+    than there are cores, so for them this is a no-op and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
