@@ -131,3 +131,13 @@ def write_splits(labelled: DataFrame, sinks: dict[str, str]) -> None:
             select_split(labelled, label).write.mode("append").parquet(path)
     finally:
         labelled.unpersist()
+
+
+def tap(df: DataFrame, name: str) -> DataFrame:
+    """Pass rows through unchanged while counting them as a named metric.
+
+    For a batch the count is available from an ``Observation``; for a
+    stream it appears in each micro-batch's progress under ``name``.  No
+    second pass over the data is needed.
+    """
+    return df.observe(name, F.count(F.lit(1)).alias("rows"))

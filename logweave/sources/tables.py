@@ -58,3 +58,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """One row per text line, column ``value``."""
     return spark.readStream.text(path) if streaming else spark.read.text(path)
+
+
+def read_tokens(spark: SparkSession, path: str, sep: str = " ") -> DataFrame:
+    """Each text line as one ``array<string>`` of its tokens, column ``value``.
+
+    Tokens are split at every ``sep`` (a literal), trailing empty tokens dropped.
+    """
+    from pyspark.sql import functions as F
+
+    from logweave.functions.text import split_fields
+
+    pattern = "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
+    return spark.read.text(path).select(split_fields(F.col("value"), pattern).alias("value"))

@@ -11,18 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import applog
+from logweave.operators.streams import tap
 from logweave.plans.applog import read_ingested
 from logweave.session import new_work_dir
 from logweave.sources.tables import stream_table
 
 
 def start_ingest(lines: DataFrame, out: str, trigger: dict | None = None) -> list:
-    """Start the kept-lines and quarantine queries; returns both."""
+    """Start the kept-lines and quarantine queries; returns both.
+
+    Each query reports its line count per micro-batch in its progress
+    (``kept_lines`` and ``rejected_lines``).
+    """
     trigger = trigger or {"availableNow": True}
-    kept = (applog.ingest(lines).select("value", "log_type", "dt").writeStream.format("text")
+    kept = (tap(applog.ingest(lines), "kept_lines").select("value", "log_type", "dt").writeStream.format("text")
             .partitionBy("log_type", "dt").option("path", f"{out}/kept")
             .option("checkpointLocation", f"{out}/checkpoint_kept").trigger(**trigger).start())
-    bad = (applog.rejected_lines(lines).writeStream.format("text").option("path", f"{out}/quarantine")
+    bad = (tap(applog.rejected_lines(lines), "rejected_lines").writeStream.format("text")
+           .option("path", f"{out}/quarantine")
            .option("checkpointLocation", f"{out}/checkpoint_quarantine").trigger(**trigger).start())
     return [kept, bad]
 

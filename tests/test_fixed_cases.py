@@ -216,3 +216,18 @@ def test_move_rejects_taken_key(spark):
     _, final, log = hierarchy.move_subtrees(rows, moves)
     assert log.collect()[0].status == "rejected"
     assert "2_03" in {r.row_key for r in final.collect()}
+
+
+def test_read_tokens_and_tap(spark, tmp_path):
+    from pyspark.sql import Observation
+
+    from logweave.sources.tables import read_tokens
+
+    path = tmp_path / "lines.txt"
+    path.write_text("2019-08-06 1 55.6\n\na  b \n")
+    got = [r.value for r in read_tokens(spark, str(path)).collect()]
+    assert got == [["2019-08-06", "1", "55.6"], [""], ["a", "", "b"]]
+    obs = Observation("seen")
+    df = spark.createDataFrame([(i,) for i in range(5)], "value long").observe(obs, F.count(F.lit(1)).alias("rows"))
+    assert streams.keep_even(df).count() == 3 and obs.get["rows"] == 5
+    assert streams.tap(df, "tapped").count() == 5
