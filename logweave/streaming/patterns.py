@@ -172,14 +172,14 @@ def _login_stream(spark: SparkSession, data_dir: str, work: str, allowed_latenes
     return rows, end
 
 
-def _run_stateful(spark, rows, end, fn, schema, work, end_of_input=True):
+def _run_stateful(spark, rows, end, fn, schema, work, end_of_input=True, input_complete=False):
     out = (rows.groupBy("user_id", "bucket")
            .applyInPandasWithState(fn, schema, BUFFER_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
 
     def start():
         return [out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()]
-    drain(start, end if end_of_input else None)
+    drain(start, end if end_of_input else None, input_complete=input_complete)
     return spark.read.parquet(f"{work}/out") if end_of_input else spark.createDataFrame([], schema)
 
 
@@ -199,7 +199,7 @@ def login_fail_alerts_stream(spark: SparkSession, data_dir: str, work: str | Non
     rows, end = _login_stream(spark, data_dir, work, allowed_lateness, max_files_per_trigger, True)
     rows = _with_buckets(rows, 2 * gap_us, bucket_us)
     return _run_stateful(spark, rows, end, _bursts(gap_us, min_count, bucket_us), ALERT_SCHEMA, work,
-                         end_of_input)
+                         end_of_input, max_files_per_trigger is None)
 
 
 def consecutive_login_failures_stream(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -217,4 +217,4 @@ def consecutive_login_failures_stream(spark: SparkSession, data_dir: str, work:
     rows, end = _login_stream(spark, data_dir, work, allowed_lateness, max_files_per_trigger, False)
     rows = _with_buckets(rows, within_us, bucket_us)
     return _run_stateful(spark, rows, end, _pairs(within_us, bucket_us), PAIR_SCHEMA, work,
-                         end_of_input)
+                         end_of_input, max_files_per_trigger is None)

@@ -45,13 +45,23 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def drain(start, end_of_input: EndOfInput | None) -> None:
+def drain(start, end_of_input: EndOfInput | None, input_complete: bool = False) -> None:
     """Process all available input, then close the input and flush open windows.
 
     ``start`` starts the query (and any side queries) with an
     ``availableNow`` trigger and returns them; it is called again after
     the marker is written, resuming from the checkpoints.
+
+    ``input_complete`` says that no more input will arrive and that the
+    source reads all of it in one micro-batch (no rate limit).  The marker
+    then goes in with the data: rows of one micro-batch are never late, so
+    the result is the same and one run suffices.
     """
+    if end_of_input is not None and input_complete:
+        end_of_input.close()
+        for q in start():
+            run_available(q)
+        return
     for q in start():
         run_available(q)
     if end_of_input is not None:

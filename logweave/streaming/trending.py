@@ -72,7 +72,7 @@ def hot_items_stream(spark: SparkSession, data_dir: str, work: str | None = None
     def start():
         return [windowed_top_n_query(views, "item_id", "1 hour", "5 minutes", "1 millisecond", 3,
                                      f"{work}/ranked", f"{work}/checkpoint")]
-    drain(start, end if end_of_input else None)
+    drain(start, end if end_of_input else None, input_complete=max_files_per_trigger is None)
     return read_ranked(spark, f"{work}/ranked", "item_id")
 
 
@@ -98,7 +98,7 @@ def hot_urls_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                       .option("checkpointLocation", f"{work}/checkpoint_quarantine")
                       .trigger(availableNow=True).start())
         return [ranked, quarantine]
-    drain(start, end if end_of_input else None)
+    drain(start, end if end_of_input else None, input_complete=max_files_per_trigger is None)
     return read_ranked(spark, f"{work}/ranked", "url")
 
 
@@ -129,5 +129,5 @@ def hot_items_feed_stream(spark: SparkSession, data_dir: str, work: str | None =
                       .option("checkpointLocation", f"{work}/checkpoint_quarantine")
                       .trigger(availableNow=True).start())
         return [ranked, quarantine]
-    drain(start, end if end_of_input else None)
+    drain(start, end if end_of_input else None, input_complete=max_files_per_trigger is None)
     return read_ranked(spark, f"{work}/ranked", "item_id")

@@ -29,5 +29,5 @@ def windowed_word_count_stream(spark: SparkSession, data_dir: str, work: str | N
     def start():
         return [counts.writeStream.outputMode("append").format("parquet").option("path", f"{work}/counts")
                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()]
-    drain(start, end if end_of_input else None)
+    drain(start, end if end_of_input else None, input_complete=max_files_per_trigger is None)
     return spark.read.parquet(f"{work}/counts")
