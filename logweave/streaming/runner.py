@@ -20,12 +20,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 # Event time of the end-of-input marker: far beyond any real event.
 END_OF_INPUT_TIME = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prepare_streaming(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a store.
+
+    Open windows and per-user buffers can be large; RocksDB holds them off
+    the JVM heap and on local disk, with each version uploaded to the
+    checkpoint folder, instead of in executor memory.  A query keeps the
+    store it started with, so this applies to new queries only.
+    """
+    if not spark.conf.get(STATE_STORE_KEY, None) or spark.conf.get(STATE_STORE_KEY).endswith(
+            "HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+        # Commit each batch as a change log rather than a full snapshot.
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 class EndOfInput:
     """A control stream holding nothing until ``close()`` writes the marker row."""
 
     def __init__(self, spark: SparkSession, folder: str, schema, marker_row: tuple):
+        prepare_streaming(spark)
         self.spark, self.folder, self.schema, self.marker_row = spark, folder, schema, marker_row
         # An empty table creates the folder on any file system the session can write.
         spark.createDataFrame([], schema).write.mode("append").parquet(folder)
