@@ -113,3 +113,22 @@ def hot_urls_report(top: DataFrame) -> DataFrame:
     return format_ranking(top, "url", URL_REPORT)
 
 
+
+
+def hot_categories(behavior: DataFrame, size: str = "1 hour", slide: str = "5 minutes", n: int = 3) -> DataFrame:
+    """The ``n`` most viewed categories per sliding window; rows without a category are left out."""
+    views = page_views(behavior).where(F.col("category_id").isNotNull()).select("category_id", "ts")
+    return top_n_per_window(window_counts(views, "category_id", "ts", size, slide), "category_id", n)
+
+
+def hourly_page_views(behavior: DataFrame) -> DataFrame:
+    """Page views and distinct viewing users per UTC hour.
+
+    Distinct users are counted exactly: rows are first reduced to one per
+    (hour, user), a partial aggregate that also collapses a hot user's
+    repeats before the shuffle, then counted per hour.
+    """
+    views = page_views(behavior).select(F.date_trunc("hour", "ts").alias("hour"), "user_id")
+    per_user = views.groupBy("hour", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_user.groupBy("hour").agg(F.sum("_n").cast("long").alias("pv"),
+                                        F.count(F.lit(1)).alias("uv"))

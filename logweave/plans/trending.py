@@ -149,3 +149,29 @@ SELECT window_end_ms, item_id, cnt, rnk FROM (
     FROM ({BEHAVIOR_FEED_PARSE_SQL}), range(1, 13) AS r(i)
     WHERE error IS NULL AND behavior = 'pv' GROUP BY ALL)) WHERE rnk <= 3
 """
+
+
+def hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 3 viewed categories per 1-hour window sliding by 5 minutes."""
+    return trending.hot_categories(behavior(spark, data_dir))
+
+
+def hourly_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and unique viewing users per hour."""
+    return trending.hourly_page_views(behavior(spark, data_dir))
+
+
+HOT_CATEGORIES_SQL = """
+WITH pv AS (SELECT category_id, epoch_us(ts) AS us FROM user_behavior
+            WHERE behavior = 'pv' AND ts IS NOT NULL AND category_id IS NOT NULL),
+c AS (SELECT (us // 300000000 + i) * 300000 AS window_end_ms, category_id, count(*) AS cnt
+      FROM pv, range(1, 13) AS r(i) GROUP BY ALL)
+SELECT window_end_ms, category_id, cnt, rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, category_id) AS rnk FROM c)
+WHERE rnk <= 3
+"""
+
+HOURLY_PAGE_VIEWS_SQL = """
+SELECT date_trunc('hour', ts) AS hour, count(*) AS pv, count(DISTINCT user_id) AS uv
+FROM user_behavior WHERE behavior = 'pv' AND ts IS NOT NULL GROUP BY 1
+"""

@@ -42,6 +42,8 @@ CASES = {
     "dept_scan_value": (departments.dept_scan_value, departments.DEPT_SCAN_VALUE_SQL),
     "dept_add_subtree": (departments.dept_add_subtree, departments.DEPT_ADD_SUBTREE_SQL),
     "hot_items_report": (trending.hot_items_report, trending.HOT_ITEMS_REPORT_SQL),
+    "hot_categories": (trending.hot_categories, trending.HOT_CATEGORIES_SQL),
+    "hourly_page_views": (trending.hourly_page_views, trending.HOURLY_PAGE_VIEWS_SQL),
     "hot_urls_report": (trending.hot_urls_report, trending.HOT_URLS_REPORT_SQL),
     "dept_cell_merge": (departments.dept_cell_merge, departments.DEPT_CELL_MERGE_SQL),
     "dept_hierarchy_report": (departments.dept_hierarchy_report, departments.DEPT_HIERARCHY_REPORT_SQL),
