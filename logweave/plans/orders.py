@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.operators import parsing
+from logweave.operators import activity, parsing
 from logweave.operators.quarantine import accepted, rejected
 from logweave.session import new_work_dir
 from logweave.sources.sinks import write_table
@@ -43,3 +43,28 @@ WHERE ((kind = 'login' AND len(tok) = 2) OR (kind IN ('payment', 'reading') AND
   AND (kind <> 'payment' OR regexp_full_match(tok[3], '[0-9]+(\.[0-9]{1,2})?'))
   AND (kind <> 'reading' OR (regexp_full_match(tok[3], '[0-9]+') AND TRY_CAST(tok[3] AS INTEGER) IS NOT NULL))
 """
+
+
+def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines and revenue per category and product, from parsed order lines."""
+    parsed = parsing.parse_order_log(read_table(spark, data_dir, "order_lines", spread=True))
+    return activity.order_revenue(accepted(parsed, parsing.ORDER_COLUMNS))
+
+
+def daily_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login users, paying users, amount paid and reads per day, from parsed activity."""
+    parsed = parsing.parse_activity(read_table(spark, data_dir, "activity_lines", spread=True))
+    return activity.daily_activity_summary(accepted(parsed, parsing.ACTIVITY_COLUMNS))
+
+
+ORDER_REVENUE_SQL = f"""
+SELECT category, product, count(*) AS orders, CAST(sum(price) AS DECIMAL(28,2)) AS revenue
+FROM ({ORDER_LOG_PARSE_SQL}) GROUP BY ALL
+"""
+
+DAILY_ACTIVITY_SUMMARY_SQL = f"""
+SELECT dt, count(DISTINCT user_id) FILTER (WHERE kind = 'login') AS login_users,
+       count(DISTINCT user_id) FILTER (WHERE kind = 'payment') AS paying_users,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS amount, CAST(coalesce(sum(read_count), 0) AS BIGINT) AS reads
+FROM ({ACTIVITY_PARSE_SQL}) GROUP BY dt
+"""

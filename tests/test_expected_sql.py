@@ -65,6 +65,8 @@ CASES = {
     "connect_streams": (streams.connect_streams, streams.CONNECT_STREAMS_SQL),
     "order_log_parse": (orders.order_log_parse, orders.ORDER_LOG_PARSE_SQL),
     "activity_parse": (orders.activity_parse, orders.ACTIVITY_PARSE_SQL),
+    "order_revenue": (orders.order_revenue, orders.ORDER_REVENUE_SQL),
+    "daily_activity_summary": (orders.daily_activity_summary, orders.DAILY_ACTIVITY_SUMMARY_SQL),
 }
 
 
