@@ -1,8 +1,10 @@
 """Sliding word counts over the socket text stream.
 
 Arrival time stands in for processing time.  It rises in arrival order,
-so a zero-delay watermark closes each window as soon as a later line
-arrives, and no line is ever late.
+so a watermark 1 ms behind the latest arrival closes each window as soon
+as a later line arrives, and no line is ever late: Spark drops only rows
+strictly older than the watermark, and a line arriving in the same
+millisecond as the latest one is not.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ def windowed_word_count_stream(spark: SparkSession, data_dir: str, work: str | N
     source = stream_table(spark, data_dir, "socket_lines", max_files_per_trigger)
     end = EndOfInput(spark, f"{work}/end_of_input", source.schema, (END_OF_INPUT_TIME, ""))
     text = (source.unionByName(end.stream()).select(F.col("arrival_ts").alias("ts"), "value")
-            .withWatermark("ts", "0 seconds"))
+            .withWatermark("ts", "1 millisecond"))
     counts = streams.windowed_word_count(text, "value", "ts").where(F.col("window_start") < F.lit(END_OF_INPUT_TIME))
 
     def start():
