@@ -2,9 +2,8 @@
 
 Arrival time stands in for processing time.  It rises in arrival order,
 so a watermark 1 ms behind the latest arrival closes each window as soon
-as a later line arrives, and no line is ever late: Spark drops only rows
-strictly older than the watermark, and a line arriving in the same
-millisecond as the latest one is not.
+as a later line arrives, and no line is ever late: even a line with the
+same arrival time as the latest one is newer than the watermark.
 """
 
 from __future__ import annotations
