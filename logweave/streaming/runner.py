@@ -35,8 +35,10 @@ def prepare_streaming(spark: SparkSession) -> None:
     if not spark.conf.get(STATE_STORE_KEY, None) or spark.conf.get(STATE_STORE_KEY).endswith(
             "HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
-        # Commit each batch as a change log rather than a full snapshot.
+        # Commit each batch as a change log rather than a full snapshot, and
+        # skip the read before each write that only keeps a row-count metric.
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 class EndOfInput:
