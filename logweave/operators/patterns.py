@@ -41,6 +41,18 @@ def distinct_events(events: DataFrame, id_col: str = "event_id") -> DataFrame:
     return events.dropDuplicates([id_col])
 
 
+def _partitioned_distinct(bucketed: DataFrame) -> DataFrame:
+    """Hash-partition by (user, bucket) and drop repeated deliveries there.
+
+    Copies of an event share user and time, hence bucket, so they meet in
+    one partition.  The window that follows is partitioned by the same
+    keys, so the whole pattern needs this single shuffle.
+    """
+    parted = bucketed.repartition("user_id", "_bucket")
+    first = F.row_number().over(Window.partitionBy("user_id", "_bucket", "event_id").orderBy("ts"))
+    return parted.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
+
+
 def failure_bursts(logins: DataFrame, gap_seconds: int = 2, min_count: int = 2,
                    bucket_seconds: int = 3600) -> DataFrame:
     """Failures caught by one timer, two or more per timer.
@@ -51,8 +63,9 @@ def failure_bursts(logins: DataFrame, gap_seconds: int = 2, min_count: int = 2,
     more failures gives one row describing its earliest failure.
     """
     gap_us = gap_seconds * 1_000_000
-    fails = distinct_events(logins).where(F.col("event_type") == FAIL)
-    b = _bucketed(fails.select("event_id", "user_id", "ip", "ts"), gap_us, bucket_seconds * 1_000_000)
+    fails = logins.where(F.col("event_type") == FAIL)
+    b = _partitioned_distinct(_bucketed(fails.select("event_id", "user_id", "ip", "ts"), gap_us,
+                                        bucket_seconds * 1_000_000))
     frame = (Window.partitionBy("user_id", "_bucket").orderBy(_micros("ts"))
              .rangeBetween(-gap_us, 0))
     timed = (b.withColumn("_timer", F.min(_micros("ts")).over(frame) + F.lit(gap_us))
@@ -73,8 +86,8 @@ def consecutive_failures(logins: DataFrame, within_seconds: int = 2,
     between breaks a pair, and pairs may overlap.
     """
     within_us = within_seconds * 1_000_000
-    ev = distinct_events(logins).select("event_id", "user_id", "ip", "event_type", "ts")
-    b = _bucketed(ev, within_us, bucket_seconds * 1_000_000)
+    ev = logins.select("event_id", "user_id", "ip", "event_type", "ts")
+    b = _partitioned_distinct(_bucketed(ev, within_us, bucket_seconds * 1_000_000))
     w = Window.partitionBy("user_id", "_bucket").orderBy(F.col("ts"), F.col("event_id"))
     prev = F.lag(F.struct("event_id", "ip", "event_type", "ts")).over(w)
     paired = b.withColumn("_prev", prev).where("_primary")
