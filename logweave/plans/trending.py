@@ -60,7 +60,11 @@ FEED_COLUMNS = ["feed_partition", "feed_offset"] + parsing.BEHAVIOR_COLUMNS + ["
 
 
 def parsed_feed(feed: DataFrame) -> DataFrame:
-    """One parsed row per message: redelivered copies of a message are identical."""
+    """One parsed row per message: redelivered copies of a message are identical.
+
+    Copies are dropped first; the parse then runs after that shuffle, in
+    as many tasks as it has partitions.
+    """
     distinct = feed.dropDuplicates(["feed_partition", "feed_offset"])
     return parsing.parse_behavior_csv(distinct).select(*FEED_COLUMNS)
 
@@ -69,7 +73,7 @@ def behavior_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed behaviour rows per distinct message; unparseable ones carry an error
     and are also written to a quarantine table with their partition and offset."""
     out = new_work_dir(spark, "behavior_feed_parse")
-    write_table(parsed_feed(read_table(spark, data_dir, "behavior_feed", spread=True)), out)
+    write_table(parsed_feed(read_table(spark, data_dir, "behavior_feed")), out)
     result = spark.read.parquet(out)
     write_table(result.where("error is not null"), new_work_dir(spark, "behavior_feed_quarantine"))
     return result
