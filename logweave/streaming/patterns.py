@@ -159,62 +159,77 @@ def _with_buckets(rows: DataFrame, horizon_us: int, bucket_us: int) -> DataFrame
     return rows.withColumn("bucket", F.explode(F.sequence(own, reach)))
 
 
-def _login_stream(spark: SparkSession, data_dir: str, work: str, allowed_lateness: str,
-                  max_files_per_trigger: int | None, only_failures: bool):
-    source = stream_table(spark, data_dir, "login_events", max_files_per_trigger)
-    end = EndOfInput(spark, f"{work}/end_of_input", source.schema,
-                     (-1, None, "", "end", END_OF_INPUT_TIME))
-    rows = source.unionByName(end.stream())
+def _prepared(logins: DataFrame, allowed_lateness: str, only_failures: bool) -> DataFrame:
+    rows = logins
     if only_failures:
         rows = rows.where((F.col("event_type") == FAIL) | F.col("user_id").isNull())
-    rows = (rows.withWatermark("ts", allowed_lateness)
+    return (rows.withWatermark("ts", allowed_lateness)
             .select("user_id", "event_id", F.unix_micros("ts").alias("us"), "ts", "ip", "event_type"))
-    return rows, end
 
 
-def _run_stateful(spark, rows, end, fn, schema, work, end_of_input=True, input_complete=False):
+def _start_stateful(rows: DataFrame, fn, schema: str, work: str, trigger: dict | None):
     out = (rows.groupBy("user_id", "bucket")
            .applyInPandasWithState(fn, schema, BUFFER_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
-
-    def start():
-        return [out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
-                .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()]
-    drain(start, end if end_of_input else None, input_complete=input_complete)
-    return spark.read.parquet(f"{work}/out") if end_of_input else spark.createDataFrame([], schema)
+    return [out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
+            .option("checkpointLocation", f"{work}/checkpoint").trigger(**(trigger or {"availableNow": True}))
+            .start()]
 
 
-def login_fail_alerts_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                             allowed_lateness: str = "7 days", gap_seconds: int = 2, min_count: int = 2,
-                             max_files_per_trigger: int | None = None, bucket_seconds: int = 3600,
-                             end_of_input: bool = True) -> DataFrame:
-    """Failure bursts per two-second timer, emitted once each timer is final.
+def failure_burst_queries(logins: DataFrame, work: str, allowed_lateness: str = "7 days", gap_seconds: int = 2,
+                          min_count: int = 2, bucket_seconds: int = 3600, trigger: dict | None = None) -> list:
+    """Start failure-burst alerts over any login stream; alerts go to ``<work>/out``.
 
     State is keyed by user and hour.  A timer's failures lie within one
     gap before it, and each failure's timer depends on failures one more
     gap back, so copies reach two gaps into the next hour; each timer is
-    emitted by the key of the hour it falls in.
+    emitted by the key of the hour it falls in.  Rows without a user are
+    control rows and give no output.
     """
-    work = work or new_work_dir(spark, "login_fail_alerts_stream")
     gap_us, bucket_us = gap_seconds * 1_000_000, bucket_seconds * 1_000_000
-    rows, end = _login_stream(spark, data_dir, work, allowed_lateness, max_files_per_trigger, True)
-    rows = _with_buckets(rows, 2 * gap_us, bucket_us)
-    return _run_stateful(spark, rows, end, _bursts(gap_us, min_count, bucket_us), ALERT_SCHEMA, work,
-                         end_of_input, max_files_per_trigger is None)
+    rows = _with_buckets(_prepared(logins, allowed_lateness, True), 2 * gap_us, bucket_us)
+    return _start_stateful(rows, _bursts(gap_us, min_count, bucket_us), ALERT_SCHEMA, work, trigger)
 
 
-def consecutive_login_failures_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                                      allowed_lateness: str = "7 days", within_seconds: int = 2,
-                                      max_files_per_trigger: int | None = None,
-                                      bucket_seconds: int = 3600, end_of_input: bool = True) -> DataFrame:
-    """Adjacent failure pairs, emitted once no later arrival can come between them.
+def consecutive_failure_queries(logins: DataFrame, work: str, allowed_lateness: str = "7 days",
+                                within_seconds: int = 2, bucket_seconds: int = 3600,
+                                trigger: dict | None = None) -> list:
+    """Start adjacent-failure pairs over any login stream; pairs go to ``<work>/out``.
 
     State is keyed by user and hour; events within ``within`` of an hour's
     start are copied into it, so the second event of every pair finds its
     predecessor under its own key.
     """
-    work = work or new_work_dir(spark, "consecutive_login_failures_stream")
     within_us, bucket_us = within_seconds * 1_000_000, bucket_seconds * 1_000_000
-    rows, end = _login_stream(spark, data_dir, work, allowed_lateness, max_files_per_trigger, False)
-    rows = _with_buckets(rows, within_us, bucket_us)
-    return _run_stateful(spark, rows, end, _pairs(within_us, bucket_us), PAIR_SCHEMA, work,
-                         end_of_input, max_files_per_trigger is None)
+    rows = _with_buckets(_prepared(logins, allowed_lateness, False), within_us, bucket_us)
+    return _start_stateful(rows, _pairs(within_us, bucket_us), PAIR_SCHEMA, work, trigger)
+
+
+def _replay(spark: SparkSession, data_dir: str, work: str, max_files_per_trigger: int | None,
+            end_of_input: bool, start, schema: str) -> DataFrame:
+    source = stream_table(spark, data_dir, "login_events", max_files_per_trigger)
+    end = EndOfInput(spark, f"{work}/end_of_input", source.schema, (-1, None, "", "end", END_OF_INPUT_TIME))
+    stream = source.unionByName(end.stream())
+    drain(lambda: start(stream), end if end_of_input else None, input_complete=max_files_per_trigger is None)
+    return spark.read.parquet(f"{work}/out") if end_of_input else spark.createDataFrame([], schema)
+
+
+def login_fail_alerts_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                             allowed_lateness: str = "7 days", gap_seconds: int = 2, min_count: int = 2,
+                             max_files_per_trigger: int | None = None, bucket_seconds: int = 3600,
+                             end_of_input: bool = True) -> DataFrame:
+    """Failure bursts per two-second timer from ``login_events`` read as a stream."""
+    work = work or new_work_dir(spark, "login_fail_alerts_stream")
+    return _replay(spark, data_dir, work, max_files_per_trigger, end_of_input,
+                   lambda s: failure_burst_queries(s, work, allowed_lateness, gap_seconds, min_count,
+                                                   bucket_seconds), ALERT_SCHEMA)
+
+
+def consecutive_login_failures_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                                      allowed_lateness: str = "7 days", within_seconds: int = 2,
+                                      max_files_per_trigger: int | None = None,
+                                      bucket_seconds: int = 3600, end_of_input: bool = True) -> DataFrame:
+    """Adjacent failure pairs from ``login_events`` read as a stream."""
+    work = work or new_work_dir(spark, "consecutive_login_failures_stream")
+    return _replay(spark, data_dir, work, max_files_per_trigger, end_of_input,
+                   lambda s: consecutive_failure_queries(s, work, allowed_lateness, within_seconds,
+                                                         bucket_seconds), PAIR_SCHEMA)

@@ -22,6 +22,7 @@ from logweave.session import new_work_dir
 from logweave.sources.tables import stream_table
 from logweave.streaming.runner import END_OF_INPUT_TIME, EndOfInput, drain
 
+AVAILABLE_NOW = {"availableNow": True}
 
 
 def _ranked_sink(out: str, key: str, n: int):
@@ -35,16 +36,67 @@ def _ranked_sink(out: str, key: str, n: int):
 
 
 def windowed_top_n_query(events: DataFrame, key: str, size: str, slide: str, delay: str | None, n: int,
-                         out: str, checkpoint: str):
+                         out: str, checkpoint: str, trigger: dict | None = None):
     """Start the ranking query over a stream of ``(key, ts)`` rows.
 
-    ``delay`` is the watermark delay; None when ``events`` already carries one.
+    ``delay`` is the watermark delay; None when ``events`` already carries
+    one.  ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g.
+    ``{"processingTime": "10 seconds"}`` for a live feed; by default the
+    query processes what is available and stops.
     """
     if delay is not None:
         events = events.withWatermark("ts", delay)
     counts = trending.window_counts(events, key, "ts", size, slide)
     return (counts.writeStream.outputMode("append").foreachBatch(_ranked_sink(out, key, n))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def _quarantine_query(bad: DataFrame, work: str, trigger: dict | None):
+    return (bad.writeStream.format("parquet").option("path", f"{work}/quarantine")
+            .option("checkpointLocation", f"{work}/checkpoint_quarantine")
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def hot_items_queries(behavior: DataFrame, work: str, trigger: dict | None = None) -> list:
+    """Start hot items over any behaviour stream (``item_id, behavior, ts``).
+
+    Rankings go to ``<work>/ranked``; the checkpoint to ``<work>/checkpoint``.
+    """
+    views = trending.page_views(behavior).select("item_id", "ts")
+    return [windowed_top_n_query(views, "item_id", "1 hour", "5 minutes", "1 millisecond", 3,
+                                 f"{work}/ranked", f"{work}/checkpoint", trigger)]
+
+
+def hot_urls_queries(lines: DataFrame, work: str, trigger: dict | None = None) -> list:
+    """Start hot URLs over any stream of raw traffic lines (``value``).
+
+    Lines that do not parse go to ``<work>/quarantine``.
+    """
+    parsed = parsing.parse_traffic_log(lines)
+    gets = trending.get_requests(accepted(parsed, parsing.TRAFFIC_COLUMNS)).select("url", "ts")
+    ranked = windowed_top_n_query(gets, "url", "1 minute", "5 seconds", "10 seconds", 5,
+                                  f"{work}/ranked", f"{work}/checkpoint", trigger)
+    return [ranked, _quarantine_query(rejected(parsed, ["value"]), work, trigger)]
+
+
+def feed_hot_items_queries(feed: DataFrame, work: str, trigger: dict | None = None) -> list:
+    """Start hot items over any message feed (``feed_partition, feed_offset, value``),
+    such as ``sources.live.read_kafka_lines``.
+
+    Messages are parsed as ``behavior_feed_parse`` does; unparseable ones
+    go to ``<work>/quarantine`` with their partition and offset.  A
+    message is counted once: redelivered copies carry the same partition,
+    offset and time, and the streaming deduplication drops them, its state
+    bounded by the watermark.
+    """
+    parsed = parsing.parse_behavior_csv(feed).select(*FEED_COLUMNS)
+    good = (parsed.where(F.col("error").isNull()).withWatermark("ts", "1 millisecond")
+            .dropDuplicates(["feed_partition", "feed_offset", "ts"]))
+    views = trending.page_views(good).select("item_id", "ts")
+    ranked = windowed_top_n_query(views, "item_id", "1 hour", "5 minutes", None, 3,
+                                  f"{work}/ranked", f"{work}/checkpoint", trigger)
+    bad = parsed.where(F.col("error").isNotNull()).select("feed_partition", "feed_offset", "error")
+    return [ranked, _quarantine_query(bad, work, trigger)]
 
 
 def read_ranked(spark: SparkSession, out: str, key: str) -> DataFrame:
@@ -67,12 +119,9 @@ def hot_items_stream(spark: SparkSession, data_dir: str, work: str | None = None
     work = work or new_work_dir(spark, "hot_items_stream")
     source = stream_table(spark, data_dir, "user_behavior", max_files_per_trigger)
     end = EndOfInput(spark, f"{work}/end_of_input", source.schema, (None, None, None, "pv", END_OF_INPUT_TIME))
-    views = trending.page_views(source.unionByName(end.stream())).select("item_id", "ts")
-
-    def start():
-        return [windowed_top_n_query(views, "item_id", "1 hour", "5 minutes", "1 millisecond", 3,
-                                     f"{work}/ranked", f"{work}/checkpoint")]
-    drain(start, end if end_of_input else None, input_complete=max_files_per_trigger is None)
+    stream = source.unionByName(end.stream())
+    drain(lambda: hot_items_queries(stream, work), end if end_of_input else None,
+          input_complete=max_files_per_trigger is None)
     return read_ranked(spark, f"{work}/ranked", "item_id")
 
 
@@ -87,47 +136,20 @@ def hot_urls_stream(spark: SparkSession, data_dir: str, work: str | None = None,
     source = stream_table(spark, data_dir, "traffic_lines", max_files_per_trigger)
     marker = f"0.0.0.0 - - {END_OF_INPUT_TIME:%d/%m/%Y:%H:%M:%S} +0000 GET /"
     end = EndOfInput(spark, f"{work}/end_of_input", source.schema, (marker,))
-    parsed = parsing.parse_traffic_log(source.unionByName(end.stream()))
-    gets = trending.get_requests(accepted(parsed, parsing.TRAFFIC_COLUMNS)).select("url", "ts")
-    bad = rejected(parsed, ["value"])
-
-    def start():
-        ranked = windowed_top_n_query(gets, "url", "1 minute", "5 seconds", "10 seconds", 5,
-                                      f"{work}/ranked", f"{work}/checkpoint")
-        quarantine = (bad.writeStream.format("parquet").option("path", f"{work}/quarantine")
-                      .option("checkpointLocation", f"{work}/checkpoint_quarantine")
-                      .trigger(availableNow=True).start())
-        return [ranked, quarantine]
-    drain(start, end if end_of_input else None, input_complete=max_files_per_trigger is None)
+    stream = source.unionByName(end.stream())
+    drain(lambda: hot_urls_queries(stream, work), end if end_of_input else None,
+          input_complete=max_files_per_trigger is None)
     return read_ranked(spark, f"{work}/ranked", "url")
 
 
 def hot_items_feed_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                           max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
-    """Top 3 viewed items per sliding hour from the message feed.
-
-    Messages are parsed as ``behavior_feed_parse`` does; unparseable ones
-    go to a quarantine sink with their partition and offset.  A message
-    is counted once: redelivered copies carry the same partition, offset
-    and time, and the streaming deduplication drops them, its state
-    bounded by the watermark.
-    """
+    """Top 3 viewed items per sliding hour from the message feed table read as a stream."""
     work = work or new_work_dir(spark, "hot_items_feed_stream")
     source = stream_table(spark, data_dir, "behavior_feed", max_files_per_trigger)
     end_secs = int(END_OF_INPUT_TIME.timestamp())
     end = EndOfInput(spark, f"{work}/end_of_input", source.schema, (-1, -1, f"0,0,0,pv,{end_secs}", END_OF_INPUT_TIME))
-    parsed = parsing.parse_behavior_csv(source.unionByName(end.stream())).select(*FEED_COLUMNS)
-    good = (parsed.where(F.col("error").isNull()).withWatermark("ts", "1 millisecond")
-            .dropDuplicates(["feed_partition", "feed_offset", "ts"]))
-    views = trending.page_views(good).select("item_id", "ts")
-    bad = parsed.where(F.col("error").isNotNull()).select("feed_partition", "feed_offset", "error")
-
-    def start():
-        ranked = windowed_top_n_query(views, "item_id", "1 hour", "5 minutes", None, 3,
-                                      f"{work}/ranked", f"{work}/checkpoint")
-        quarantine = (bad.writeStream.format("parquet").option("path", f"{work}/quarantine")
-                      .option("checkpointLocation", f"{work}/checkpoint_quarantine")
-                      .trigger(availableNow=True).start())
-        return [ranked, quarantine]
-    drain(start, end if end_of_input else None, input_complete=max_files_per_trigger is None)
+    stream = source.unionByName(end.stream())
+    drain(lambda: feed_hot_items_queries(stream, work), end if end_of_input else None,
+          input_complete=max_files_per_trigger is None)
     return read_ranked(spark, f"{work}/ranked", "item_id")

@@ -17,18 +17,23 @@ from logweave.sources.tables import stream_table
 from logweave.streaming.runner import END_OF_INPUT_TIME, EndOfInput, drain
 
 
+def windowed_word_count_queries(text: DataFrame, work: str, trigger: dict | None = None) -> list:
+    """Start sliding word counts over any text stream (``arrival_ts, value``),
+    such as ``sources.live.read_socket_lines``; counts go to ``<work>/counts``."""
+    timed = text.select(F.col("arrival_ts").alias("ts"), "value").withWatermark("ts", "1 millisecond")
+    counts = streams.windowed_word_count(timed, "value", "ts").where(F.col("window_start") < F.lit(END_OF_INPUT_TIME))
+    return [counts.writeStream.outputMode("append").format("parquet").option("path", f"{work}/counts")
+            .option("checkpointLocation", f"{work}/checkpoint").trigger(**(trigger or {"availableNow": True}))
+            .start()]
+
+
 def windowed_word_count_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                                max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
     """Token counts per 2-second window sliding by 1 second, appended once per closed window."""
     work = work or new_work_dir(spark, "windowed_word_count_stream")
     source = stream_table(spark, data_dir, "socket_lines", max_files_per_trigger)
     end = EndOfInput(spark, f"{work}/end_of_input", source.schema, (END_OF_INPUT_TIME, ""))
-    text = (source.unionByName(end.stream()).select(F.col("arrival_ts").alias("ts"), "value")
-            .withWatermark("ts", "1 millisecond"))
-    counts = streams.windowed_word_count(text, "value", "ts").where(F.col("window_start") < F.lit(END_OF_INPUT_TIME))
-
-    def start():
-        return [counts.writeStream.outputMode("append").format("parquet").option("path", f"{work}/counts")
-                .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()]
-    drain(start, end if end_of_input else None, input_complete=max_files_per_trigger is None)
+    stream = source.unionByName(end.stream())
+    drain(lambda: windowed_word_count_queries(stream, work), end if end_of_input else None,
+          input_complete=max_files_per_trigger is None)
     return spark.read.parquet(f"{work}/counts")
