@@ -42,11 +42,16 @@ def prepare_streaming(spark: SparkSession) -> None:
 
 
 class EndOfInput:
-    """A control stream holding nothing until ``close()`` writes the marker row."""
+    """A control stream holding nothing until ``close()`` writes the marker rows.
 
-    def __init__(self, spark: SparkSession, folder: str, schema, marker_row: tuple):
+    ``marker_rows`` is one row, or several (e.g. a marker and a later row
+    that closes the marker's own slot).
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema, marker_rows):
         prepare_streaming(spark)
-        self.spark, self.folder, self.schema, self.marker_row = spark, folder, schema, marker_row
+        rows = marker_rows if isinstance(marker_rows, list) else [marker_rows]
+        self.spark, self.folder, self.schema, self.marker_rows = spark, folder, schema, rows
         # An empty table creates the folder on any file system the session can write.
         spark.createDataFrame([], schema).write.mode("append").parquet(folder)
 
@@ -54,7 +59,7 @@ class EndOfInput:
         return self.spark.readStream.schema(self.schema).parquet(self.folder)
 
     def close(self) -> None:
-        self.spark.createDataFrame([self.marker_row], self.schema).write.mode("append").parquet(self.folder)
+        self.spark.createDataFrame(self.marker_rows, self.schema).write.mode("append").parquet(self.folder)
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:

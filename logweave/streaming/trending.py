@@ -1,54 +1,94 @@
-"""Hot items and hot URLs over streams: windowed counts ranked once per closed window.
-
-The stateful part is Spark's windowed aggregation in append mode: a
-(window, key) count is emitted once, when the watermark passes the
-window end, and all keys of a window close together.  Each micro-batch of
-closed windows is then ranked as a batch DataFrame with the same
-``top_n_per_window`` as the batch job (a WindowGroupLimit plan), and
-written under its batch id, so a replayed batch overwrites its own output
-and never duplicates it.
+"""Hot items and hot URLs over streams: counts per slide interval, windows ranked once.
+
+A sliding window of one hour moving by five minutes is the sum of twelve
+five-minute slots.  The stateful part is therefore Spark's tumbling
+aggregation per (slot, key) in append mode: a slot's counts are emitted
+once, when the watermark passes its end, and the state holds only the
+slots still open — twelve times fewer entries than a count per (window,
+key).
+
+Each micro-batch of closed slots is appended to a slot table under its
+batch id.  A window is complete once its last slot has closed; the batch
+then sums, for every window ending after the previous batch's last
+closed slot and up to this batch's, the slot counts of the hour before
+it (read back from the slot table, pruned to that range), ranks them with
+the same ``top_n_per_window`` as the batch job (a WindowGroupLimit plan),
+and writes the ranking under its batch id.  A replayed batch rewrites
+exactly its own files, so output is never lost or repeated.
+
+A late row whose slot has closed is dropped, so it is lost to every
+window, also to windows still open; rows of open slots count in full.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import parsing, trending
 from logweave.operators.quarantine import accepted, rejected
+from logweave.operators.windows import duration_us
 from logweave.plans.trending import FEED_COLUMNS
 from logweave.session import new_work_dir
 from logweave.sources.tables import stream_table
 from logweave.streaming.runner import END_OF_INPUT_TIME, EndOfInput, drain
 
 AVAILABLE_NOW = {"availableNow": True}
+# A second control row this long after the end-of-input marker closes the
+# marker's own slot, so every window holding real rows is known complete.
+CLOSING_TIME = END_OF_INPUT_TIME + dt.timedelta(hours=2)
 
 
-def _ranked_sink(out: str, key: str, n: int):
-    end_ms = int(END_OF_INPUT_TIME.timestamp() * 1000)
+def _closed_slots_sink(work: str, key: str, size: str, slide: str, n: int):
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    end_us = int(END_OF_INPUT_TIME.timestamp() * 1_000_000)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.where(F.col("window_end_ms") < end_ms)
-        top = trending.top_n_per_window(counts, key, n)
-        top.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{work}/slots/batch_id={batch_id}")
+        new_upto = batch.agg(F.max("slot_end_us")).first()[0]
+        slots = spark.read.parquet(f"{work}/slots").where(F.col("batch_id") <= batch_id)
+        prev_upto = slots.where(F.col("batch_id") < batch_id).agg(F.max("slot_end_us")).first()[0]
+        out = f"{work}/ranked/batch_id={batch_id}"
+        if new_upto is None or (prev_upto is not None and new_upto <= prev_upto):
+            spark.createDataFrame([], batch.schema).limit(0).select(
+                F.lit(0).cast("long").alias("window_end_ms"), key, F.lit(0).cast("long").alias("cnt"),
+                F.lit(0).alias("rnk")).write.mode("overwrite").parquet(out)
+            return
+        lo = prev_upto if prev_upto is not None else -(2 ** 62)
+        recent = slots.where((F.col("slot_end_us") > F.lit(lo - size_us)) & (F.col("slot_end_us") <= new_upto)
+                             & F.col(key).isNotNull())
+        ends = F.explode(F.sequence(F.col("slot_end_us"), F.col("slot_end_us") + F.lit(size_us - slide_us),
+                                    F.lit(slide_us))).alias("_end")
+        windows = (recent.select(key, "cnt", ends)
+                   .where((F.col("_end") > F.lit(lo)) & (F.col("_end") <= new_upto) & (F.col("_end") < end_us))
+                   .groupBy((F.col("_end") / 1000).cast("long").alias("window_end_ms"), key)
+                   .agg(F.sum("cnt").cast("long").alias("cnt")))
+        trending.top_n_per_window(windows, key, n).write.mode("overwrite").parquet(out)
     return write
 
 
 def windowed_top_n_query(events: DataFrame, key: str, size: str, slide: str, delay: str | None, n: int,
-                         out: str, checkpoint: str, trigger: dict | None = None):
+                         work: str, trigger: dict | None = None):
     """Start the ranking query over a stream of ``(key, ts)`` rows.
 
     ``delay`` is the watermark delay; None when ``events`` already carries
     one.  ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g.
     ``{"processingTime": "10 seconds"}`` for a live feed; by default the
-    query processes what is available and stops.
+    query processes what is available and stops.  Rankings go to
+    ``<work>/ranked``, slot counts to ``<work>/slots``.
     """
+    if duration_us(size) % duration_us(slide):
+        raise ValueError("window size must be a multiple of the slide")
     if delay is not None:
         events = events.withWatermark("ts", delay)
-    counts = trending.window_counts(events, key, "ts", size, slide)
-    return (counts.writeStream.outputMode("append").foreachBatch(_ranked_sink(out, key, n))
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
+    slots = (events.groupBy(F.window("ts", slide).alias("w"), key).agg(F.count(F.lit(1)).alias("cnt"))
+             .select(F.unix_micros(F.col("w.end")).alias("slot_end_us"), key, "cnt"))
+    return (slots.writeStream.outputMode("append").foreachBatch(_closed_slots_sink(work, key, size, slide, n))
+            .option("checkpointLocation", f"{work}/checkpoint").trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def _quarantine_query(bad: DataFrame, work: str, trigger: dict | None):
@@ -63,8 +103,7 @@ def hot_items_queries(behavior: DataFrame, work: str, trigger: dict | None = Non
     Rankings go to ``<work>/ranked``; the checkpoint to ``<work>/checkpoint``.
     """
     views = trending.page_views(behavior).select("item_id", "ts")
-    return [windowed_top_n_query(views, "item_id", "1 hour", "5 minutes", "1 millisecond", 3,
-                                 f"{work}/ranked", f"{work}/checkpoint", trigger)]
+    return [windowed_top_n_query(views, "item_id", "1 hour", "5 minutes", "1 millisecond", 3, work, trigger)]
 
 
 def hot_urls_queries(lines: DataFrame, work: str, trigger: dict | None = None) -> list:
@@ -74,8 +113,7 @@ def hot_urls_queries(lines: DataFrame, work: str, trigger: dict | None = None) -
     """
     parsed = parsing.parse_traffic_log(lines)
     gets = trending.get_requests(accepted(parsed, parsing.TRAFFIC_COLUMNS)).select("url", "ts")
-    ranked = windowed_top_n_query(gets, "url", "1 minute", "5 seconds", "10 seconds", 5,
-                                  f"{work}/ranked", f"{work}/checkpoint", trigger)
+    ranked = windowed_top_n_query(gets, "url", "1 minute", "5 seconds", "10 seconds", 5, work, trigger)
     return [ranked, _quarantine_query(rejected(parsed, ["value"]), work, trigger)]
 
 
@@ -93,8 +131,7 @@ def feed_hot_items_queries(feed: DataFrame, work: str, trigger: dict | None = No
     good = (parsed.where(F.col("error").isNull()).withWatermark("ts", "1 millisecond")
             .dropDuplicates(["feed_partition", "feed_offset", "ts"]))
     views = trending.page_views(good).select("item_id", "ts")
-    ranked = windowed_top_n_query(views, "item_id", "1 hour", "5 minutes", None, 3,
-                                  f"{work}/ranked", f"{work}/checkpoint", trigger)
+    ranked = windowed_top_n_query(views, "item_id", "1 hour", "5 minutes", None, 3, work, trigger)
     bad = parsed.where(F.col("error").isNotNull()).select("feed_partition", "feed_offset", "error")
     return [ranked, _quarantine_query(bad, work, trigger)]
 
@@ -118,7 +155,8 @@ def hot_items_stream(spark: SparkSession, data_dir: str, work: str | None = None
     """
     work = work or new_work_dir(spark, "hot_items_stream")
     source = stream_table(spark, data_dir, "user_behavior", max_files_per_trigger)
-    end = EndOfInput(spark, f"{work}/end_of_input", source.schema, (None, None, None, "pv", END_OF_INPUT_TIME))
+    end = EndOfInput(spark, f"{work}/end_of_input", source.schema,
+                     [(None, None, None, "pv", t) for t in (END_OF_INPUT_TIME, CLOSING_TIME)])
     stream = source.unionByName(end.stream())
     drain(lambda: hot_items_queries(stream, work), end if end_of_input else None,
           input_complete=max_files_per_trigger is None)
@@ -134,8 +172,8 @@ def hot_urls_stream(spark: SparkSession, data_dir: str, work: str | None = None,
     """
     work = work or new_work_dir(spark, "hot_urls_stream")
     source = stream_table(spark, data_dir, "traffic_lines", max_files_per_trigger)
-    marker = f"0.0.0.0 - - {END_OF_INPUT_TIME:%d/%m/%Y:%H:%M:%S} +0000 GET /"
-    end = EndOfInput(spark, f"{work}/end_of_input", source.schema, (marker,))
+    end = EndOfInput(spark, f"{work}/end_of_input", source.schema,
+                     [(f"0.0.0.0 - - {t:%d/%m/%Y:%H:%M:%S} +0000 GET /",) for t in (END_OF_INPUT_TIME, CLOSING_TIME)])
     stream = source.unionByName(end.stream())
     drain(lambda: hot_urls_queries(stream, work), end if end_of_input else None,
           input_complete=max_files_per_trigger is None)
@@ -147,8 +185,9 @@ def hot_items_feed_stream(spark: SparkSession, data_dir: str, work: str | None =
     """Top 3 viewed items per sliding hour from the message feed table read as a stream."""
     work = work or new_work_dir(spark, "hot_items_feed_stream")
     source = stream_table(spark, data_dir, "behavior_feed", max_files_per_trigger)
-    end_secs = int(END_OF_INPUT_TIME.timestamp())
-    end = EndOfInput(spark, f"{work}/end_of_input", source.schema, (-1, -1, f"0,0,0,pv,{end_secs}", END_OF_INPUT_TIME))
+    end = EndOfInput(spark, f"{work}/end_of_input", source.schema,
+                     [(-1, -1 - k, f"0,0,0,pv,{int(t.timestamp())}", t)
+                      for k, t in enumerate((END_OF_INPUT_TIME, CLOSING_TIME))])
     stream = source.unionByName(end.stream())
     drain(lambda: feed_hot_items_queries(stream, work), end if end_of_input else None,
           input_complete=max_files_per_trigger is None)
