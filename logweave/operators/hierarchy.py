@@ -276,18 +276,20 @@ def move_subtrees(row_table: DataFrame, moves: DataFrame):
     start = cut_lineage(move_state(row_table))
     # Moves change levels, never ids, so this holds for every step.
     ids_unique = start.groupBy("id").count().where(F.col("count") > 1).isEmpty()
-    state, applied = start, 0
+    state, applied, stale = start, 0, None
     log = []
     for m in moves.select("move_id", "row_key", "new_parent_key").orderBy("move_id").toLocalIterator():
         new_state, reason = _move_one(state, m["row_key"], m["new_parent_key"], ids_unique)
         if new_state is not None:
             applied += 1
-            # Keep each step in memory; every few steps write it to the
-            # checkpoint folder, which also cuts the plan's lineage.
+            # Keep each step in memory (filled by the next request's lookup);
+            # every few steps write it to the checkpoint folder, which also
+            # cuts the plan's lineage.  A step's cache is released once the
+            # step after it has been filled from it.
             new_state = cut_lineage(new_state) if applied % CHECKPOINT_EVERY == 0 else new_state.persist()
-            new_state.count()
-            if state is not start:
-                state.unpersist()
+            if stale is not None:
+                stale.unpersist()
+            stale = state if state is not start else None
             state = new_state
         log.append((m["move_id"], m["row_key"], m["new_parent_key"],
                     "applied" if reason is None else "rejected", reason))
