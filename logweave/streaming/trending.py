@@ -52,22 +52,19 @@ def _closed_slots_sink(work: str, key: str, size: str, slide: str, n: int):
         new_upto = batch.agg(F.max("slot_end_us")).first()[0]
         slots = spark.read.parquet(f"{work}/slots").where(F.col("batch_id") <= batch_id)
         prev_upto = slots.where(F.col("batch_id") < batch_id).agg(F.max("slot_end_us")).first()[0]
-        out = f"{work}/ranked/batch_id={batch_id}"
-        if new_upto is None or (prev_upto is not None and new_upto <= prev_upto):
-            spark.createDataFrame([], batch.schema).limit(0).select(
-                F.lit(0).cast("long").alias("window_end_ms"), key, F.lit(0).cast("long").alias("cnt"),
-                F.lit(0).alias("rnk")).write.mode("overwrite").parquet(out)
-            return
+        # Windows ending after the previous batch's last closed slot and up to
+        # this batch's are complete now; none when no slot closed.
         lo = prev_upto if prev_upto is not None else -(2 ** 62)
-        recent = slots.where((F.col("slot_end_us") > F.lit(lo - size_us)) & (F.col("slot_end_us") <= new_upto)
+        hi = new_upto if new_upto is not None and new_upto > lo else lo
+        recent = slots.where((F.col("slot_end_us") > F.lit(lo - size_us)) & (F.col("slot_end_us") <= F.lit(hi))
                              & F.col(key).isNotNull())
         ends = F.explode(F.sequence(F.col("slot_end_us"), F.col("slot_end_us") + F.lit(size_us - slide_us),
                                     F.lit(slide_us))).alias("_end")
         windows = (recent.select(key, "cnt", ends)
-                   .where((F.col("_end") > F.lit(lo)) & (F.col("_end") <= new_upto) & (F.col("_end") < end_us))
+                   .where((F.col("_end") > F.lit(lo)) & (F.col("_end") <= F.lit(hi)) & (F.col("_end") < end_us))
                    .groupBy((F.col("_end") / 1000).cast("long").alias("window_end_ms"), key)
                    .agg(F.sum("cnt").cast("long").alias("cnt")))
-        trending.top_n_per_window(windows, key, n).write.mode("overwrite").parquet(out)
+        trending.top_n_per_window(windows, key, n).write.mode("overwrite").parquet(f"{work}/ranked/batch_id={batch_id}")
     return write
 
 
