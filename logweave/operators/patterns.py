@@ -36,11 +36,6 @@ def _bucketed(events: DataFrame, horizon_us: int, bucket_us: int) -> DataFrame:
             .drop("_c"))
 
 
-def distinct_events(events: DataFrame, id_col: str = "event_id") -> DataFrame:
-    """One row per event id; repeated deliveries are identical copies."""
-    return events.dropDuplicates([id_col])
-
-
 def _partitioned_distinct(bucketed: DataFrame) -> DataFrame:
     """Hash-partition by (user, bucket) and drop repeated deliveries there.
 

@@ -4,10 +4,10 @@ Batch plan, chosen for skewed keys at scale:
 
 1. filter early, so Parquet reads only the needed columns and pushes the
    filter into the scan;
-2. ``groupBy(window, key).count()`` — the sliding window expands each row
-   into its windows inside whole-stage codegen, and the partial hash
-   aggregate combines a hot key map-side before the shuffle, so a key
-   holding a large share of rows sends one partial count per task;
+2. count per key and slide interval, then spread each interval count over
+   the windows containing it (``windows.slide_counts``); both aggregates
+   run partially map-side, so a key holding a large share of rows sends
+   one partial count per task and interval;
 3. ``row_number() <= n`` per window — Spark plans a WindowGroupLimit
    before the shuffle, so each task ships at most ``n`` rows per window,
    however many keys a window holds.
