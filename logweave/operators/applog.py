@@ -91,6 +91,29 @@ def ingest(lines: DataFrame) -> DataFrame:
                     F.to_date(F.timestamp_millis(st)).alias("dt")))
 
 
+def rejection_reason(value: Column) -> Column:
+    """Why a line fails the strict validator, or null when it passes."""
+    p = _parts(value)
+    body = java_trim(F.get(p, 1))
+    return (F.when(F.size(p) < 2, F.lit("fewer than 2 parts"))
+            .when(~F.coalesce(F.get(p, 0).rlike("^[0-9]{13}$"), F.lit(False)), F.lit("server time is not 13 digits"))
+            .when(~(body.startswith("{") & body.endswith("}")), F.lit("body is not a braced object")))
+
+
+def ingest_health(lines: DataFrame) -> DataFrame:
+    """Kept and rejected lines per UTC server day and rejection reason.
+
+    The day comes from a 13-digit time prefix when there is one; other
+    rejected lines have a null day.  Kept lines have a null reason.
+    """
+    v = F.col("value")
+    prefix = F.get(_parts(v), 0)
+    st = F.when(prefix.rlike("^[0-9]{13}$"), try_cast(prefix, "long"))
+    return (lines.select(F.to_date(F.timestamp_millis(st)).alias("dt"), rejection_reason(v).alias("reason"))
+            .groupBy("dt", F.when(F.col("reason").isNull(), "kept").otherwise("rejected").alias("status"), "reason")
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~strict_valid(F.col("value"))).select("value")
 

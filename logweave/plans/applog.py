@@ -42,6 +42,11 @@ def app_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ingested(spark, paths["kept"])
 
 
+def app_log_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept and rejected app-log lines per server day and rejection reason."""
+    return applog.ingest_health(app_lines(spark, data_dir))
+
+
 def app_log_tag_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return applog.tag_by_event(app_lines(spark, data_dir))
 
@@ -220,3 +225,15 @@ APP_EVENT_ERROR_SQL = event_table_sql("error")
 APP_EVENT_COMMENT_SQL = event_table_sql("comment")
 APP_EVENT_FAVORITES_SQL = event_table_sql("favorites")
 APP_EVENT_PRAISE_SQL = event_table_sql("praise")
+
+APP_LOG_QUARANTINE_COUNTS_SQL = f"""
+WITH s AS ({_APP_PARTS_SQL}),
+r AS (SELECT p, regexp_replace(p[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS body FROM s),
+c AS (SELECT CASE WHEN regexp_full_match(p[1], '[0-9]{{13}}') THEN CAST(make_timestamp(CAST(p[1] AS BIGINT) * 1000) AS DATE) END AS dt,
+             CASE WHEN len(p) < 2 THEN 'fewer than 2 parts'
+                  WHEN NOT coalesce(regexp_full_match(p[1], '[0-9]{{13}}'), false) THEN 'server time is not 13 digits'
+                  WHEN NOT (starts_with(body, '{{') AND ends_with(body, '}}')) THEN 'body is not a braced object' END AS reason
+      FROM r)
+SELECT dt, CASE WHEN reason IS NULL THEN 'kept' ELSE 'rejected' END AS status, reason, count(*) AS lines
+FROM c GROUP BY ALL
+"""

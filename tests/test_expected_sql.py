@@ -28,6 +28,7 @@ CASES = {
     "app_log_ingest": (applog.app_log_ingest, applog.APP_LOG_INGEST_SQL),
     "app_log_base_fields": (applog.app_log_base_fields, applog.APP_LOG_BASE_FIELDS_SQL),
     "app_log_tag_by_event": (applog.app_log_tag_by_event, applog.APP_LOG_TAG_BY_EVENT_SQL),
+    "app_log_quarantine_counts": (applog.app_log_quarantine_counts, applog.APP_LOG_QUARANTINE_COUNTS_SQL),
     "app_log_events": (applog.app_log_events, applog.APP_LOG_EVENTS_SQL),
     "app_event_daily_counts": (applog.app_event_daily_counts, applog.APP_EVENT_DAILY_COUNTS_SQL),
     "app_event_comment": (applog.app_event_comment, applog.APP_EVENT_COMMENT_SQL),
