@@ -231,3 +231,19 @@ def test_read_tokens_and_tap(spark, tmp_path):
     df = spark.createDataFrame([(i,) for i in range(5)], "value long").observe(obs, F.count(F.lit(1)).alias("rows"))
     assert streams.keep_even(df).count() == 3 and obs.get["rows"] == 5
     assert streams.tap(df, "tapped").count() == 5
+
+
+def test_tree_walk_leaves_cycles_null(spark):
+    puts = [("1_01", "deptinfo", "dname", "root"),
+            ("2_02", "deptinfo", "dname", "a"), ("2_02", "deptinfo", "super", "1_01"),
+            ("3_03", "deptinfo", "dname", "b"), ("3_03", "deptinfo", "super", "3_04"),
+            ("3_04", "deptinfo", "dname", "c"), ("3_04", "deptinfo", "super", "3_03"),
+            ("4_05", "deptinfo", "super", "3_04"),
+            ("2_06", "deptinfo", "dname", "d"), ("2_06", "deptinfo", "super", "root")]
+    node_table = hierarchy.nodes(hierarchy.rows(hierarchy.merge_cells(_cells(spark, puts))))
+    sizes = {r.row_key: (r.descendants, r.depth) for r in hierarchy.subtree_sizes(node_table).collect()}
+    assert sizes == {"1_01": (1, 1), "2_02": (0, 2), "3_03": (None, None), "3_04": (None, None),
+                     "4_05": (None, None), "2_06": (0, 1)}
+    paths = {r.row_key: (r.root_key, r.path) for r in hierarchy.paths(node_table).collect()}
+    assert paths["2_02"] == ("1_01", "root/a") and paths["4_05"] == (None, None)
+    assert paths["2_06"] == ("2_06", "d")
