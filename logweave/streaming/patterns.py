@@ -1,16 +1,18 @@
 """Login-failure detection over a stream, with per-user state.
 
-Rows arrive out of event-time order and some are repeated.  Each user's
-state buffers distinct events (by event id) in time order.  A result is
+Rows arrive out of event-time order and some are repeated.  State is
+keyed by user and hour, with copies of the events near each hour's start,
+so a user who holds a large share of all events is spread over many keys.
+Each key buffers distinct events (by event id) in time order.  A result is
 emitted once it can no longer change: when the event-time watermark
 (the largest time seen minus ``allowed_lateness``) has passed it, every
 event that could still alter it has arrived, because later arrivals
 older than the watermark are dropped by Spark.  Buffered events are
 pruned as soon as no future event can need them, and an event-time
-timeout per user fires the emission even when the user goes quiet.  At
+timeout per key fires the emission even when the user goes quiet.  At
 end of input a far-future marker moves the watermark past everything.
 
-State is kept per user in the checkpointed state store, so a restart
+State lives in the checkpointed state store, so a restart
 resumes with the same buffers and already emitted results are not
 repeated.
 """
