@@ -36,41 +36,42 @@ def _bucketed(events: DataFrame, horizon_us: int, bucket_us: int) -> DataFrame:
             .drop("_c"))
 
 
-def _partitioned_distinct(bucketed: DataFrame) -> DataFrame:
+def _partitioned_distinct(bucketed: DataFrame, key: str = "user_id") -> DataFrame:
     """Hash-partition by (user, bucket) and drop repeated deliveries there.
 
     Copies of an event share user and time, hence bucket, so they meet in
     one partition.  The window that follows is partitioned by the same
     keys, so the whole pattern needs this single shuffle.
     """
-    parted = bucketed.repartition("user_id", "_bucket")
-    first = F.row_number().over(Window.partitionBy("user_id", "_bucket", "event_id").orderBy("ts"))
+    parted = bucketed.repartition(key, "_bucket")
+    first = F.row_number().over(Window.partitionBy(key, "_bucket", "event_id").orderBy("ts"))
     return parted.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
 
 
 def failure_bursts(logins: DataFrame, gap_seconds: int = 2, min_count: int = 2,
-                   bucket_seconds: int = 3600) -> DataFrame:
+                   bucket_seconds: int = 3600, key: str = "user_id") -> DataFrame:
     """Failures caught by one timer, two or more per timer.
 
     Each failure at ``t`` sets a timer at ``t + gap``; a failure belongs
     to the earliest timer at or after its time, which is ``gap`` after the
     earliest failure in ``[t - gap, t]``.  A timer holding ``min_count`` or
-    more failures gives one row describing its earliest failure.
+    more failures gives one row describing its earliest failure.  Timers
+    are kept per ``key``: the user by default, or e.g. the client address.
     """
     gap_us = gap_seconds * 1_000_000
     fails = logins.where(F.col("event_type") == FAIL)
     b = _partitioned_distinct(_bucketed(fails.select("event_id", "user_id", "ip", "ts"), gap_us,
-                                        bucket_seconds * 1_000_000))
-    frame = (Window.partitionBy("user_id", "_bucket").orderBy(_micros("ts"))
+                                        bucket_seconds * 1_000_000), key)
+    frame = (Window.partitionBy(key, "_bucket").orderBy(_micros("ts"))
              .rangeBetween(-gap_us, 0))
     timed = (b.withColumn("_timer", F.min(_micros("ts")).over(frame) + F.lit(gap_us))
              .where("_primary"))
-    first = F.min_by(F.struct("event_id", "ip", "ts"), F.struct(_micros("ts"), F.col("event_id")))
-    grouped = (timed.groupBy("user_id", "_timer")
+    first = F.min_by(F.struct("event_id", "user_id", "ip", "ts"), F.struct(_micros("ts"), F.col("event_id")))
+    grouped = (timed.groupBy(key, "_timer")
                .agg(first.alias("f"), F.count(F.lit(1)).alias("fail_count"))
                .where(F.col("fail_count") >= min_count))
-    return grouped.select(F.col("f.event_id").alias("event_id"), "user_id", F.col("f.ip").alias("ip"),
-                          F.col("f.ts").alias("ts"), F.col("fail_count").cast("long"))
+    return grouped.select(F.col("f.event_id").alias("event_id"), F.col("f.user_id").alias("user_id"),
+                          F.col("f.ip").alias("ip"), F.col("f.ts").alias("ts"), F.col("fail_count").cast("long"))
 
 
 def consecutive_failures(logins: DataFrame, within_seconds: int = 2,

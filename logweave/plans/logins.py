@@ -16,6 +16,11 @@ def login_fail_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.failure_bursts(login_events(spark, data_dir), gap_seconds=2, min_count=2)
 
 
+def login_fail_alerts_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure bursts per client address: one address failing for many users."""
+    return patterns.failure_bursts(login_events(spark, data_dir), gap_seconds=2, min_count=2, key="ip")
+
+
 def consecutive_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.consecutive_failures(login_events(spark, data_dir), within_seconds=2)
 
@@ -40,3 +45,13 @@ o AS (SELECT *, lag(event_id) OVER w AS p_id, lag(ip) OVER w AS p_ip, lag(event_
 SELECT user_id, p_id AS first_event_id, p_ip AS first_ip, event_id AS second_event_id, ip AS second_ip, ts AS second_ts
 FROM o WHERE event_type = 'fail' AND p_type = 'fail' AND ts - p_ts < INTERVAL 2 SECOND
 """
+
+LOGIN_FAIL_ALERTS_BY_IP_SQL = """
+WITH f AS (SELECT DISTINCT event_id, user_id, ip, ts FROM login_events WHERE event_type = 'fail'),
+timers AS (SELECT DISTINCT ip, ts + INTERVAL 2 SECOND AS timer FROM f),
+owned AS (SELECT f.event_id, f.user_id, f.ip, f.ts, min(t.timer) AS timer
+          FROM f JOIN timers t ON t.ip = f.ip AND t.timer >= f.ts GROUP BY ALL)
+SELECT arg_min(event_id, (ts, event_id)) AS event_id, arg_min(user_id, (ts, event_id)) AS user_id, ip,
+       min(ts) AS ts, count(*) AS fail_count
+FROM owned GROUP BY ip, timer HAVING count(*) >= 2
+"""

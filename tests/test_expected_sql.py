@@ -62,6 +62,7 @@ CASES = {
     "word_count_ignore_case": (words.word_count_ignore_case, words.WORD_COUNT_IGNORE_CASE_SQL),
     "windowed_word_count": (words.windowed_word_count, words.WINDOWED_WORD_COUNT_SQL),
     "login_fail_alerts": (logins.login_fail_alerts, logins.LOGIN_FAIL_ALERTS_SQL),
+    "login_fail_alerts_by_ip": (logins.login_fail_alerts_by_ip, logins.LOGIN_FAIL_ALERTS_BY_IP_SQL),
     "consecutive_login_failures": (logins.consecutive_login_failures, logins.CONSECUTIVE_LOGIN_FAILURES_SQL),
     "connect_streams": (streams.connect_streams, streams.CONNECT_STREAMS_SQL),
     "order_log_parse": (orders.order_log_parse, orders.ORDER_LOG_PARSE_SQL),
