@@ -247,3 +247,18 @@ def test_tree_walk_leaves_cycles_null(spark):
     paths = {r.row_key: (r.root_key, r.path) for r in hierarchy.paths(node_table).collect()}
     assert paths["2_02"] == ("1_01", "root/a") and paths["4_05"] == (None, None)
     assert paths["2_06"] == ("2_06", "d")
+
+
+def test_sql_over_dataframes_matches_the_job(spark, data_root):
+    """Spark SQL over DataFrames (no temp views) gives the same per-department top 3."""
+    from logweave.plans import scores as score_jobs
+
+    data_dir = f"{data_root}/sf0.001"
+    table = spark.read.parquet(f"{data_dir}/student_scores.parquet")
+    sql = spark.sql(
+        """SELECT departmentid, rnk, studentid, classid, total FROM (
+             SELECT *, row_number() OVER (PARTITION BY departmentid
+                                          ORDER BY total DESC NULLS LAST, studentid) AS rnk
+             FROM (SELECT *, language + math + english AS total FROM {scores}))
+           WHERE rnk <= 3""", scores=table)
+    assert sorted(map(tuple, sql.collect())) == sorted(map(tuple, score_jobs.top_by_total(spark, data_dir).collect()))
