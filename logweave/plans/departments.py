@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import hierarchy
-from logweave.session import new_work_dir
+from logweave.session import cut_lineage, new_work_dir
 from logweave.sources.sinks import publish_snapshot, write_table
 from logweave.sources.tables import read_table
 
@@ -27,6 +27,16 @@ def dept_rows_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.rows(current_cells(spark, data_dir))
 
 
+def shared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resolved rows, materialised once in the checkpoint folder.
+
+    Reports read the rows three times (the rows reported, their parents,
+    the existing child keys); reading one materialised copy replaces
+    three merges of the put log.
+    """
+    return cut_lineage(dept_rows_table(spark, data_dir))
+
+
 def dept_cell_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the put log into a new snapshot of the current cells.
 
@@ -56,19 +66,19 @@ def dept_scan_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dept_hierarchy_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hierarchy.hierarchy_report(dept_rows_table(spark, data_dir))
+    return hierarchy.hierarchy_report(shared_rows(spark, data_dir))
 
 
 def dept_hierarchy_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hierarchy.hierarchy_by_level(dept_rows_table(spark, data_dir), 2)
+    return hierarchy.hierarchy_by_level(shared_rows(spark, data_dir), 2)
 
 
 def dept_hierarchy_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hierarchy.hierarchy_by_name(dept_rows_table(spark, data_dir), "web")
+    return hierarchy.hierarchy_by_name(shared_rows(spark, data_dir), "web")
 
 
 def dept_hierarchy_by_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hierarchy.hierarchy_by_names(dept_rows_table(spark, data_dir), REPORT_NAMES)
+    return hierarchy.hierarchy_by_names(shared_rows(spark, data_dir), REPORT_NAMES)
 
 
 def dept_add_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +88,7 @@ def dept_add_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
     puts = hierarchy.add_subtree_puts(current, "1_", NEW_NODE[0], NEW_NODE[1], NEW_CHILDREN)
     out = new_work_dir(spark, "dept_cells_after_add")
     publish_snapshot(hierarchy.merge_cells(current.unionByName(puts)), CELL_TABLE, out)
-    return hierarchy.hierarchy_report(hierarchy.rows(spark.read.parquet(out)))
+    return hierarchy.hierarchy_report(cut_lineage(hierarchy.rows(spark.read.parquet(out))))
 
 
 def dept_move_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +109,11 @@ def dept_move_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dept_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hierarchy.subtree_sizes(hierarchy.nodes(dept_rows_table(spark, data_dir)))
+    return hierarchy.subtree_sizes(hierarchy.nodes(shared_rows(spark, data_dir)))
 
 
 def dept_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hierarchy.paths(hierarchy.nodes(dept_rows_table(spark, data_dir)))
+    return hierarchy.paths(hierarchy.nodes(shared_rows(spark, data_dir)))
 
 
 
