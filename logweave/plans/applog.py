@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import applog
 from logweave.session import new_work_dir
-from logweave.sources.sinks import count_by_status, write_partitioned_text, write_table
+from logweave.sources.sinks import write_partitioned_text, write_table
 from logweave.sources.tables import read_table
 
 
@@ -21,12 +21,19 @@ def app_log_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_ingest(lines: DataFrame, out: str) -> dict:
     """Kept lines as text under ``<out>/kept/log_type=../dt=..``, rejected lines
-    under ``<out>/quarantine``, and line counts per outcome under ``<out>/counts``."""
-    kept = applog.ingest(lines)
-    bad = applog.rejected_lines(lines)
+    under ``<out>/quarantine``, and line counts per outcome under ``<out>/counts``.
+
+    The counts are observed while the two outputs are written, so the
+    input is read twice (once per output), not a third time to count.
+    """
+    spark = lines.sparkSession
+    seen_kept, seen_bad = Observation("kept_lines"), Observation("rejected_lines")
+    kept = applog.ingest(lines).observe(seen_kept, F.count(F.lit(1)).alias("lines"))
+    bad = applog.rejected_lines(lines).observe(seen_bad, F.count(F.lit(1)).alias("lines"))
     write_partitioned_text(kept, f"{out}/kept", "value", ["log_type", "dt"])
     bad.write.text(f"{out}/quarantine")
-    write_table(count_by_status(kept, bad), f"{out}/counts")
+    counts = [("kept", seen_kept.get["lines"]), ("rejected", seen_bad.get["lines"])]
+    write_table(spark.createDataFrame(counts, "status string, lines long"), f"{out}/counts")
     return {"kept": f"{out}/kept", "quarantine": f"{out}/quarantine", "counts": f"{out}/counts"}
 
 

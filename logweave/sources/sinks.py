@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> str:
@@ -33,13 +32,6 @@ def write_console(df: DataFrame, n: int = 20) -> None:
     df.show(n, truncate=False)
 
 
-def count_by_status(kept: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One row per outcome with its line count, for ingest reports."""
-    return (kept.select(F.lit("kept").alias("status"))
-            .unionByName(rejected.select(F.lit("rejected").alias("status")))
-            .groupBy("status").count())
-
-
 def publish_snapshot(df: DataFrame, table: str, path: str) -> str:
     """Write ``df`` as a new snapshot folder and point catalog table ``table`` at it.
 
