@@ -244,3 +244,17 @@ c AS (SELECT CASE WHEN regexp_full_match(p[1], '[0-9]{{13}}') THEN CAST(make_tim
 SELECT dt, CASE WHEN reason IS NULL THEN 'kept' ELSE 'rejected' END AS status, reason, count(*) AS lines
 FROM c GROUP BY ALL
 """
+
+
+def write_event_tables(spark: SparkSession, data_dir: str, out: str) -> dict:
+    """Write the event table and all twelve typed tables with one parse of the log.
+
+    Events are written once, partitioned by event name; each typed table
+    then reads only its own partition.  Returns the folder of each table.
+    """
+    write_table(applog.events(app_lines(spark, data_dir)), f"{out}/events", partition_by=["event_name"])
+    events = spark.read.parquet(f"{out}/events")
+    paths = {"events": f"{out}/events"}
+    for name in applog.EVENT_PAYLOADS:
+        paths[name] = write_table(applog.event_table(events, name), f"{out}/{name}")
+    return paths

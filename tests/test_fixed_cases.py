@@ -262,3 +262,14 @@ def test_sql_over_dataframes_matches_the_job(spark, data_root):
              FROM (SELECT *, language + math + english AS total FROM {scores}))
            WHERE rnk <= 3""", scores=table)
     assert sorted(map(tuple, sql.collect())) == sorted(map(tuple, score_jobs.top_by_total(spark, data_dir).collect()))
+
+
+def test_all_event_tables_from_one_parse(spark, data_root, tmp_path):
+    from logweave.plans import applog as app_jobs
+
+    data_dir = f"{data_root}/odd"
+    paths = app_jobs.write_event_tables(spark, data_dir, str(tmp_path / "tables"))
+    for name in ("comment", "error", "start"):
+        one = sorted(map(tuple, spark.read.parquet(paths[name]).collect()))
+        alone = sorted(map(tuple, app_jobs.event_table(spark, data_dir, name).collect()))
+        assert one == alone and one
