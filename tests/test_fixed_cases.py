@@ -273,3 +273,16 @@ def test_all_event_tables_from_one_parse(spark, data_root, tmp_path):
         one = sorted(map(tuple, spark.read.parquet(paths[name]).collect()))
         alone = sorted(map(tuple, app_jobs.event_table(spark, data_dir, name).collect()))
         assert one == alone and one
+
+
+def test_publish_snapshot_creates_then_repoints_the_table(spark, tmp_path):
+    from logweave.sources.sinks import publish_snapshot
+
+    first = spark.createDataFrame([("1_01", "deptinfo", "dname", "ceo", 1)],
+                                  "row_key string, family string, qualifier string, value string, version long")
+    publish_snapshot(first, "cells_snapshot_test", str(tmp_path / "v1"))
+    assert spark.catalog.tableExists("cells_snapshot_test")
+    second = first.unionByName(first.withColumn("row_key", F.lit("2_02")))
+    publish_snapshot(second, "cells_snapshot_test", str(tmp_path / "v2"))
+    assert spark.table("cells_snapshot_test").count() == 2
+    assert spark.read.parquet(str(tmp_path / "v1")).count() == 1
