@@ -161,14 +161,27 @@ def _et_json(env: Column) -> Column:
     return F.when(et.isNotNull() & ~F.is_variant_null(et), F.to_json(et))
 
 
-def base_fields(lines: DataFrame) -> DataFrame:
-    """Valid, usable lines flattened to the 17 common fields, ``et`` and the server time."""
-    e = envelopes(lines.where(strict_valid(F.col("value")))).where("_usable")
+BASE_FIELD_COLUMNS = COMMON_FIELDS + ["et", "server_time"]
+
+
+def base_fields_flagged(lines: DataFrame) -> DataFrame:
+    """Valid lines with their flattened fields and a ``usable`` flag.
+
+    Unusable lines (not exactly two parts, no JSON object, no ``cm``
+    object) keep their ``value`` for quarantine; their fields are
+    meaningless.  One parse serves both the result and the quarantine.
+    """
+    e = envelopes(lines.where(strict_valid(F.col("value"))))
     fields = [F.coalesce(_variant_text(F.col("_env"), f"$.cm.{k}"), F.lit("")).alias(k) for k in COMMON_FIELDS]
-    return e.select(*fields, _et_json(F.col("_env")).alias("et"),
+    return e.select("value", F.col("_usable").alias("usable"), *fields, _et_json(F.col("_env")).alias("et"),
                     F.col("_server_time_text").alias("server_time"))
 
 
+def base_fields(lines: DataFrame) -> DataFrame:
+    """Valid, usable lines flattened to the 17 common fields, ``et`` and the server time."""
+    return base_fields_flagged(lines).where("usable").select(*BASE_FIELD_COLUMNS)
+
+
 def base_fields_text(lines: DataFrame, keys: str = TEXT_RECORD_KEYS) -> DataFrame:
     """Each line and its tab-terminated text record; '' for unusable lines.
 

@@ -59,11 +59,15 @@ def app_log_tag_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_log_base_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = app_lines(spark, data_dir)
-    valid = lines.where(applog.strict_valid(F.col("value")))
-    unusable = applog.envelopes(valid).where(~F.col("_usable")).select("value")
-    write_table(unusable, new_work_dir(spark, "base_fields_quarantine"))
-    return applog.base_fields(lines)
+    """Flattened fields of usable lines; lines that cannot be flattened are quarantined.
+
+    One parse writes both, partitioned by the usable flag: the result is
+    ``usable=true`` and the quarantine ``usable=false`` (its ``value`` is
+    the raw line).
+    """
+    out = new_work_dir(spark, "app_log_base_fields")
+    write_table(applog.base_fields_flagged(app_lines(spark, data_dir)), out, partition_by=["usable"])
+    return spark.read.parquet(out).where(F.col("usable").cast("boolean")).select(*applog.BASE_FIELD_COLUMNS)
 
 
 def app_log_base_fields_text(spark: SparkSession, data_dir: str) -> DataFrame:
