@@ -33,3 +33,21 @@ def first_error(*checks: tuple) -> F.Column:
         bad = ~F.coalesce(ok, F.lit(False))
         expr = F.when(bad, F.lit(reason)) if expr is None else F.when(bad, F.lit(reason)).otherwise(expr)
     return expr
+
+
+def write_split(parsed: DataFrame, out: str, columns: list[str], raw_columns: list[str]) -> str:
+    """Write every parsed row once, partitioned by whether it was accepted.
+
+    ``<out>/accepted=true`` holds the result columns of good rows and
+    ``<out>/accepted=false`` the raw columns and reason of quarantined
+    ones, so a single parse feeds both.  Returns ``out``.
+    """
+    keep = list(dict.fromkeys(raw_columns + columns + [ERROR_COL]))
+    (parsed.select(*keep, F.col(ERROR_COL).isNull().alias("accepted"))
+     .write.partitionBy("accepted").parquet(out))
+    return out
+
+
+def read_accepted(spark, out: str, columns: list[str]) -> DataFrame:
+    """The accepted rows written by ``write_split``."""
+    return spark.read.parquet(out).where(F.col("accepted").cast("boolean")).select(*columns)

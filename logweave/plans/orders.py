@@ -5,22 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import activity, parsing
-from logweave.operators.quarantine import accepted, rejected
+from logweave.operators.quarantine import accepted, read_accepted, write_split
 from logweave.session import new_work_dir
-from logweave.sources.sinks import write_table
 from logweave.sources.tables import read_table
 
 
 def order_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parsing.parse_order_log(read_table(spark, data_dir, "order_lines", spread=True))
-    write_table(rejected(parsed, ["value"]), new_work_dir(spark, "order_quarantine"))
-    return accepted(parsed, parsing.ORDER_COLUMNS)
+    out = write_split(parsed, new_work_dir(spark, "order_log_parse"), parsing.ORDER_COLUMNS, ["value"])
+    return read_accepted(spark, out, parsing.ORDER_COLUMNS)
 
 
 def activity_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parsing.parse_activity(read_table(spark, data_dir, "activity_lines", spread=True))
-    write_table(rejected(parsed, ["kind", "value"]), new_work_dir(spark, "activity_quarantine"))
-    return accepted(parsed, parsing.ACTIVITY_COLUMNS)
+    out = write_split(parsed, new_work_dir(spark, "activity_parse"), parsing.ACTIVITY_COLUMNS, ["kind", "value"])
+    return read_accepted(spark, out, parsing.ACTIVITY_COLUMNS)
 
 
 # Expected results in DuckDB SQL over the same tables.

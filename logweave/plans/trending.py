@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import parsing, trending
-from logweave.operators.quarantine import accepted, rejected
+from logweave.operators.quarantine import accepted, read_accepted, write_split
 from logweave.session import new_work_dir
 from logweave.sources.sinks import write_table
 from logweave.sources.tables import read_table
@@ -38,9 +38,9 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed request records; lines that do not fit go to a quarantine table."""
-    parsed = parsed_traffic(spark, data_dir)
-    write_table(rejected(parsed, ["value"]), new_work_dir(spark, "traffic_quarantine"))
-    return accepted(parsed, parsing.TRAFFIC_COLUMNS)
+    out = write_split(parsed_traffic(spark, data_dir), new_work_dir(spark, "traffic_log_parse"),
+                      parsing.TRAFFIC_COLUMNS, ["value"])
+    return read_accepted(spark, out, parsing.TRAFFIC_COLUMNS)
 
 
 def hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import parsing, weblog
-from logweave.operators.quarantine import accepted, rejected
+from logweave.operators.quarantine import accepted, read_accepted, write_split
 from logweave.session import new_work_dir
-from logweave.sources.sinks import write_table
 from logweave.sources.tables import read_table
 
 # Range of the hourly client report, wall clock as in the log, both ends inclusive.
@@ -23,8 +22,8 @@ def access_requests(spark: SparkSession, data_dir: str, clock: int = 24) -> Data
 
 def _parse_with_quarantine(spark: SparkSession, data_dir: str, clock: int) -> DataFrame:
     parsed = parsing.parse_access_log(read_table(spark, data_dir, "access_lines", spread=True), clock=clock)
-    write_table(rejected(parsed, ["value"]), new_work_dir(spark, "access_quarantine"))
-    return accepted(parsed, parsing.ACCESS_COLUMNS)
+    out = write_split(parsed, new_work_dir(spark, "access_log_parse"), parsing.ACCESS_COLUMNS, ["value"])
+    return read_accepted(spark, out, parsing.ACCESS_COLUMNS)
 
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
