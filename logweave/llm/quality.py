@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.shingles import IS_SPACE, windows, word_hashes
@@ -65,14 +65,17 @@ def judge(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
             len(lines) - len(set(lines)), repeats, failed, not failed and within_bands(data, compressor))
 
 
-@F.pandas_udf(VERDICT)
-def quality(texts: pd.Series) -> pd.DataFrame:
-    """Counts and verdict of each text; a null or empty text has no words and fails."""
+def judge_all(texts: pd.Series) -> pd.DataFrame:
     compressor = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
     names = [field.split()[0] for field in VERDICT.split(", ")]
     return pd.DataFrame([judge(text or "", compressor) for text in texts], columns=names)
 
 
+def quality(text: Column) -> Column:
+    """Counts and verdict of each text, as a struct; a null or empty text has no words and fails."""
+    return F.pandas_udf(judge_all, VERDICT)(text)
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns."""
     return docs.where(quality(F.col("text")).getField("kept"))
