@@ -4,7 +4,8 @@ The log formats were produced and checked by tools that split text the way
 Java's ``String.split`` does: trailing empty pieces are dropped, a line
 made only of separators has no pieces, and an empty line has one empty
 piece.  Spark's ``split`` keeps trailing empties, so these helpers strip
-them first.  Everything stays a JVM-side expression.
+them first.  Patterns end in ``\\z``: in Java ``$`` also matches before a
+final line feed.  Everything stays a JVM-side expression.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def split_fields(c: Column | str, sep_regex: str) -> Column:
     ``'a||b||'`` split on ``\\|`` gives ``['a', '', 'b']``.  Null stays null.
     """
     col = _col(c)
-    stripped = F.regexp_replace(col, f"(?:{sep_regex})+$", "")
+    stripped = F.regexp_replace(col, f"(?:{sep_regex})+\\z", "")
     pieces = F.split(stripped, sep_regex, -1)
     return (F.when(col == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
@@ -34,7 +35,7 @@ def split_fields(c: Column | str, sep_regex: str) -> Column:
 
 def java_trim(c: Column | str) -> Column:
     """Trim every character up to U+0020 from both ends, as Java's ``trim``."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def is_digits(c: Column | str, min_len: int = 1, max_len: int | None = None,
@@ -42,12 +43,12 @@ def is_digits(c: Column | str, min_len: int = 1, max_len: int | None = None,
     """True when the text is ASCII digits only (optionally after one '-')."""
     upper = "" if max_len is None else str(max_len)
     sign = "-?" if signed else ""
-    return F.coalesce(_col(c).rlike(f"^{sign}[0-9]{{{min_len},{upper}}}$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(f"^{sign}[0-9]{{{min_len},{upper}}}\\z"), F.lit(False))
 
 
 def is_decimal_text(c: Column | str, max_scale: int = 2) -> Column:
     """ASCII digits, optionally followed by '.' and 1 to ``max_scale`` digits."""
-    return F.coalesce(_col(c).rlike(f"^[0-9]+(\\.[0-9]{{1,{max_scale}}})?$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(f"^[0-9]+(\\.[0-9]{{1,{max_scale}}})?\\z"), F.lit(False))
 
 
 def with_prefix(c: Column | str, prefix: str = "str_") -> Column:

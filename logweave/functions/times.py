@@ -17,8 +17,8 @@ COMPACT_TIME_24H = "yyyyMMddHHmmss"
 COMPACT_TIME_12H = "yyyyMMddhhmmss"
 REPORT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.S"
 
-_TRAFFIC_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_ACCESS_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TRAFFIC_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_ACCESS_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_traffic_time(c: Column) -> Column:

@@ -59,7 +59,7 @@ def strict_valid(value: Column) -> Column:
     """
     p = _parts(value)
     body = java_trim(F.get(p, 1))
-    return F.coalesce((F.size(p) >= 2) & F.get(p, 0).rlike("^[0-9]{13}$")
+    return F.coalesce((F.size(p) >= 2) & F.get(p, 0).rlike(r"^[0-9]{13}\z")
                       & body.startswith("{") & body.endswith("}"), F.lit(False))
 
 
@@ -96,7 +96,7 @@ def rejection_reason(value: Column) -> Column:
     p = _parts(value)
     body = java_trim(F.get(p, 1))
     return (F.when(F.size(p) < 2, F.lit("fewer than 2 parts"))
-            .when(~F.coalesce(F.get(p, 0).rlike("^[0-9]{13}$"), F.lit(False)), F.lit("server time is not 13 digits"))
+            .when(~F.coalesce(F.get(p, 0).rlike(r"^[0-9]{13}\z"), F.lit(False)), F.lit("server time is not 13 digits"))
             .when(~(body.startswith("{") & body.endswith("}")), F.lit("body is not a braced object")))
 
 
@@ -108,7 +108,7 @@ def ingest_health(lines: DataFrame) -> DataFrame:
     """
     v = F.col("value")
     prefix = F.get(_parts(v), 0)
-    st = F.when(prefix.rlike("^[0-9]{13}$"), try_cast(prefix, "long"))
+    st = F.when(prefix.rlike(r"^[0-9]{13}\z"), try_cast(prefix, "long"))
     return (lines.select(F.to_date(F.timestamp_millis(st)).alias("dt"), rejection_reason(v).alias("reason"))
             .groupBy("dt", F.when(F.col("reason").isNull(), "kept").otherwise("rejected").alias("status"), "reason")
             .agg(F.count(F.lit(1)).alias("lines")))
@@ -229,7 +229,7 @@ def events(lines: DataFrame, keep_envelope: bool = False) -> DataFrame:
 
 def _int_text(text: Column) -> Column:
     """A JSON integer, or a string of an optional '-' and digits, that fits an int."""
-    return F.when(text.rlike("^-?[0-9]+$"), try_cast(text, "int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), try_cast(text, "int"))
 
 
 def event_table(event_rows: DataFrame, name: str) -> DataFrame:

@@ -70,7 +70,7 @@ def scan_value(row_table: DataFrame, value: str, column: str = "dname", keep_mis
 
 def node_id(row_key: Column) -> Column:
     """The key after its first '_', leading zeros kept."""
-    return F.regexp_extract(row_key, r"^[^_]*_(.*)$", 1)
+    return F.regexp_extract(row_key, r"(?s)^[^_]*_(.*)\z", 1)
 
 
 def _key_level(row_key: Column) -> Column:

@@ -80,7 +80,7 @@ def parse_traffic_log(df: DataFrame, value_col: str = "value") -> DataFrame:
 # First '[', the first ']' after it, then the first two double quotes after that.
 _ACCESS_LAYOUT = r'^[^\[]*\[([^\]]*)\][^"]*"([^"]*)"'
 # The bracketed time: the time itself and an optional offset that is not applied.
-_ACCESS_BRACKET = r"^(\S+)( [+-][0-9]{4})?$"
+_ACCESS_BRACKET = r"^(\S+)( [+-][0-9]{4})?\z"
 
 
 def parse_access_log(df: DataFrame, value_col: str = "value", clock: int = 24) -> DataFrame:
@@ -121,6 +121,7 @@ def parse_order_log(df: DataFrame, value_col: str = "value") -> DataFrame:
         (F.size(t) == 3, "not 3 tokens"),
         (F.size(item) == 3, "item is not category:product:price"),
         (is_decimal_text(price), "price is not a decimal"),
+        (try_cast(price, "decimal(18,2)").isNotNull(), "price is too large"),
     )
     ok = err.isNull()
     return df.select(
@@ -143,7 +144,7 @@ def parse_activity(df: DataFrame, kind_col: str = "kind", value_col: str = "valu
     kind = F.col(kind_col)
     t = F.split(F.col(value_col), " ", -1)
     n = F.size(t)
-    dt = F.when(F.get(t, 0).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    dt = F.when(F.get(t, 0).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                 F.try_to_date(F.get(t, 0), "yyyy-MM-dd"))
     uid = F.get(t, 1)
     third = F.get(t, 2)

@@ -12,16 +12,17 @@ from logweave.session import new_work_dir
 from logweave.sources.tables import read_table
 
 # Range of the hourly client report, wall clock as in the log, both ends inclusive.
-HOURLY_RANGE = (dt.datetime(2026, 3, 3, 0, 0, 0), dt.datetime(2026, 3, 4, 23, 59, 59))
+HOURLY_RANGE = (dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc),
+                dt.datetime(2026, 3, 4, 23, 59, 59, tzinfo=dt.timezone.utc))
 
 
 def access_requests(spark: SparkSession, data_dir: str, clock: int = 24) -> DataFrame:
-    parsed = parsing.parse_access_log(read_table(spark, data_dir, "access_lines", spread=True), clock=clock)
+    parsed = parsing.parse_access_log(read_table(spark, data_dir, "access_lines"), clock=clock)
     return accepted(parsed, parsing.ACCESS_COLUMNS)
 
 
 def _parse_with_quarantine(spark: SparkSession, data_dir: str, clock: int) -> DataFrame:
-    parsed = parsing.parse_access_log(read_table(spark, data_dir, "access_lines", spread=True), clock=clock)
+    parsed = parsing.parse_access_log(read_table(spark, data_dir, "access_lines"), clock=clock)
     out = write_split(parsed, new_work_dir(spark, "access_log_parse"), parsing.ACCESS_COLUMNS, ["value"])
     return read_accepted(spark, out, parsing.ACCESS_COLUMNS)
 

@@ -16,43 +16,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table of the data folder as a batch DataFrame.
 
     Pins the session to UTC first: the logs' wall-clock times, days and
-    report texts are defined in UTC.  ``spread`` is for the large log
-    tables whose parsing is CPU-bound: see ``spread_input``.
+    report texts are defined in UTC.
     """
     prepare_session(spark)
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_input(df) if spread else df
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it arrives in fewer splits.
-
-    A file written as one row group is read by one task, which would then
-    parse every line alone.  Large inputs already come in many more splits
-    than there are cores, so for them this is a no-op and adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table read as a stream of its files, in file order.
 
-    New files dropped next to the first one are picked up by later
+    The table is one file or a folder of part files.  New files dropped into
+    the folder or next to the first file are picked up by later
     micro-batches; the file source records what it has read in the
     query's checkpoint, so a restart resumes where it stopped.
     """
     prepare_session(spark)
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

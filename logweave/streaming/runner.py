@@ -13,7 +13,6 @@ starting again resumes without losing or repeating output.
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +54,9 @@ class EndOfInput:
         self.spark, self.folder, self.schema, self.marker_rows = spark, folder, schema, rows
         # An empty table creates the folder on any file system the session can write.
         spark.createDataFrame([], schema).write.mode("append").parquet(folder)
+        if spark.read.schema(schema).parquet(folder).first():
+            raise ValueError(f"{folder} was closed by an end-of-input marker; its stream would drop new rows as late. "
+                             "Start it in a new work folder")
 
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(self.schema).parquet(self.folder)
@@ -63,31 +65,6 @@ class EndOfInput:
         self.spark.createDataFrame(self.marker_rows, self.schema).write.mode("append").parquet(self.folder)
 
 
-SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
-
-
-@contextlib.contextmanager
-def state_partitions(spark: SparkSession, per_core: int = 2):
-    """Start stream queries with at most ``per_core`` state partitions per core.
-
-    Each state partition is a state store instance and a task in every
-    micro-batch, so more partitions than cores only add overhead; a stream
-    fixes its partitioning when it first starts (its checkpoint keeps it),
-    and a started query has its own copy of the settings, so the session's
-    own value is restored right after the start.
-    """
-    current = int(spark.conf.get(SHUFFLE_PARTITIONS_KEY))
-    cap = max(1, spark.sparkContext.defaultParallelism * per_core)
-    if current <= cap:
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS_KEY, str(cap))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_KEY, str(current))
-
-
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with ``trigger(availableNow=True)`` and surface its error."""
     query.awaitTermination()
@@ -108,12 +85,8 @@ def drain(start, end_of_input: EndOfInput | None, input_complete: bool = False)
     then goes in with the data: rows of one micro-batch are never late, so
     the result is the same and one run suffices.
     """
-    spark = SparkSession.getActiveSession()
-
     def run_all() -> None:
-        with state_partitions(spark):
-            queries = start()
-        for q in queries:
+        for q in start():
             run_available(q)
 
     if end_of_input is not None and input_complete:

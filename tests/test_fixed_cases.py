@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from logweave.functions.text import split_fields
-from logweave.operators import applog, hierarchy, patterns, scores, streams, trending
+from logweave.functions.text import is_decimal_text, is_digits, split_fields
+from logweave.operators import applog, hierarchy, parsing, patterns, scores, streams, trending
 
 UTC = dt.timezone.utc
 
@@ -24,22 +24,35 @@ def test_split_fields_drops_trailing_empties_only(spark):
     assert pipes == ["a", "", "b"]
 
 
-def test_hot_items_on_sample_rows(spark):
-    base = 1511658000
-    views = {1715: [0, 180, 330, 3600], 2244074: [60, 240, 570], 3611281: [120, 300], 1256540: [540]}
-    rows = [(543462, item, 1464116, "pv", _ts(base + s)) for item, secs in views.items() for s in secs]
-    rows += [(1, 1715, 1, "PV", _ts(base)), (1, 1715, 1, "cart", _ts(base)), (1, 1715, 1, None, _ts(base)),
-             (1, 1715, 1, "pv", None)]
+def test_hot_items_by_hand(spark):
+    noon = 1775044800  # 2026-04-01 12:00:00 UTC
+    views = {41: [0, 1, 7], 52: [1, 2], 63: [3]}  # minutes past noon
+    rows = [(9, item, 5, "pv", _ts(noon + 60 * m)) for item, minutes in views.items() for m in minutes]
+    rows += [(9, 41, 5, "PV", _ts(noon)), (9, 41, 5, "cart", _ts(noon)), (9, 41, 5, None, _ts(noon)), (9, 41, 5, "pv", None)]
     df = spark.createDataFrame(rows, "user_id long, item_id long, category_id int, behavior string, ts timestamp")
     top = trending.hot_items(df).collect()
-    assert len(top) == 50
-    first = sorted((r.rnk, r.item_id, r.cnt) for r in top if r.window_end_ms == (base + 300) * 1000)
-    assert first == [(1, 1715, 2), (2, 2244074, 2), (3, 3611281, 1)]
+    # Twelve windows end by 13:00 and hold all three items; the one ending 13:05 holds only the view of 12:07.
+    assert len(top) == 12 * 3 + 1
+    first = sorted((r.rnk, r.item_id, r.cnt) for r in top if r.window_end_ms == (noon + 300) * 1000)
+    assert first == [(1, 41, 2), (2, 52, 2), (3, 63, 1)]
     report = trending.hot_items_report(spark.createDataFrame(
-        [(1511658300000, 1715, 2, 1), (1511658300000, 2244074, 2, 2)],
+        [((noon + 300) * 1000, 41, 2, 1), ((noon + 300) * 1000, 52, 2, 2)],
         "window_end_ms long, item_id long, cnt long, rnk int")).collect()[0].report
-    assert report == ("=" * 41 + "\n时间：2017-11-26 01:05:00.0\n"
-                      "No1:   商品ID=1715   浏览量=2\nNo2:   商品ID=2244074   浏览量=2\n" + "=" * 40 + "\n\n")
+    assert report == ("=" * 41 + "\n时间：2026-04-01 12:05:00.0\n"
+                      "No1:   商品ID=41   浏览量=2\nNo2:   商品ID=52   浏览量=2\n" + "=" * 40 + "\n\n")
+
+
+def test_a_final_line_feed_counts(spark):
+    df = spark.createDataFrame([("a|\n",), ("12\n",), ("1.5\n",)], "value string")
+    got = df.select(split_fields(F.col("value"), r"\|"), is_digits("value"), is_decimal_text("value")).collect()
+    assert got[0][0] == ["a", "\n"]
+    assert not got[1][1] and not got[2][2]
+
+
+def test_a_price_that_does_not_fit_is_an_error(spark):
+    df = spark.createDataFrame([("u 10.0.0.1 c:p:" + "9" * 17,), ("u 10.0.0.1 c:p:9.50",)], "value string")
+    got = {r.error: r.price for r in parsing.parse_order_log(df).collect()}
+    assert got["price is too large"] is None and str(got[None]) == "9.50"
 
 
 def _logins(spark, events):
@@ -164,58 +177,59 @@ def _cells(spark, puts):
                                  "row_key string, family string, qualifier string, value string, version long")
 
 
-DEPARTMENTS = [
-    ("1_01", "deptinfo", "dname", "ceo"),
-    ("1_01", "childdeptinfo", "2_02", "develop"), ("1_01", "childdeptinfo", "2_05", "web"),
-    ("2_02", "deptinfo", "dname", "develop"), ("2_02", "deptinfo", "super", "1_01"),
-    ("2_02", "childdeptinfo", "3_03", "develop1"), ("2_02", "childdeptinfo", "3_04", "develop2"),
-    ("2_02", "childdeptinfo", "3_08", "design"),
-    ("2_05", "deptinfo", "dname", "web"), ("2_05", "deptinfo", "super", "1_01"),
-    ("2_05", "childdeptinfo", "3_06", "web1"), ("2_05", "childdeptinfo", "3_07", "web2"),
-    ("3_03", "deptinfo", "dname", "develop1"), ("3_03", "deptinfo", "super", "2_02"),
-    ("3_04", "deptinfo", "dname", "develop2"), ("3_04", "deptinfo", "super", "2_02"),
-    ("3_06", "deptinfo", "dname", "web1"), ("3_06", "deptinfo", "super", "2_05"),
-    ("3_07", "deptinfo", "dname", "web2"), ("3_07", "deptinfo", "super", "2_05"),
+def _department(key, name, parent=None, **children):
+    puts = [(key, "deptinfo", "dname", name)] + [(key, "childdeptinfo", k.lstrip("k"), v) for k, v in children.items()]
+    return puts + ([(key, "deptinfo", "super", parent)] if parent else [])
+
+
+HARBOUR = [
+    *_department("1_10", "harbour", k2_20="cranes", k2_30="ships"),
+    *_department("2_20", "cranes", "1_10", k3_21="north crane", k3_29="gone"),
+    *_department("2_30", "ships", "1_10", k3_31="ferry", k3_32="tug", k3_33="barge"),
+    *_department("3_21", "north crane", "2_20"),
+    *_department("3_31", "ferry", "2_30"),
+    *_department("3_32", "tug", "2_30", k4_40="crew"),
+    *_department("3_33", "barge", "2_30"),
+    *_department("4_40", "crew", "3_32"),
 ]
 
 
-def test_hierarchy_report_on_sample_tree(spark):
-    rows = hierarchy.rows(hierarchy.merge_cells(_cells(spark, DEPARTMENTS)))
+def test_hierarchy_report_by_hand(spark):
+    rows = hierarchy.rows(hierarchy.merge_cells(_cells(spark, HARBOUR)))
     rep = {r.row_key: (r.node_id, r.name, r.parent_name, r.children) for r in hierarchy.hierarchy_report(rows).collect()}
-    assert rep["1_01"] == ("01", "ceo", "无", "develop,web")
-    assert rep["2_02"] == ("02", "develop", "ceo", "develop1,develop2")
-    assert rep["3_06"] == ("06", "web1", "web", "无")
-    assert len(rep) == 7
+    assert rep["1_10"] == ("10", "harbour", "无", "cranes,ships")
+    assert rep["2_20"] == ("20", "cranes", "harbour", "north crane")
+    assert rep["2_30"] == ("30", "ships", "harbour", "ferry,tug,barge")
+    assert rep["4_40"] == ("40", "crew", "tug", "无")
+    assert len(rep) == 8
 
 
 def test_move_subtree_rekeys_and_rejects(spark):
-    rows = hierarchy.rows(hierarchy.merge_cells(_cells(spark, DEPARTMENTS)))
-    moves = spark.createDataFrame([(1, "2_05", "2_02"), (2, "2_02", "4_06"), (3, "9_99", "1_01")],
+    current = hierarchy.merge_cells(_cells(spark, HARBOUR))
+    # The second move would put the ships below their own crane, the third names no department.
+    moves = spark.createDataFrame([(1, "2_20", "3_31"), (2, "2_30", "5_21"), (3, "9_99", "1_10")],
                                   "move_id long, row_key string, new_parent_key string")
-    current = hierarchy.merge_cells(_cells(spark, DEPARTMENTS))
-    start, final, log = hierarchy.move_subtrees(rows, moves)
-    got = {r.row_key: r.parent_key for r in final.collect()}
-    assert got == {"1_01": None, "2_02": "1_01", "3_03": "2_02", "3_04": "2_02", "3_05": "2_02",
-                   "4_06": "3_05", "4_07": "3_05"}
+    start, final, log = hierarchy.move_subtrees(hierarchy.rows(current), moves)
+    assert {r.row_key: r.parent_key for r in final.collect()} == {
+        "1_10": None, "2_30": "1_10", "3_31": "2_30", "3_32": "2_30", "3_33": "2_30", "4_40": "3_32",
+        "4_20": "3_31", "5_21": "4_20"}
     assert [r.status for r in log.orderBy("move_id").collect()] == ["applied", "rejected", "rejected"]
     cells = hierarchy.rekeyed_cells(current, start, final)
     report = {r.row_key: (r.name, r.parent_name, r.children)
               for r in hierarchy.hierarchy_report(hierarchy.rows(cells)).collect()}
-    assert report == {"1_01": ("ceo", "无", "develop"), "2_02": ("develop", "ceo", "develop1,develop2,web"),
-                      "3_03": ("develop1", "develop", "无"), "3_04": ("develop2", "develop", "无"),
-                      "3_05": ("web", "develop", "web1,web2"), "4_06": ("web1", "web", "无"),
-                      "4_07": ("web2", "web", "无")}
-    again = {r.row_key: r.super_key for r in hierarchy.rows(cells).collect()}
-    assert again["4_06"] == "3_05" and again["3_05"] == "2_02"
+    assert report["1_10"] == ("harbour", "无", "ships")
+    assert report["3_31"] == ("ferry", "ships", "cranes")
+    assert report["4_20"] == ("cranes", "ferry", "north crane")
+    assert report["5_21"] == ("north crane", "cranes", "无")
 
 
 def test_move_rejects_taken_key(spark):
-    puts = DEPARTMENTS + [("2_03", "deptinfo", "dname", "design"), ("2_03", "deptinfo", "super", "1_01")]
+    puts = HARBOUR + _department("3_20", "spare", "2_30")
     rows = hierarchy.rows(hierarchy.merge_cells(_cells(spark, puts)))
-    moves = spark.createDataFrame([(1, "2_03", "2_02")], "move_id long, row_key string, new_parent_key string")
+    moves = spark.createDataFrame([(1, "3_20", "1_10")], "move_id long, row_key string, new_parent_key string")
     _, final, log = hierarchy.move_subtrees(rows, moves)
     assert log.collect()[0].status == "rejected"
-    assert "2_03" in {r.row_key for r in final.collect()}
+    assert "3_20" in {r.row_key for r in final.collect()}
 
 
 def test_read_tokens_and_tap(spark, tmp_path):
