@@ -14,7 +14,7 @@ PIECE = 1 << 19
 POSITION = np.uint64((1 << 20) - 1)
 
 #: Bytes of the string at an anchor.
-CORE = 64
+CORE = 40
 
 UP, DOWN = powers(BASE, 2 * PIECE), powers(INVERSE, 2 * PIECE)
 

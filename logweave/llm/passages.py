@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.anchors import Hashes, anchor_runs, pieces
-from logweave.session import cut_lineage
+from logweave.llm.tables import stored
 from logweave.sources.tables import read_table
 
 LENGTH = 200
@@ -31,6 +31,9 @@ LENGTH = 200
 #: Positions ranked together after the first ranking, at the edges of repeated passages.
 EDGE_RUN = 8
 
+#: Strings cut together; their joined bytes must fit one table of hashes.
+TOGETHER = 1000
+
 RUNS = "core long, whole long, key long, first long, last long, anchor long"
 
 
@@ -42,10 +45,10 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
-def _runs(key: int, parts: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+def _runs(key: int | np.ndarray, parts: tuple[np.ndarray, ...]) -> pa.RecordBatch:
     core, whole, first, last, anchor = parts
     return pa.RecordBatch.from_arrays(
-        [_signed(core), _signed(whole), _signed(np.full(len(core), key)), *map(_signed, (first, last, anchor))],
+        [_signed(core), _signed(whole), _signed(np.broadcast_to(key, len(core))), *map(_signed, (first, last, anchor))],
         [field.split()[0] for field in RUNS.split(", ")])
 
 
@@ -70,8 +73,8 @@ def settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     def repeated(rows: DataFrame) -> DataFrame:
         return rows.groupBy("core").count().where("count > 1").select("core")
 
-    shared = cut_lineage(runs.join(repeated(runs), "core", "left_semi"))
-    covers = cut_lineage(shared.groupBy("core", "whole").agg(
+    shared = stored(runs.join(repeated(runs), "core", "left_semi"))
+    covers = stored(shared.groupBy("core", "whole").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "first", "last", "anchor")).alias("run")))
     done = shared.join(covers.where("copies > 1"), ["core", "whole"], "left_semi").select("key", "first", "last")
     return done, covers.join(repeated(covers), "core", "left_semi").select("run.*")
@@ -96,17 +99,27 @@ def edge_strings(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
 
 def shorter_runs(strings: DataFrame, length: int, size: int) -> DataFrame:
     """Cut runs into runs of at most ``size`` positions, at the same distances from the anchor everywhere."""
+    def cut(key: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray, data: list[bytes]) -> pa.RecordBatch:
+        starts = np.cumsum([0, *map(len, data)])[:-1]
+        hashes = Hashes(np.frombuffer(b"".join(data), np.uint8))
+        positions = last - first + 1
+        own = np.repeat(np.arange(len(data)), positions)
+        at = np.arange(len(own)) - np.repeat(np.cumsum(positions) - positions, positions)
+        group = (anchor[own] - first[own] - at) // size
+        begin = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (own[1:] != own[:-1])))
+        end = np.append(begin[1:], len(own)) - 1
+        own, group, begin, end = own[begin], group[begin], at[begin], at[end]
+        # The string common to all positions of the group, also those outside this run.
+        common = starts[own] + anchor[own] - first[own] - group * size
+        return _runs(key[own], (hashes.of(common, common - size + 1 + length),
+                                hashes.of(starts[own] + begin, starts[own] + end + length),
+                                begin + first[own], end + first[own], anchor[own]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, first, last, anchor, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                hashes = Hashes(np.frombuffer(data, np.uint8))
-                group = (anchor - np.arange(first, last + 1)) // size
-                begin = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-                end = np.append(begin[1:], len(group)) - 1
-                # The string common to all positions of the group, also those outside this run.
-                common = anchor - first - group[begin] * size
-                yield _runs(key, (hashes.of(common, common - size + 1 + length), hashes.of(begin, end + length),
-                                  begin + first, end + first, np.full(len(begin), anchor)))
+            for at in range(0, len(batch), TOGETHER):
+                part = batch.slice(at, TOGETHER)
+                yield cut(*(c.to_numpy() for c in part.columns[:4]), part.column(4).to_pylist())
 
     return strings.select("key", "first", "last", "anchor", "data").mapInArrow(run, RUNS)
 
@@ -114,14 +127,14 @@ def shorter_runs(strings: DataFrame, length: int, size: int) -> DataFrame:
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Per text key, the positions whose string of ``length`` bytes starts elsewhere too: ``key, first, last``."""
     done, edges = settle(first_runs(texts, length))
-    strings = cut_lineage(edge_strings(texts, edges, length))
-    more, left = settle(shorter_runs(strings, length, EDGE_RUN))
+    strings = stored(edge_strings(texts, edges, length))
+    more, left = settle(stored(shorter_runs(strings, length, EDGE_RUN)))
     left = left.select("key", "anchor", F.col("first").alias("from"), F.col("last").alias("to"))
     inside = (F.col("from") >= F.col("first")) & (F.col("to") <= F.col("last"))
     cut = strings.join(left, ["key", "anchor"]).where(inside).select(
         "key", F.col("from").alias("first"), F.col("to").alias("last"), "anchor",
         F.expr(f"substring(data, int(from - first) + 1, int(to - from) + {length})").alias("data"))
-    singles = shorter_runs(cut, length, 1)
+    singles = stored(shorter_runs(cut, length, 1).select("whole", "key", "first", "last"))
     counts = singles.groupBy("whole").count().where("count > 1").select("whole")
     single = singles.join(counts, "whole", "left_semi").select("key", "first", "last")
     return done.union(more).union(single)
