@@ -71,7 +71,8 @@ def settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     their covering strings, one run for each covering string goes on: it stands for all its copies.
     """
     def repeated(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("core").count().where("count > 1").select("core")
+        # Stored first: Spark splits a very common string in a join only if both sides are plain tables.
+        return stored(rows.groupBy("core").count().where("count > 1").select("core"))
 
     shared = stored(runs.join(repeated(runs), "core", "left_semi"))
     covers = stored(shared.groupBy("core", "whole").agg(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm.components import components
 from logweave.llm.shingles import mix, shingle_set
-from logweave.session import cut_lineage
+from logweave.llm.tables import stored
 from logweave.sources.tables import read_table
 
 WORDS = 3
@@ -158,13 +158,14 @@ def similar_groups(docs: DataFrame, id_column: str, text_column: str,
     links.  Texts with fewer words than a shingle have one shingle of them all.  Null and empty texts,
     and those without words, link with nothing.  Ids are meant to be unique.
     """
-    sets = cut_lineage(document_sets(docs, id_column, text_column, words))
+    sets = stored(document_sets(docs, id_column, text_column, words))
     holders = sets.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.first("size").alias("size"))
     rows = set_combinations(docs, text_column, words, percent)
-    shared = rows.groupBy("combination").agg(F.min("set").alias("b"), F.max("set").alias("top")).where("b < top")
-    candidates = rows.join(shared.select("combination", "b"), "combination").where("set != b")
+    shared = stored(rows.groupBy("combination").agg(F.min("set").alias("b"), F.max("set").alias("top"))
+                    .where("b < top").select("combination", "b"))
+    candidates = rows.join(shared, "combination").where("set != b")
     families = components(candidates.select(F.col("set").alias("a"), "b").distinct())
-    families = cut_lineage(families.union(families.select("root", "root")).distinct().toDF("set", "family").join(holders, "set"))
+    families = stored(families.union(families.select("root", "root")).distinct().toDF("set", "family").join(holders, "set"))
     blocks = families.groupBy("family").agg(F.ceil(F.greatest(
         F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("long").alias("blocks"))
     texts = docs.select(F.col(id_column).alias("id"), text_column)
