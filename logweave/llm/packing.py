@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.units import cut_units, gather
+from logweave.llm.units import cut_units, gather, text_slices
 from logweave.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -197,7 +197,7 @@ def pack(df: DataFrame, id_column: str, text_column: str, tokenizer_path: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, packer = encoder(shared.value).encode, Packer(window)
         next_id, id_type = TaskContext.get().partitionId() << 32, None
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             id_type = batch.column(0).type
             ids, bounds = encode(batch.column(1))
             for doc, a, b in zip(batch.column(0).to_pylist(), bounds[:-1], bounds[1:], strict=True):

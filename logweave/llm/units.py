@@ -6,10 +6,16 @@ encode each unit alone, so a batch needs to encode only its distinct units.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+#: Batches are handled in slices of about this many bytes of text.
+SLICE_BYTES = 4_000_000
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -23,6 +29,14 @@ class Units(NamedTuple):
     bounds: np.ndarray
 
 
+def text_slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """All rows of a batch in order, in slices of at most ``size`` bytes of text and one row more."""
+    lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy().astype(np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // size)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text starts (nulls are empty)."""
     if column.null_count:

@@ -167,3 +167,16 @@ def test_archives_come_back_record_by_record(spark, tmp_path):
         1: ("response", None, 9), 2: ("revisit", 1, 9), 3: ("response", None, 0), 4: ("revisit", 3, 0), 5: ("response", None, 200_000)}
     assert found[1].url == "http://a/é\n" and found[1].payload.decode() == "<p>é</p>" and found[2].url is None
     assert found[5].payload_digest == base64.b32encode(hashlib.sha1(b"z" * 200_000).digest()).decode()
+
+
+def test_slices_hold_all_rows_and_bounded_text():
+    import pyarrow as pa
+
+    from logweave.llm.units import text_slices
+
+    values = ["ab", None, "", "long" * 10, "c", "d" * 9, None]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(7)), "text": pa.array(values, pa.string())})
+    slices = list(text_slices(batch, 1, 10))
+    assert [v for part in slices for v in part.column(1).to_pylist()] == values
+    assert all(sum(len(v or "") for v in part.column(1).to_pylist()[1:]) <= 10 for part in slices)
+    assert [len(part) for part in text_slices(batch.slice(0, 0), 1)] == [0]
