@@ -47,10 +47,10 @@ class WordEncoder:
         self.slots: dict[str, int] = {}
         self.ids, self.starts = array("I"), array("q", [0])
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, column: pa.Array, kept_words: int = KEPT_WORDS) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin."""
         units = cut_units(column)
-        if len(self.slots) > KEPT_WORDS:
+        if len(self.slots) > kept_words:
             self.forget()
         words = [unit.lstrip(" \t\n\r\f\v") for unit in units.distinct]
         new = list(dict.fromkeys(w for w in words if w not in self.slots))
@@ -170,13 +170,14 @@ class Packer:
 
 
 def pack(df: DataFrame, id_column: str, text_column: str, tokenizer_path: str,
-         window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+         window: int = WINDOW, end_id: int = END_ID, kept_words: int = KEPT_WORDS) -> DataFrame:
     """Tokenize every text, end it with ``end_id`` and pack all ids into sequences of at most ``window``.
 
     One row per piece of a document: ``id, start`` (the document's ids before it), ``length, ids``
     (little-endian 32-bit), ``doc_tokens, sequence_id, offset``.  Every id lies in exactly one piece.
     Sequences hold ``window`` ids, apart from the last ones of a partition, whose lengths are powers
     of two.  A null or empty text is its end id alone.  Repeated rows and null ids are packed like others.
+    Fewer ``kept_words`` save memory and cost time; the result is the same.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = df.sparkSession.sparkContext.broadcast(f.read())
@@ -196,10 +197,11 @@ def pack(df: DataFrame, id_column: str, text_column: str, tokenizer_path: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, packer = encoder(shared.value).encode, Packer(window)
+        pa.default_memory_pool().release_unused()
         next_id, id_type = TaskContext.get().partitionId() << 32, None
         for batch in (part for whole in batches for part in text_slices(whole, 1)):
             id_type = batch.column(0).type
-            ids, bounds = encode(batch.column(1))
+            ids, bounds = encode(batch.column(1), kept_words)
             for doc, a, b in zip(batch.column(0).to_pylist(), bounds[:-1], bounds[1:], strict=True):
                 packer.add(Piece(doc, 0, np.append(ids[a:b], np.uint32(end_id)), int(b - a) + 1))
             done = packer.take_done()
