@@ -106,7 +106,8 @@ def _bursts(gap_us: int, min_count: int, bucket_us: int):
                     out.append((int(first["event_id"]), int(user), first["ip"],
                                 pd.Timestamp(int(first["us"]), unit="us", tz="UTC"), int(len(g))))
             pending = buf.loc[mine & (buf["timer"] > wm), "timer"]
-            buf = buf[buf["us"] >= wm - gap_us].drop(columns="timer")
+            # A failure one gap back still needs the failures one more gap before it to find its timer.
+            buf = buf[buf["us"] >= wm - 2 * gap_us].drop(columns="timer")
         else:
             pending = []
         next_due = _next_due(pending, wm, bucket, bucket_us)

@@ -1,0 +1,38 @@
+"""The per-key step of the failure-burst stream, called directly with a plain state object."""
+
+import pandas as pd
+
+from logweave.streaming.patterns import _bursts
+
+SECOND = 1_000_000
+
+
+class PlainState:
+    """Holds one key's state and the watermark, as the stream would pass them in."""
+
+    def __init__(self):
+        self.exists, self.get, self.watermark_ms = False, None, 0
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def remove(self):
+        self.exists, self.get = False, None
+
+    def setTimeoutTimestamp(self, ms):
+        pass
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+
+def test_watermark_between_failures_gives_no_second_alert():
+    # Made-up failures of one user at 10, 11.5 and 13 s: the first two share the timer at 12 s.
+    rows = pd.DataFrame({"event_id": [1, 2, 3], "us": [10 * SECOND, 11 * SECOND + SECOND // 2, 13 * SECOND],
+                         "ip": "192.0.2.1", "event_type": "fail"})
+    step, state, alerts = _bursts(2 * SECOND, 2, 3600 * SECOND), PlainState(), []
+    for watermark, frames in [(0, [rows[:2]]), (12_500, [rows[2:]]), (13_400, []), (20_000, [])]:
+        state.watermark_ms = watermark
+        for found in step((7, 0), iter(frames), state):
+            alerts += found[["event_id", "fail_count"]].values.tolist()
+    assert alerts == [[1, 2]]
