@@ -27,6 +27,10 @@ from logweave.sources.tables import read_table
 WORDS = 3
 PERCENT = 90
 
+#: When only one document of a group is kept, also copies with some new or changed sentences count as near.
+KEEP_WORDS = 5
+KEEP_PERCENT = 80
+
 #: A family is compared in blocks of at most about this many sets and shingles.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2_000_000
@@ -179,7 +183,8 @@ def similar_groups(docs: DataFrame, id_column: str, text_column: str,
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of every group of similar ones, with all its columns."""
-    first = similar_groups(docs, "doc_id", "text").where(F.col("id") == F.col("group")).select(F.col("id").alias("doc_id"))
+    groups = similar_groups(docs, "doc_id", "text", words=KEEP_WORDS, percent=KEEP_PERCENT)
+    first = groups.where(F.col("id") == F.col("group")).select(F.col("id").alias("doc_id"))
     return docs.join(first, "doc_id", "left_semi").select(docs.columns)
 
 

@@ -63,13 +63,13 @@ def test_packing_holds_every_id_once(spark, odd):
         assert fill == 64 or fill & (fill - 1) == 0 and fill < 64
 
 
-def shingles(text):
+def shingles(text, n):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i:i + 3]) for i in range(len(words) - 2)} if len(words) > 2 else {tuple(words)} - {()}
+    return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if len(words) >= n else {tuple(words)} - {()}
 
 
-@pytest.mark.parametrize("block", [1024, 3])
-def test_near_copies_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "n", "percent"), [(1024, 3, 90), (3, 3, 90), (1024, 5, 80)])
+def test_near_copies_equal_brute_force(spark, monkeypatch, block, n, percent):
     monkeypatch.setattr(similar, "BLOCK_SETS", block)
     rng, rows = random.Random(4), [None, "", " \n", "A", "a"]
     vocabulary = [f"w{i}" for i in range(60)]
@@ -80,16 +80,23 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, block):
             for _ in range(rng.randint(0, max(1, size // 25))):
                 copy[rng.randrange(size)] = rng.choice(vocabulary)
             rows.append(" ".join(copy))
-    sets, group = [shingles(t) for t in rows], list(range(len(rows)))
+    sets, group = [shingles(t, n) for t in rows], list(range(len(rows)))
     for a, x in enumerate(sets):
         for b, y in enumerate(sets[:a]):
-            if x and 100 * len(x & y) >= 90 * len(x | y) and group[a] != group[b]:
+            if x and 100 * len(x & y) >= percent * len(x | y) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    found = {r.id: (r["size"], r.group) for r in similar.similar_groups(texts(spark, rows), "doc_id", "text").collect()}
+    groups = similar.similar_groups(texts(spark, rows), "doc_id", "text", n, percent)
+    found = {r.id: (r["size"], r.group) for r in groups.collect()}
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_a_copy_with_some_new_words_is_not_kept(spark):
+    base, new = " ".join(f"w{i}" for i in range(200)), " ".join(f"n{i}" for i in range(30))
+    kept = similar.keep_one_of_each(texts(spark, [base, f"{base} {new}", new]))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rng = random.Random(5)
     noise = lambda n: "".join(rng.choices("abcdé 12", k=n))
