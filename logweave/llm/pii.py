@@ -78,10 +78,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def last_chars(*parts: Column) -> Column:
+    """The end of the joined parts, as long as context reaches."""
+    return F.right(F.concat(*parts), F.lit(CONTEXT_CHARS))
+
+
 def matches(text: Column, kind: Kind) -> Column:
     """All matches of a kind with their positions and scores, unconfirmed ones left out.
 
     The text between matches gives the positions; it is cut only for texts that have a match.
+    Context may reach back over earlier matches, so the end of the text so far is carried along.
     Matches are placed a block at a time, so texts with very many stay cheap.
     """
     empty = F.array().cast("array<struct<start:int,end:int,match:string,score:double>>")
@@ -89,23 +95,24 @@ def matches(text: Column, kind: Kind) -> Column:
     def place(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["match"])
-        score = F.lit(kind.score)
+        score, before = F.lit(kind.score), state["before"]
         if kind.context:
-            score += F.when(F.right(pair["gap"], F.lit(CONTEXT_CHARS)).rlike(kind.context), kind.bonus).otherwise(0.0)
+            score += F.when(last_chars(before, pair["gap"]).rlike(kind.context), kind.bonus).otherwise(0.0)
+            before = last_chars(before, pair["gap"], pair["match"])
         new = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"), score.alias("score"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(new)).alias("spans"))
+        return F.struct(end.alias("at"), before.alias("before"), F.concat(state["spans"], F.array(new)).alias("spans"))
 
     def place_block(state: Column, block: Column) -> Column:
-        done = F.aggregate(block, F.struct(state["at"].alias("at"), empty.alias("spans")), place)
-        return let(done, lambda d: F.struct(d["at"].alias("at"),
-                                            F.concat(state["blocks"], F.array(d["spans"])).alias("blocks")))
+        begin = F.struct(state["at"].alias("at"), state["before"].alias("before"), empty.alias("spans"))
+        return let(F.aggregate(block, begin, place), lambda d: F.struct(
+            d["at"].alias("at"), d["before"].alias("before"), F.concat(state["blocks"], F.array(d["spans"])).alias("blocks")))
 
     def place_all(found: Column) -> Column:
         pairs = F.zip_with(F.slice(F.split(text, kind.pattern, -1), 1, F.size(found)), found,
                            lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
         blocks = let(pairs, lambda p: F.transform(
             F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda at: F.slice(p, at, BLOCK)))
-        begin = F.struct(F.lit(0).alias("at"), F.slice(F.array(empty), 1, 0).alias("blocks"))
+        begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.slice(F.array(empty), 1, 0).alias("blocks"))
         return F.aggregate(blocks, begin, place_block, lambda state: F.flatten(state["blocks"]))
 
     found = let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),

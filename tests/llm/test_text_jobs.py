@@ -136,6 +136,17 @@ def test_personal_data_is_found_confirmed_and_masked(spark):
     assert sorted(found)[3].masked == "é <phone>."
 
 
+def test_context_reaches_over_earlier_matches(spark):
+    # Made-up numbers and keys.
+    rows = ["call 555-123-4567 or 555-987-6543", "SSN 123-45-6789, 987-65-4321", 'github_access_token = "abcdefgh12345678"',
+            "call 555-123-4567" + " " * 36 + "555-987-6543", "call " + "555-123-4567 " * 300]
+    found = pii.find_personal_data(texts(spark, rows), "text").select(
+        "doc_id", pii.listing(pii.all_spans("personal_data")).alias("spans")).collect()
+    assert [r.spans for r in sorted(found)] == [
+        "local_phone:5:17,local_phone:21:33", "ssn:4:15,ssn:17:28", "secret:23:39", "local_phone:5:17",
+        "local_phone:5:17,local_phone:18:30,local_phone:31:43"]
+
+
 def test_conversations_come_back_from_the_formatted_text():
     rng = random.Random(2)
     # Made-up turns full of the template's own marks.
