@@ -2,8 +2,8 @@
 
 Prose compresses within a narrow band that depends on its length.  Text far
 below the band repeats itself; text far above it is random characters.  The
-whole document and each of its fixed chunks must lie within their bands, so
-a long document cannot hide a repetitive or random stretch.
+whole document, each of its fixed chunks and its end must lie within their
+bands, so a long document cannot hide a repetitive or random stretch.
 """
 
 from __future__ import annotations
@@ -36,12 +36,16 @@ ASCII_SPACES = " \t\n\v\f\r"
 
 
 def within_bands(data: bytes, compressor: zstandard.ZstdCompressor) -> bool:
-    """Whether the text and each full chunk of it compress as prose does."""
+    """Whether the text and each chunk of it compress as prose does.
+
+    The last chunk ends with the text and overlaps the one before.
+    """
     low, high = next((low, high) for least, low, high in reversed(WHOLE_BANDS) if len(data) >= least)
     if data and not low <= len(compressor.compress(data)) / len(data) <= high:
         return False
-    return all(CHUNK_BAND[0] <= len(compressor.compress(data[at:at + CHUNK])) / CHUNK <= CHUNK_BAND[1]
-               for at in range(0, len(data) - CHUNK + 1, CHUNK) if len(data) > CHUNK)
+    last = len(data) - CHUNK
+    return last <= 0 or all(CHUNK_BAND[0] <= len(compressor.compress(data[at:at + CHUNK])) / CHUNK <= CHUNK_BAND[1]
+                            for at in (*range(0, last, CHUNK), last))
 
 
 def repeated_words(words: np.ndarray) -> int:

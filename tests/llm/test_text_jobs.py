@@ -124,6 +124,14 @@ def test_quality_counts_and_verdicts(spark):
     assert tuple(fourth)[1:6] == (6, 15, 2, 1, 0)
 
 
+def test_a_long_text_cannot_hide_repeats_at_its_end(spark):
+    rng = random.Random(7)
+    prose = " ".join("".join(rng.choices("aeioutnsrhld", k=rng.randint(2, 9))) for _ in range(20_000))[:25 * quality.CHUNK]
+    rows = [prose, prose + "the same line again\n" * 200, prose + prose[5000:9000]]
+    found = quality.keep_good(texts(spark, rows)).collect()
+    assert sorted(r.doc_id for r in found) == [0, 2]
+
+
 def test_personal_data_is_found_confirmed_and_masked(spark):
     # Made-up contact data and example numbers.
     rows = ["mail a.b@c.example.org, x@y", "at 10.0.0.255 and 10.0.0.256", "card 4111 1111 1111 1111 not 4111 1111 1111 1112",
