@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.tables import stored
+from logweave.llm.tables import group_name, stored
 
 #: Children of a node: 2 ** BITS.
 BITS = 4
@@ -131,9 +131,8 @@ def prove(rows: DataFrame, row_id: str, group: str, fields: Iterable[Column], co
     ordered by name, a null group first; the rows of a group by id, nulls first, equal ids by digest.  Other
     columns are ignored, whatever their names.  An empty table gives no rows.
     """
-    source = F.col(group).cast("string")
     leaves = ranked(stored(rows.select(
-        F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("tree"), F.col(row_id).alias("id"),
+        group_name(group).alias("tree"), F.col(row_id).alias("id"),
         leaf_digest(fields).alias("digest"), leaf_digest(copy).alias("copy"))), "id", "digest")
     groups = grow(leaves)
     tops = ranked(groups.tops.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), "name")
