@@ -35,7 +35,7 @@ LEAST_DOCUMENTS = 4
 LEAST_RATIO = 28.0
 
 #: Share of its weight that a misspelled term has, and one in quotation marks, and one after words of reporting.
-MISSPELLED, QUOTED, REPORTED = 0.7, 0.1, 0.5
+MISSPELLED, QUOTED, REPORTED = 0.7, 0.2, 0.5
 
 #: Words before and after a find that are looked at.
 AROUND = 8
@@ -167,11 +167,11 @@ class Finder:
 
 def usage(before: str, here: str, after: str) -> float:
     """The share of its weight that a term has between the words around it."""
-    cut = here.lower().find(next(iter(LETTERS.findall(here.lower())), ""))
-    before, after = before + here[:cut], here[cut:] + after
-    opened = max((m.end() for m in OPENS.finditer(before)), default=-1)
-    closed = max((m.end() for m in CLOSES.finditer(before)), default=-1)
-    quoted = opened > closed and CLOSES.search(after) is not None
+    around, letters = before + here + after, LETTERS.search(here)
+    at = len(before) + (letters.start() if letters else 0)
+    opened = max((m.end() for m in OPENS.finditer(around) if m.end() <= at), default=-1)
+    closed = max((m.end() for m in CLOSES.finditer(around) if m.end() <= at), default=-1)
+    quoted = opened > closed and CLOSES.search(around, at) is not None
     return (QUOTED if quoted else 1) * (REPORTED if REPORTING.search(before) else 1)
 
 
