@@ -94,3 +94,27 @@ def consecutive_failures(logins: DataFrame, within_seconds: int = 2,
         F.col("_prev.event_id").alias("first_event_id"), F.col("_prev.ip").alias("first_ip"),
         F.col("event_id").alias("second_event_id"), F.col("ip").alias("second_ip"),
         F.col("ts").alias("second_ts"))
+
+
+def match_sequence(logins: DataFrame, steps: list[str], within_seconds: int,
+                   bucket_seconds: int = 3600) -> DataFrame:
+    """Runs of adjacent events of one user whose types are exactly ``steps``.
+
+    Events of any type are ordered by time then event id, so any other
+    event in between breaks a run.  The last event comes less than
+    ``within_seconds`` after the first.  Runs may overlap; each gives one
+    row with the ids and addresses of its events in order.
+    """
+    if not steps:
+        raise ValueError("a sequence needs at least one step")
+    within_us = within_seconds * 1_000_000
+    events = logins.select("event_id", "user_id", "ip", "event_type", "ts")
+    b = _partitioned_distinct(_bucketed(events, within_us, max(bucket_seconds * 1_000_000, within_us)))
+    order = Window.partitionBy("user_id", "_bucket").orderBy(F.col("ts"), F.col("event_id"))
+    run = F.collect_list(F.struct("event_id", "ip", "event_type", "ts")).over(order.rowsBetween(1 - len(steps), 0))
+    ended = b.withColumn("_run", run).where("_primary")
+    took = _micros("ts") - F.unix_micros(F.col("_run")[0]["ts"])
+    matched = ended.where((F.col("_run.event_type") == F.array(*map(F.lit, steps))) & (took < within_us))
+    return matched.select(
+        "user_id", F.col("_run")[0]["event_id"].alias("first_event_id"), F.col("_run.event_id").alias("event_ids"),
+        F.col("_run.ip").alias("ips"), F.col("_run")[0]["ts"].alias("first_ts"), F.col("ts").alias("last_ts"))

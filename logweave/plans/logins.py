@@ -25,6 +25,11 @@ def consecutive_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.consecutive_failures(login_events(spark, data_dir), within_seconds=2)
 
 
+def match_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guessed passwords: two failures and then a success within two seconds."""
+    return patterns.match_sequence(login_events(spark, data_dir), ["fail", "fail", "success"], within_seconds=2)
+
+
 # Expected results in DuckDB SQL over the same tables, stated directly:
 # every failure joins every timer of its user at or after it and keeps the
 # earliest one.
@@ -55,3 +60,12 @@ SELECT arg_min(event_id, (ts, event_id)) AS event_id, arg_min(user_id, (ts, even
        min(ts) AS ts, count(*) AS fail_count
 FROM owned GROUP BY ip, timer HAVING count(*) >= 2
 """
+
+MATCH_SEQUENCE_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_id, ip, event_type, ts FROM login_events),
+o AS (SELECT *, list(event_type) OVER w AS kinds, list(event_id) OVER w AS event_ids, list(ip) OVER w AS ips,
+             first(ts) OVER w AS first_ts
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT user_id, event_ids[1] AS first_event_id, event_ids, ips, first_ts, ts AS last_ts
+FROM o WHERE kinds = ['fail', 'fail', 'success'] AND ts - first_ts < INTERVAL 2 SECOND
+"""

@@ -1,238 +1,115 @@
-"""Login-failure detection over a stream, with per-user state.
-
-Rows arrive out of event-time order and some are repeated.  State is
-keyed by user and hour, with copies of the events near each hour's start,
-so a user who holds a large share of all events is spread over many keys.
-Each key buffers distinct events (by event id) in time order.  A result is
-emitted once it can no longer change: when the event-time watermark
-(the largest time seen minus ``allowed_lateness``) has passed it, every
-event that could still alter it has arrived, because later arrivals
-older than the watermark are dropped by Spark.  Buffered events are
-pruned as soon as no future event can need them, and an event-time
-timeout per key fires the emission even when the user goes quiet.  At
-end of input a far-future marker moves the watermark past everything.
-
-State lives in the checkpointed state store, so a restart
-resumes with the same buffers and already emitted results are not
-repeated.
+"""Login patterns over a stream, however late its events arrive.
+
+An event can arrive days after its time and still complete or break a
+pattern.  So no watermark drops anything: every micro-batch is appended to
+an event table filed by hour, and the batch operator runs again over the
+hours that the new events can change, with the events just around them.
+Its results replace the earlier ones of these hours.  A hot user costs no
+more than in the batch job, and hours without news are not read.
+
+Both tables only grow by whole micro-batches.  A micro-batch that is
+repeated after a crash appends the same events, which the operators count
+once, and the same results, which readers take once.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
+from logweave.operators import patterns
 from logweave.session import new_work_dir
 from logweave.sources.tables import stream_table
-from logweave.streaming.runner import END_OF_INPUT_TIME, EndOfInput, drain
-
-# The state functions below run in Python workers; shipping them by value
-# means executors need only pandas and numpy, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-FAIL = "fail"
-ALERT_SCHEMA = "event_id long, user_id long, ip string, ts timestamp, fail_count long"
-PAIR_SCHEMA = ("user_id long, first_event_id long, first_ip string, second_event_id long, "
-               "second_ip string, second_ts timestamp")
-BUFFER_SCHEMA = "ids array<long>, us array<long>, ips array<string>, kinds array<string>, done_until long"
-
-
-def _load(state, frames) -> tuple[pd.DataFrame, int]:
-    parts = [f for f in frames if len(f)]
-    if state.exists:
-        ids, us, ips, kinds, done_until = state.get
-        parts.insert(0, pd.DataFrame({"event_id": list(ids), "us": list(us), "ip": list(ips),
-                                      "event_type": list(kinds)}))
-    else:
-        done_until = np.iinfo(np.int64).min
-    if not parts:
-        return pd.DataFrame(columns=["event_id", "us", "ip", "event_type"]), done_until
-    buf = pd.concat([p[["event_id", "us", "ip", "event_type"]] for p in parts], ignore_index=True)
-    buf = buf.drop_duplicates("event_id").sort_values(["us", "event_id"], kind="stable").reset_index(drop=True)
-    return buf, done_until
-
-
-def _save(state, buf: pd.DataFrame, done_until: int, next_due_us: int | None) -> None:
-    if buf.empty:
-        state.remove()
-        return
-    state.update((buf["event_id"].astype("int64").tolist(), buf["us"].astype("int64").tolist(),
-                  buf["ip"].tolist(), buf["event_type"].tolist(), int(done_until)))
-    if next_due_us is not None:
-        state.setTimeoutTimestamp(int(next_due_us // 1000) + 1)
-
-
-def _watermark_us(state) -> int:
-    wm = state.getCurrentWatermarkMs()
-    return int(wm) * 1000 if wm is not None and wm > 0 else np.iinfo(np.int64).min
-
-
-def _next_due(pending, wm: int, bucket: int, bucket_us: int) -> int | None:
-    """When this key must be called again: at its earliest pending result,
-    else at the end of its bucket; None once the watermark has passed the
-    bucket, since nothing can arrive for it any more."""
-    if len(pending):
-        return int(min(pending))
-    end = (bucket + 1) * bucket_us
-    return end if end > wm else None
-
-
-def _bursts(gap_us: int, min_count: int, bucket_us: int):
-    def fn(key, frames, state):
-        user, bucket = key[0], key[1]
-        if user is None:  # the end-of-input marker
-            for _ in frames:
-                pass
-            return
-        buf, done_until = _load(state, frames)
-        wm = _watermark_us(state)
-        us = buf["us"].to_numpy(dtype="int64")
-        out = []
-        if len(us):
-            lo = np.searchsorted(us, us - gap_us, side="left")
-            timers = us[lo] + gap_us
-            buf = buf.assign(timer=timers)
-            mine = (buf["timer"] // bucket_us) == bucket
-            ready = buf[mine & (buf["timer"] > done_until) & (buf["timer"] <= wm)]
-            for _, g in ready.groupby("timer", sort=True):
-                if len(g) >= min_count:
-                    first = g.sort_values(["us", "event_id"]).iloc[0]
-                    out.append((int(first["event_id"]), int(user), first["ip"],
-                                pd.Timestamp(int(first["us"]), unit="us", tz="UTC"), int(len(g))))
-            pending = buf.loc[mine & (buf["timer"] > wm), "timer"]
-            # A failure one gap back still needs the failures one more gap before it to find its timer.
-            buf = buf[buf["us"] >= wm - 2 * gap_us].drop(columns="timer")
-        else:
-            pending = []
-        next_due = _next_due(pending, wm, bucket, bucket_us)
-        if next_due is None:
-            buf = buf.iloc[0:0]
-        _save(state, buf, max(done_until, wm), next_due)
-        if out:
-            yield pd.DataFrame(out, columns=["event_id", "user_id", "ip", "ts", "fail_count"])
-    return fn
-
-
-def _pairs(within_us: int, bucket_us: int):
-    def fn(key, frames, state):
-        user, bucket = key[0], key[1]
-        if user is None:
-            for _ in frames:
-                pass
-            return
-        buf, done_until = _load(state, frames)
-        wm = _watermark_us(state)
-        out = []
-        if len(buf) > 1:
-            prev = buf.shift(1)
-            hit = ((buf["event_type"] == FAIL) & (prev["event_type"] == FAIL)
-                   & (buf["us"] - prev["us"] < within_us) & (buf["us"] < wm) & (buf["us"] >= done_until)
-                   & ((buf["us"] // bucket_us) == bucket))
-            for i in np.flatnonzero(hit.to_numpy()):
-                e1, e2 = buf.iloc[i - 1], buf.iloc[i]
-                out.append((int(user), int(e1["event_id"]), e1["ip"], int(e2["event_id"]), e2["ip"],
-                            pd.Timestamp(int(e2["us"]), unit="us", tz="UTC")))
-        before = buf[buf["us"] < wm]
-        if len(before) > 1:
-            buf = buf.iloc[len(before) - 1:]
-        mine = (buf["us"] // bucket_us) == bucket
-        next_due = _next_due(buf.loc[mine & (buf["us"] >= wm), "us"], wm, bucket, bucket_us)
-        if next_due is None:
-            buf = buf.iloc[0:0]
-        _save(state, buf.reset_index(drop=True), max(done_until, wm), next_due)
-        if out:
-            yield pd.DataFrame(out, columns=["user_id", "first_event_id", "first_ip", "second_event_id",
-                                             "second_ip", "second_ts"])
-    return fn
-
-
-def _with_buckets(rows: DataFrame, horizon_us: int, bucket_us: int) -> DataFrame:
-    """Key rows by time bucket, copying each into every later bucket that
-    starts within ``horizon_us`` after it; a hot user's state is then
-    spread over one key per bucket."""
-    us = F.col("us")
-    own = F.floor(us / F.lit(bucket_us)).cast("long")
-    reach = F.floor((us + F.lit(horizon_us)) / F.lit(bucket_us)).cast("long")
-    return rows.withColumn("bucket", F.explode(F.sequence(own, reach)))
-
-
-def _prepared(logins: DataFrame, allowed_lateness: str, only_failures: bool) -> DataFrame:
-    rows = logins
-    if only_failures:
-        rows = rows.where((F.col("event_type") == FAIL) | F.col("user_id").isNull())
-    return (rows.withWatermark("ts", allowed_lateness)
-            .select("user_id", "event_id", F.unix_micros("ts").alias("us"), "ts", "ip", "event_type"))
-
-
-def _start_stateful(rows: DataFrame, fn, schema: str, work: str, trigger: dict | None):
-    out = (rows.groupBy("user_id", "bucket")
-           .applyInPandasWithState(fn, schema, BUFFER_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
-    return [out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
-            .option("checkpointLocation", f"{work}/checkpoint").trigger(**(trigger or {"availableNow": True}))
-            .start()]
-
-
-def failure_burst_queries(logins: DataFrame, work: str, allowed_lateness: str = "7 days", gap_seconds: int = 2,
-                          min_count: int = 2, bucket_seconds: int = 3600, trigger: dict | None = None) -> list:
-    """Start failure-burst alerts over any login stream; alerts go to ``<work>/out``.
-
-    State is keyed by user and hour.  A timer's failures lie within one
-    gap before it, and each failure's timer depends on failures one more
-    gap back, so copies reach two gaps into the next hour; each timer is
-    emitted by the key of the hour it falls in.  Rows without a user are
-    control rows and give no output.
-    """
-    gap_us, bucket_us = gap_seconds * 1_000_000, bucket_seconds * 1_000_000
-    rows = _with_buckets(_prepared(logins, allowed_lateness, True), 2 * gap_us, bucket_us)
-    return _start_stateful(rows, _bursts(gap_us, min_count, bucket_us), ALERT_SCHEMA, work, trigger)
+from logweave.streaming.runner import run_available
+
+HOUR = 3_600_000_000
+
 
+def _hour(ts: str, shift_us: int = 0) -> Column:
+    """Hours since 1970 of a time moved by some microseconds."""
+    return F.floor((F.unix_micros(ts) + shift_us) / F.lit(HOUR)).cast("long")
 
-def consecutive_failure_queries(logins: DataFrame, work: str, allowed_lateness: str = "7 days",
-                                within_seconds: int = 2, bucket_seconds: int = 3600,
-                                trigger: dict | None = None) -> list:
-    """Start adjacent-failure pairs over any login stream; pairs go to ``<work>/out``.
 
-    State is keyed by user and hour; events within ``within`` of an hour's
-    start are copied into it, so the second event of every pair finds its
-    predecessor under its own key.
+def pattern_query(logins: DataFrame, work: str, find: Callable[[DataFrame], DataFrame], result_time: str,
+                  reach_seconds: int, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the results of a batch operator up to date over any login stream.
+
+    ``find`` turns login events into results dated by the column
+    ``result_time``.  An event may only change results dated within
+    ``reach_seconds`` of it, and a result may only depend on events as
+    near.  ``latest_results`` reads the current results below ``work``.
+    """
+    reach = reach_seconds * 1_000_000
+    events = f"{work}/events"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        dated = batch.where("ts is not null")
+        around = F.explode(F.array(_hour("ts", -reach), _hour("ts"), _hour("ts", reach)))
+        hours = sorted(row[0] for row in dated.select(around).distinct().collect())
+        if not hours:
+            return
+        dated.withColumn("hour", _hour("ts")).write.mode("append").partitionBy("hour").parquet(events)
+        # Only folders of these hours and their neighbours are listed.
+        named = sorted({str(hour + step) for hour in hours for step in (-1, 0, 1)})
+        stored = spark.read.schema(batch.schema).parquet(f"{events}/hour={{{','.join(named)}}}")
+        near = stored.where(_hour("ts").isin(hours) | _hour("ts", -reach).isin(hours) | _hour("ts", reach).isin(hours))
+        found = find(near).withColumn("hour", _hour(result_time)).where(F.col("hour").isin(hours))
+        # One row without a result for each hour shows that the hour was computed, even if it has none left.
+        computed = spark.createDataFrame([(hour,) for hour in hours], "hour long")
+        results = found.unionByName(computed, allowMissingColumns=True).withColumn("batch", F.lit(batch_id).cast("long"))
+        results.write.mode("append").parquet(f"{work}/results")
+
+    return (logins.writeStream.foreachBatch(update).option("checkpointLocation", f"{work}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def latest_results(spark: SparkSession, work: str, result_time: str) -> DataFrame:
+    """Each hour's results as its last micro-batch left them."""
+    results = spark.read.parquet(f"{work}/results")
+    last = results.groupBy("hour").agg(F.max("batch").alias("batch"))
+    return results.join(last, ["hour", "batch"]).where(F.col(result_time).isNotNull()).drop("hour", "batch").distinct()
+
+
+def failure_burst_query(logins: DataFrame, work: str, gap_seconds: int = 2, min_count: int = 2,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Keep failure bursts up to date; ``latest_results(spark, work, "ts")`` reads them.
+
+    A burst is dated by its first failure.  Its timer rings one gap later,
+    and which failures set that timer depends on those one more gap back.
     """
-    within_us, bucket_us = within_seconds * 1_000_000, bucket_seconds * 1_000_000
-    rows = _with_buckets(_prepared(logins, allowed_lateness, False), within_us, bucket_us)
-    return _start_stateful(rows, _pairs(within_us, bucket_us), PAIR_SCHEMA, work, trigger)
+    return pattern_query(logins, work, lambda e: patterns.failure_bursts(e, gap_seconds, min_count), "ts",
+                         3 * gap_seconds, trigger)
+
+
+def consecutive_failure_query(logins: DataFrame, work: str, within_seconds: int = 2,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Keep adjacent failure pairs up to date; ``latest_results(spark, work, "second_ts")`` reads them."""
+    return pattern_query(logins, work, lambda e: patterns.consecutive_failures(e, within_seconds), "second_ts",
+                         within_seconds, trigger)
 
 
-def _replay(spark: SparkSession, data_dir: str, work: str, max_files_per_trigger: int | None,
-            end_of_input: bool, start, schema: str) -> DataFrame:
-    source = stream_table(spark, data_dir, "login_events", max_files_per_trigger)
-    end = EndOfInput(spark, f"{work}/end_of_input", source.schema, (-1, None, "", "end", END_OF_INPUT_TIME))
-    stream = source.unionByName(end.stream())
-    drain(lambda: start(stream), end if end_of_input else None, input_complete=max_files_per_trigger is None)
-    return spark.read.parquet(f"{work}/out") if end_of_input else spark.createDataFrame([], schema)
+def sequence_query(logins: DataFrame, work: str, steps: list[str], within_seconds: int,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Keep runs of given steps up to date; ``latest_results(spark, work, "last_ts")`` reads them."""
+    return pattern_query(logins, work, lambda e: patterns.match_sequence(e, steps, within_seconds), "last_ts",
+                         within_seconds, trigger)
 
 
 def login_fail_alerts_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                             allowed_lateness: str = "7 days", gap_seconds: int = 2, min_count: int = 2,
-                             max_files_per_trigger: int | None = None, bucket_seconds: int = 3600,
-                             end_of_input: bool = True) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Failure bursts per two-second timer from ``login_events`` read as a stream."""
     work = work or new_work_dir(spark, "login_fail_alerts_stream")
-    return _replay(spark, data_dir, work, max_files_per_trigger, end_of_input,
-                   lambda s: failure_burst_queries(s, work, allowed_lateness, gap_seconds, min_count,
-                                                   bucket_seconds), ALERT_SCHEMA)
+    run_available(failure_burst_query(stream_table(spark, data_dir, "login_events", max_files_per_trigger), work))
+    return latest_results(spark, work, "ts")
 
 
 def consecutive_login_failures_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                                      allowed_lateness: str = "7 days", within_seconds: int = 2,
-                                      max_files_per_trigger: int | None = None,
-                                      bucket_seconds: int = 3600, end_of_input: bool = True) -> DataFrame:
+                                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Adjacent failure pairs from ``login_events`` read as a stream."""
     work = work or new_work_dir(spark, "consecutive_login_failures_stream")
-    return _replay(spark, data_dir, work, max_files_per_trigger, end_of_input,
-                   lambda s: consecutive_failure_queries(s, work, allowed_lateness, within_seconds,
-                                                         bucket_seconds), PAIR_SCHEMA)
+    run_available(consecutive_failure_query(stream_table(spark, data_dir, "login_events", max_files_per_trigger), work))
+    return latest_results(spark, work, "second_ts")

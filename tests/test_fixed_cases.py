@@ -86,6 +86,19 @@ def test_consecutive_failure_cases(spark):
         assert got == want, events
 
 
+def test_sequences_of_any_steps(spark):
+    # Made-up attempts of one user, ids rising.
+    events = [("fail", 0), ("fail", 0), ("fail", 1), ("success", 1), ("FAIL", 1.5), ("success", 2)]
+    logins = _logins(spark, events)
+    found = lambda steps, within: sorted(tuple(r.event_ids) for r in patterns.match_sequence(logins, steps, within).collect())
+    ids = [r.event_id for r in logins.orderBy("event_id").collect()]
+    assert found(["fail", "fail", "success"], 2) == [tuple(ids[1:4])]
+    assert found(["fail"] * 3 + ["success"], 1) == [] and found(["fail"] * 3 + ["success"], 2) == [tuple(ids[:4])]
+    assert found(["success"], 1) == [(ids[3],), (ids[5],)]
+    pairs = {(r.first_event_id, r.second_event_id) for r in patterns.consecutive_failures(logins).collect()}
+    assert set(found(["fail", "fail"], 2)) == pairs
+
+
 def test_patterns_across_bucket_edges_match_unbucketed(spark):
     # Made-up bursts straddling the one-hour bucket edge, with a repeated delivery.
     events = [("fail", 3598.5), ("fail", 3599.9), ("fail", 3600.4), ("success", 3601), ("fail", 3601.2),

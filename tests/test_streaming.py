@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 from compare import spark_rows
 
 from logweave.operators import patterns, trending
+from logweave.sources.tables import stream_table
 from logweave.streaming import patterns as stream_patterns
 from logweave.streaming import trending as stream_trending
+from logweave.streaming.runner import run_available
 
 LOGIN_SCHEMA = "event_id long, user_id long, ip string, event_type string, ts timestamp"
 LOGIN_ARROW = pa.schema([("event_id", pa.int64()), ("user_id", pa.int64()), ("ip", pa.string()),
@@ -58,32 +60,6 @@ def _shuffle_some(rows, seed=3):
     return rows
 
 
-def test_login_streams_equal_batch_across_batches_and_restart(spark, tmp_path):
-    rows = _shuffle_some(_made_up_logins())
-    folder = _logins_folder(spark, tmp_path, rows, 4)
-    batch_df = spark.createDataFrame(rows, LOGIN_SCHEMA)
-    work = str(tmp_path / "alerts")
-    got = stream_patterns.login_fail_alerts_stream(spark, folder, work=work, allowed_lateness="1 day",
-                                                   max_files_per_trigger=1)
-    assert spark_rows(got) == spark_rows(patterns.failure_bursts(batch_df))
-    work = str(tmp_path / "pairs")
-    got = stream_patterns.consecutive_login_failures_stream(spark, folder, work=work, allowed_lateness="1 day",
-                                                            max_files_per_trigger=1)
-    assert spark_rows(got) == spark_rows(patterns.consecutive_failures(batch_df))
-
-
-def test_login_streams_emit_before_end_with_short_lateness(spark, tmp_path):
-    rows = sorted(_made_up_logins(seed=11), key=lambda r: r[4])
-    folder = _logins_folder(spark, tmp_path, rows, 5)
-    batch_df = spark.createDataFrame(rows, LOGIN_SCHEMA)
-    got = stream_patterns.login_fail_alerts_stream(spark, folder, work=str(tmp_path / "a"),
-                                                   allowed_lateness="5 seconds", max_files_per_trigger=1)
-    assert spark_rows(got) == spark_rows(patterns.failure_bursts(batch_df))
-    got = stream_patterns.consecutive_login_failures_stream(spark, folder, work=str(tmp_path / "p"),
-                                                            allowed_lateness="5 seconds", max_files_per_trigger=1)
-    assert spark_rows(got) == spark_rows(patterns.consecutive_failures(batch_df))
-
-
 def test_hot_items_stream_bounds_with_late_rows(spark, tmp_path):
     # Made-up views over three hours; two rows arrive two hours late.
     rows = [(1, 100 + (i % 4), 1, "pv", BASE + dt.timedelta(minutes=i)) for i in range(180)]
@@ -104,19 +80,6 @@ def test_hot_items_stream_bounds_with_late_rows(spark, tmp_path):
     assert {r for r in got if r[0] in late_windows} == {r for r in on_time if r[0] in late_windows}
 
 
-def test_login_streams_with_small_buckets_equal_batch(spark, tmp_path):
-    rows = _shuffle_some(_made_up_logins(seed=5))
-    folder = _logins_folder(spark, tmp_path, rows, 3)
-    batch_df = spark.createDataFrame(rows, LOGIN_SCHEMA)
-    got = stream_patterns.login_fail_alerts_stream(spark, folder, work=str(tmp_path / "a"), allowed_lateness="1 day",
-                                                   max_files_per_trigger=1, bucket_seconds=3)
-    assert spark_rows(got) == spark_rows(patterns.failure_bursts(batch_df))
-    got = stream_patterns.consecutive_login_failures_stream(spark, folder, work=str(tmp_path / "p"),
-                                                            allowed_lateness="1 day", max_files_per_trigger=1,
-                                                            bucket_seconds=2)
-    assert spark_rows(got) == spark_rows(patterns.consecutive_failures(batch_df))
-
-
 FEED_ARROW = pa.schema([("feed_partition", pa.int32()), ("feed_offset", pa.int64()), ("value", pa.string()),
                         ("broker_ts", pa.timestamp("us", tz="UTC"))])
 
@@ -162,19 +125,28 @@ def test_app_ingest_stream_restart_writes_each_line_once(spark, tmp_path):
     assert got == want
 
 
-def test_login_streams_restart_midway_without_loss_or_repeats(spark, tmp_path):
-    rows = _shuffle_some(_made_up_logins(seed=21))
-    half = len(rows) // 2
-    folder = tmp_path / "data"
-    folder.mkdir()
-    _write_parquet(folder / "login_events.parquet", rows[:half], LOGIN_ARROW)
-    batch_df = spark.createDataFrame(rows, LOGIN_SCHEMA)
+def test_login_streams_keep_up_with_late_rows_repeats_and_a_restart(spark, tmp_path):
+    # Made-up attempts; one that completes a burst arrives ten days late, one that breaks a pair an hour late.
+    rows = [r for r in _shuffle_some(_made_up_logins(seed=21)) if r[0] != 3]
+    late = BASE + dt.timedelta(days=10)
+    rows[:0] = [(9001, 1, "a", "fail", BASE), (9002, 2, "a", "fail", BASE + dt.timedelta(seconds=3599)),
+                (9003, 2, "a", "fail", BASE + dt.timedelta(seconds=3600, milliseconds=500))]
+    rows += [(9010, 1, "b", "fail", late), (9004, 1, "a", "fail", BASE + dt.timedelta(seconds=1)),
+             (9005, 2, "a", "success", BASE + dt.timedelta(seconds=3600)), (9010, 1, "b", "fail", late), (9011, 1, "b", "success", late)]
+    folder = _logins_folder(spark, tmp_path, rows[:300], 2)
+    guessed = lambda df: patterns.match_sequence(df, ["fail", "success"], 2)
+
+    def guesses(spark, folder, work, max_files_per_trigger=1):
+        stream = stream_table(spark, folder, "login_events", max_files_per_trigger)
+        run_available(stream_patterns.sequence_query(stream, work, ["fail", "success"], 2))
+        return stream_patterns.latest_results(spark, work, "last_ts")
+
     jobs = [(stream_patterns.login_fail_alerts_stream, patterns.failure_bursts),
-            (stream_patterns.consecutive_login_failures_stream, patterns.consecutive_failures)]
-    works = [str(tmp_path / f"w{i}") for i in range(len(jobs))]
-    for (job, _), work in zip(jobs, works):
-        job(spark, str(folder), work=work, allowed_lateness="1 day", end_of_input=False)
-    _write_parquet(folder / "login_events_001.parquet", rows[half:], LOGIN_ARROW)
-    for (job, batch), work in zip(jobs, works):
-        got = spark_rows(job(spark, str(folder), work=work, allowed_lateness="1 day"))
-        assert got == spark_rows(batch(batch_df)), job.__name__
+            (stream_patterns.consecutive_login_failures_stream, patterns.consecutive_failures), (guesses, guessed)]
+    for seen in (rows[:300], rows):
+        if len(seen) > 300:
+            _write_parquet(tmp_path / "data" / "login_events_009.parquet", rows[300:], LOGIN_ARROW)
+        every = spark.createDataFrame(seen, LOGIN_SCHEMA)
+        for number, (job, batch) in enumerate(jobs):
+            got = job(spark, folder, work=str(tmp_path / f"w{number}"), max_files_per_trigger=1)
+            assert spark_rows(got) == spark_rows(batch(every)) and got.count()
