@@ -8,7 +8,7 @@ row key to the child's name as cached by the parent.
 Writes append cells; reads resolve each cell to its highest version, so a
 put to one cell never removes another cell of the row.  Reports and tree
 walks are joins and aggregates over the resolved rows — no lookups per
-row — and tree walks advance one level per step over the whole table.
+row — and tree walks double their reach with every step over the table.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.text import try_cast
-from logweave.session import cut_lineage
+from logweave.session import cut_lineage, store
 
 INFO = "deptinfo"
 CHILDREN = "childdeptinfo"
@@ -26,8 +26,6 @@ PARENT = "super"
 # Placeholder for a missing parent or an empty child list ("none").
 NONE_TEXT = "无"
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
-# Applied moves between two materialisations of the node table in the checkpoint folder.
-CHECKPOINT_EVERY = 8
 
 
 def merge_cells(cells: DataFrame) -> DataFrame:
@@ -158,34 +156,44 @@ def nodes(row_table: DataFrame) -> DataFrame:
             .select("row_key", "dname", "parent_key"))
 
 
+def ancestry(node_table: DataFrame) -> DataFrame:
+    """Every node's ancestors: ``row_key, dname, parent_key, chain, cyclic``.
+
+    ``chain`` has the key and name of each ancestor, the farthest first and
+    the parent last.  Each step joins a node's chain with the chain of the
+    farthest ancestor known so far, which doubles its length, so a tree of
+    a thousand levels takes ten steps.  On and below a parent cycle chains
+    stop once they hold the whole cycle, and ``cyclic`` is true.
+    """
+    names = node_table.select(F.col("row_key").alias("parent_key"), F.coalesce("dname", F.lit("")).alias("name"))
+    link = F.struct(F.col("parent_key").alias("key"), "name")
+    found = cut_lineage(node_table.join(names, "parent_key", "left").select(
+        "row_key", "dname", "parent_key", F.when(F.col("parent_key").isNotNull(), F.array(link)).otherwise(
+            F.array().cast("array<struct<key:string,name:string>>")).alias("chain"),
+        F.col("parent_key").alias("top"), (F.col("parent_key") == F.col("row_key")).alias("cyclic")))
+    found = found.withColumn("cyclic", F.coalesce("cyclic", F.lit(False)))
+    while not found.where("top is not null").isEmpty():
+        above = found.select(F.col("row_key").alias("top"), F.col("chain").alias("_chain"), F.col("top").alias("_top"),
+                             F.col("cyclic").alias("_cyclic"))
+        longer = found.where("top is not null").join(above, "top").withColumn("chain", F.concat("_chain", "chain"))
+        keys = F.col("chain.key")
+        repeats = F.col("cyclic") | F.col("_cyclic") | F.array_contains(keys, F.col("row_key")) | (
+            F.size(F.array_distinct(keys)) < F.size(keys))
+        longer = longer.withColumn("cyclic", repeats).withColumn("top", F.when(~F.col("cyclic"), F.col("_top")))
+        found = cut_lineage(found.where("top is null").unionByName(longer.select(*found.columns)))
+    return found.drop("top")
+
+
 def tree_walk(node_table: DataFrame) -> DataFrame:
-    """Walk down from the roots one level per step.
+    """``row_key, root_key, path, depth, ancestors`` for every node below a root.
 
-    Returns ``row_key, root_key, path, depth, ancestors`` for every node
-    reachable from a root (``ancestors`` lists keys from the root to the
-    parent).  Nodes on or below a parent cycle are never reached and are
-    absent.  Each level is materialised in the checkpoint folder, so a
-    step reads the previous level only and lineage stays one step long.
+    ``ancestors`` lists keys from the root to the parent.  Nodes on or
+    below a parent cycle have no root and are absent.
     """
-    frontier = cut_lineage(node_table.where(F.col("parent_key").isNull()).select(
-        "row_key", F.col("row_key").alias("root_key"), F.coalesce("dname", F.lit("")).alias("path"),
-        F.lit(1).alias("depth"), F.array().cast("array<string>").alias("ancestors")))
-    levels = [frontier]
-    while True:
-        up = frontier.select(F.col("row_key").alias("parent_key"), "root_key", F.col("path").alias("_pp"),
-                             F.col("depth").alias("_pd"), F.col("ancestors").alias("_pa"))
-        step = node_table.join(up, "parent_key").select(
-            "row_key", "root_key", F.concat("_pp", F.lit("/"), F.coalesce("dname", F.lit(""))).alias("path"),
-            (F.col("_pd") + 1).alias("depth"), F.concat("_pa", F.array("parent_key")).alias("ancestors"))
-        step = cut_lineage(step)
-        if step.isEmpty():
-            break
-        levels.append(step)
-        frontier = step
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+    names = F.concat(F.col("chain.name"), F.array(F.coalesce("dname", F.lit(""))))
+    return ancestry(node_table).where(~F.col("cyclic")).select(
+        "row_key", F.coalesce(F.get("chain", F.lit(0))["key"], "row_key").alias("root_key"), F.array_join(names, "/").alias("path"),
+        (F.size("chain") + 1).alias("depth"), F.col("chain.key").alias("ancestors"))
 
 
 def subtree_sizes(node_table: DataFrame, walk: DataFrame | None = None) -> DataFrame:
@@ -204,101 +212,128 @@ def paths(node_table: DataFrame, walk: DataFrame | None = None) -> DataFrame:
     return node_table.select("row_key").join(walk.select("row_key", "root_key", "path"), "row_key", "left")
 
 
+def _from_last(keys: Column, key: Column) -> Column:
+    """The part of an array from the last place of ``key`` on."""
+    place = F.array_position(F.reverse(keys), key).cast("int")
+    return F.slice(keys, F.size(keys) - place + 1, place)
+
+
 def move_state(row_table: DataFrame) -> DataFrame:
     """Nodes for re-parenting.
 
     ``node`` is the node's key before any move and stays its identity;
-    ``row_key`` and ``level`` are current; ``parent`` and ``anc`` (root
-    first) name other nodes by identity.
+    ``row_key`` and ``level`` are current; ``parent``, ``tree`` (the root)
+    and ``anc`` (root first) name other nodes by identity.  A parent cycle
+    counts as a tree whose root is the smallest key on it; nodes on it hold
+    the whole cycle, from that root down, as ``loop``.
     """
-    node_table = nodes(row_table)
-    walk = tree_walk(node_table).select("row_key", F.col("ancestors").alias("anc"))
-    return (node_table.join(walk, "row_key", "left").select(
+    none = F.lit(None).cast("array<string>")
+    found = ancestry(nodes(row_table)).withColumn("keys", F.col("chain.key")).drop("chain")
+    whole = found.where(~F.col("cyclic")).select("row_key", "dname", "parent_key", F.col("keys").alias("anc"),
+                                                F.coalesce(F.get("keys", F.lit(0)), "row_key").alias("tree"), none.alias("loop"))
+    cyclic = found.where("cyclic")
+    ring = cyclic.where(F.array_contains("keys", F.col("row_key"))).select("row_key", "keys", F.array_min("keys").alias("tree"))
+    loops = ring.where("row_key = tree").select("tree", _from_last(F.col("keys"), F.col("tree")).alias("ring"))
+    members = ring.select(F.col("row_key").alias("far"), "tree")
+    below = cyclic.withColumn("far", F.get("keys", F.lit(0))).join(members, "far").join(loops, "tree").select(
+        "row_key", "dname", "parent_key",
+        F.when(F.col("row_key") == F.col("tree"), F.array().cast("array<string>")).otherwise(
+            _from_last(F.col("keys"), F.col("tree"))).alias("anc"),
+        "tree", F.when(F.array_contains("ring", F.col("row_key")), F.col("ring")).alias("loop"))
+    return whole.unionByName(below).select(
         F.col("row_key").alias("node"), node_id(F.col("row_key")).alias("id"), "row_key",
-        _key_level(F.col("row_key")).alias("level"), "dname", F.col("parent_key").alias("parent"), "anc"))
+        _key_level(F.col("row_key")).alias("level"), "dname", F.col("parent_key").alias("parent"), "anc", "tree", "loop")
 
 
-def _move_one(state: DataFrame, key: str, new_parent_key: str, ids_unique: bool = False):
-    """Check one move against the current state; return (new_state or None, reason).
+def _judge_moves(pending: DataFrame, state: DataFrame, ids_unique: bool) -> DataFrame:
+    """All requests with ``turn``, whether theirs has come, what moving needs, and the reason to reject them.
 
-    With ``ids_unique`` no new key can be taken: a key is the level and
-    the id, and the only node with a moved node's id is that node.
+    Ids never change, so with unique ids a request concerns the trees of the
+    two nodes with its ids, whatever their keys are now.  Its turn has come
+    when no earlier request concerns either tree.  Otherwise requests take
+    their turns one by one.
     """
-    found = {r["row_key"]: r for r in state.where(F.col("row_key").isin(key, new_parent_key))
-             .select("row_key", "node", "level", "anc").collect()}
-    x, p = found.get(key), found.get(new_parent_key)
-    if x is None:
-        return None, "department does not exist"
-    if p is None:
-        return None, "new parent does not exist"
-    if p["node"] == x["node"] or x["node"] in (p["anc"] or []):
-        return None, "new parent is the department or one of its descendants"
-    if p["level"] is None:
-        return None, "new parent key has no level"
-    x_depth = len(x["anc"] or [])
-    in_sub = (F.col("node") == x["node"]) | F.coalesce(F.array_contains("anc", x["node"]), F.lit(False))
-    new_level = F.lit(p["level"] + 1 - x_depth) + F.coalesce(F.size("anc"), F.lit(0))
-    new_key = F.concat(new_level.cast("string"), F.lit("_"), F.col("id"))
-    if not ids_unique:
-        moved = state.where(in_sub).select(new_key.alias("_nk"))
-        others = state.where(~in_sub).select(F.col("row_key").alias("_nk"))
-        if not moved.join(others, "_nk", "left_semi").isEmpty():
-            return None, "a new key is taken by another department"
-    p_anc = F.array(*[F.lit(a) for a in (p["anc"] or [])], F.lit(p["node"]))
-    tail = F.slice(F.coalesce("anc", F.array().cast("array<string>")), x_depth + 1,
-                   F.greatest(F.coalesce(F.size("anc"), F.lit(0)) - x_depth, F.lit(0)))
-    updated = state.select(
-        "node", "id",
-        F.when(in_sub, new_key).otherwise(F.col("row_key")).alias("row_key"),
-        F.when(in_sub, new_level).otherwise(F.col("level")).alias("level"),
-        "dname",
-        F.when(F.col("node") == x["node"], F.lit(p["node"])).otherwise(F.col("parent")).alias("parent"),
-        F.when(in_sub, F.concat(p_anc, tail)).otherwise(F.col("anc")).alias("anc"))
-    return updated, None
+    def side(name: str, key: str) -> tuple[DataFrame, Column]:
+        columns = state.select(*(F.col(c).alias(f"{name}_{c}") for c in ("node", "id", "row_key", "level", "anc", "tree", "loop")))
+        return columns, (F.col(f"{name}_id") == node_id(F.col(key))) if ids_unique else (F.col(f"{name}_row_key") == F.col(key))
+
+    (x, x_is), (p, p_is) = side("x", "row_key"), side("p", "new_parent_key")
+    known = pending.join(x, x_is, "left").join(p, p_is, "left")
+    if ids_unique:
+        touched = known.where("x_node is not null and p_node is not null").select(
+            "move_id", F.explode(F.array("x_tree", "p_tree")).alias("tree"))
+        first = touched.groupBy("tree").agg(F.min("move_id").alias("first"))
+        waiting = touched.join(first, "tree").where("move_id > first").select("move_id", F.lit(False).alias("turn")).distinct()
+    else:
+        waiting = pending.select("move_id", (F.col("move_id") == pending.agg(F.min("move_id")).first()[0]).alias("turn"))
+    known = known.join(waiting, "move_id", "left")
+    inside = ((F.col("p_node") == F.col("x_node")) | F.array_contains("p_anc", F.col("x_node"))
+              | (F.col("x_loop").isNotNull() & (F.col("x_tree") == F.col("p_tree"))))
+    reason = (F.when(F.coalesce(F.col("x_row_key") != F.col("row_key"), F.lit(True)), "department does not exist")
+              .when(F.coalesce(F.col("p_row_key") != F.col("new_parent_key"), F.lit(True)), "new parent does not exist")
+              .when(inside, "new parent is the department or one of its descendants")
+              .when(F.col("p_level").isNull(), "new parent key has no level"))
+    return known.select("move_id", "row_key", "new_parent_key", "x_node", "x_tree", "x_loop", "p_node", "p_tree", "p_level",
+                        "p_anc", reason.alias("reason"), F.coalesce("turn", F.lit(True)).alias("turn"))
+
+
+def _apply_moves(state: DataFrame, moves: DataFrame) -> DataFrame:
+    """Move the subtrees of at most one request per tree, all in one update."""
+    x = F.col("x_node")
+    below = F.array_contains("anc", x)
+    moved = F.coalesce((F.col("node") == x) | below | F.col("x_loop").isNotNull(), F.lit(False))
+    # The nodes from the moved one down to the parent; round the cycle if the moved node lies on one.
+    way = (F.when(F.col("node") == x, F.array().cast("array<string>")).when(below, _from_last(F.col("anc"), x))
+           .otherwise(F.concat(_from_last(F.col("x_loop"), x), "anc")))
+    level = F.col("p_level") + 1 + F.size(way)
+    change = {"row_key": F.concat(level.cast("string"), F.lit("_"), F.col("id")), "level": level,
+              "anc": F.concat("p_anc", F.array("p_node"), way), "tree": F.col("p_tree"), "loop": F.lit(None).cast("array<string>")}
+    plan = moves.select("x_node", F.col("x_tree").alias("_tree"), "x_loop", "p_node", "p_tree", "p_level", "p_anc")
+    joined = state.join(plan, state["tree"] == plan["_tree"], "left")
+    return joined.select(
+        "node", "id", "dname", F.when(F.col("node") == x, F.col("p_node")).otherwise(F.col("parent")).alias("parent"),
+        *(F.when(moved, new).otherwise(F.col(name)).alias(name) for name, new in change.items()))
 
 
 def move_subtrees(row_table: DataFrame, moves: DataFrame):
-    """Apply re-parenting requests in ``move_id`` order, each to the previous result.
+    """Apply re-parenting requests in ``move_id`` order, each to the result of those before.
 
-    Requests are inherently sequential: whether one applies depends on the
-    keys and ancestry left by the ones before.  Spark's driver walks the
-    request list in order, reading two rows per request; each applied
-    move is one distributed update of the node table, materialised in the
-    checkpoint folder.  A move is rejected if the department or the new
-    parent does not exist, if the parent lies in the moved subtree, or if
-    a new key is taken.
+    Requests that concern different trees do not affect each other.  Each
+    round takes all requests that come first for both trees they concern,
+    and applies them together as one update of the node table; rounds go on
+    until no request is left.  Requests, log and nodes stay tables.  A move
+    is rejected if the department or the new parent does not exist, if the
+    parent lies in the moved subtree, or if a new key is taken.
 
     Returns ``(start, final, log)``: the node table before and after the
     moves (``node`` is a node's key before any move, its stable identity)
     and one log row per request with its status and reason.
     """
-    spark = row_table.sparkSession
-    start = cut_lineage(move_state(row_table))
-    # Moves change levels, never ids, so this holds for every step.
+    start = store(move_state(row_table))
+    # Moves change levels, never ids, so this holds for every round; a new key can then only be the node's own.
     ids_unique = start.groupBy("id").count().where(F.col("count") > 1).isEmpty()
-    state, applied, stale = start, 0, None
-    log = []
-    for m in moves.select("move_id", "row_key", "new_parent_key").orderBy("move_id").toLocalIterator():
-        new_state, reason = _move_one(state, m["row_key"], m["new_parent_key"], ids_unique)
-        if new_state is not None:
-            applied += 1
-            # Keep each step in memory (filled by the next request's lookup);
-            # every few steps write it to the checkpoint folder, which also
-            # cuts the plan's lineage.  A step's cache is released once the
-            # step after it has been filled from it.
-            new_state = cut_lineage(new_state) if applied % CHECKPOINT_EVERY == 0 else new_state.persist()
-            if stale is not None:
-                stale.unpersist()
-            stale = state if state is not start else None
-            state = new_state
-        log.append((m["move_id"], m["row_key"], m["new_parent_key"],
-                    "applied" if reason is None else "rejected", reason))
-    log_df = spark.createDataFrame(
-        log, "move_id long, row_key string, new_parent_key string, status string, reason string")
+    requests = ("move_id", "row_key", "new_parent_key")
+    state, pending, judged, left = start, moves.select(*requests), [], True
+    while left:
+        found = store(_judge_moves(pending, state, ids_unique))
+        now, pending = found.where("turn"), found.where("not turn").select(*requests)
+        applied, left = found.agg(F.count_if(F.expr("turn and reason is null")), F.count_if(F.expr("not turn"))).first()
+        if applied:
+            after = store(_apply_moves(state, now.where("reason is null")))
+            if ids_unique or after.groupBy("row_key").count().where(F.col("count") > 1).isEmpty():
+                state = after
+            else:
+                now = now.withColumn("reason", F.lit("a new key is taken by another department"))
+        judged.append(now.select(*requests, "reason"))
+    log = moves.sparkSession.createDataFrame([], "move_id long, row_key string, new_parent_key string, reason string")
+    for part in judged:
+        log = log.unionByName(part)
+    log = log.select("move_id", "row_key", "new_parent_key",
+                     F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("status"), "reason")
     parents = state.select(F.col("node").alias("parent"), F.col("row_key").alias("parent_key"))
     final = state.join(parents, "parent", "left").select(
         "node", "row_key", F.col("dname").alias("name"), "parent", "parent_key")
-    return start, final, log_df
+    return start, final, log
 
 
 def rekeyed_cells(current: DataFrame, start: DataFrame, final: DataFrame) -> DataFrame:

@@ -91,3 +91,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """The same rows, written to the shared folder as a table and read from there.
+
+    Unlike a checkpoint, the result does not inherit what the optimizer had
+    derived about ``df``; over many steps that grows beyond measure.
+    """
+    path = new_work_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

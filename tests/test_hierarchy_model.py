@@ -1,8 +1,11 @@
 """Department jobs against a direct Python model of the same rules, on the data folders."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
+from logweave.operators import hierarchy
 from logweave.plans import departments
 
 
@@ -21,12 +24,10 @@ def _current(data_dir):
     return rows
 
 
-def _model_moves(data_dir):
-    rows = _current(data_dir)
+def _model_moves(rows, moves):
     node_key = {k: k for k in rows}  # node identity -> current key
     parent = {k: (r["super"] if r["super"] in rows else None) for k, r in rows.items()}
     name = {k: r["dname"] for k, r in rows.items()}
-    moves = sorted(pq.read_table(f"{data_dir}/dept_moves.parquet").to_pylist(), key=lambda m: m["move_id"])
 
     def by_key(key):
         return next((n for n, k in node_key.items() if k == key), None)
@@ -39,14 +40,19 @@ def _model_moves(data_dir):
             n = parent[n]
         return out
 
-    for m in moves:
+    def steps_up(n, x):
+        count = 0
+        while n != x:
+            n, count = parent[n], count + 1
+        return count
+
+    for m in sorted(moves, key=lambda m: m["move_id"]):
         x, p = by_key(m["row_key"]), by_key(m["new_parent_key"])
         if x is None or p is None or p == x or x in ancestors(p):
             continue
         sub = [n for n in node_key if n == x or x in ancestors(n)]
         level_p = int(node_key[p].split("_", 1)[0])
-        depth_x = len(ancestors(x))
-        new = {n: f"{level_p + 1 + len(ancestors(n)) - depth_x}_{node_key[n].split('_', 1)[1]}" for n in sub}
+        new = {n: f"{level_p + 1 + steps_up(n, x)}_{node_key[n].split('_', 1)[1]}" for n in sub}
         others = {node_key[n] for n in node_key if n not in new}
         if set(new.values()) & others:
             continue
@@ -59,4 +65,27 @@ def _model_moves(data_dir):
 def test_moves_match_model(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     got = {tuple(r) for r in departments.dept_move_subtree(spark, data_dir).collect()}
-    assert got == _model_moves(data_dir)
+    assert got == _model_moves(_current(data_dir), pq.read_table(f"{data_dir}/dept_moves.parquet").to_pylist())
+
+
+@pytest.mark.parametrize("repeated_ids", [False, True])
+def test_random_moves_match_model_with_cycles(spark, repeated_ids):
+    rng = random.Random(12)
+    keys = [f"{rng.randint(1, 4)}_{i % 30 if repeated_ids else i:03d}" for i in range(50)]
+    keys = sorted(set(keys))
+    rows = {k: {"dname": f"name {k}", "super": rng.choice(keys) if rng.random() < 0.6 else rng.choice([None, "ghost"])} for k in keys}
+    moves = [{"move_id": i, "row_key": rng.choice(keys), "new_parent_key": rng.choice(keys)} for i in range(5 if repeated_ids else 12)]
+    table = spark.createDataFrame([(k, r["dname"], r["super"], {}) for k, r in rows.items()],
+                                  "row_key string, dname string, super_key string, children map<string,string>")
+    requests = spark.createDataFrame([tuple(m.values()) for m in moves], "move_id long, row_key string, new_parent_key string")
+    _, final, log = hierarchy.move_subtrees(table, requests)
+    assert {tuple(r) for r in final.select("row_key", "name", "parent_key").collect()} == _model_moves(rows, moves)
+    assert sorted(r.move_id for r in log.collect()) == [m["move_id"] for m in moves]
+
+
+def test_a_long_chain_takes_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(hierarchy, "cut_lineage", lambda df: steps.append(1) or df.checkpoint())
+    chain = spark.range(1000).selectExpr("concat('1_', id) row_key", "'n' dname", "if(id = 0, null, concat('1_', id - 1)) parent_key")
+    walk = hierarchy.tree_walk(chain)
+    assert walk.agg({"depth": "max"}).first()[0] == 1000 and len(steps) <= 12
