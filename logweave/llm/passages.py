@@ -146,25 +146,31 @@ def text_key(df: DataFrame, id_column: str, text_column: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text_column), F.lit("")), F.col(id_column))
 
 
-def remove_repeats(df: DataFrame, id_column: str, text_column: str, length: int = LENGTH) -> DataFrame:
-    """Add ``n_bytes, n_removed, n_spans, kept`` (UTF-8 bytes) to every row.
-
-    Every byte covered by a string of ``length`` bytes that also starts anywhere else, in the same text
-    or another, is removed; strings are judged on the texts as given.  Null texts are empty.
-    Texts shorter than ``length`` stay whole.
-    """
-    keyed = df.withColumn("_key", text_key(df, id_column, text_column))
-    texts = keyed.select(F.col("_key").alias("key"), F.col(text_column).alias("text")).where(F.length("text") > 0)
-    spans = repeated_spans(texts, length).distinct().groupBy("key").agg(
-        F.collect_list(F.struct("first", "last")).alias("_spans")).withColumnRenamed("key", "_key")
+def cut_rows(df: DataFrame, id_column: str, text_column: str, length: int) -> DataFrame:
+    """Each row whole as ``row``, and what cutting its text gives as ``cut``."""
+    keyed = df.select(F.struct("*").alias("row"), text_key(df, id_column, text_column).alias("key"))
+    text = F.col("row").getField(text_column)
+    spans = repeated_spans(keyed.select("key", text.alias("text")).where(F.length("text") > 0), length).distinct().groupBy("key").agg(
+        F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([cut_text(_bytes(t), s, length) for t, s in zip(text, spans, strict=True)],
                             columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
     cut_all = F.pandas_udf(cut, "n_bytes long, n_removed long, n_spans long, kept binary")
-    joined = keyed.join(spans, "_key", "left").withColumn("_cut", cut_all(F.col(text_column), F.col("_spans")))
-    return joined.select(*(df[c] for c in df.columns), "_cut.*")
+    return keyed.join(spans, "key", "left").select("row", cut_all(text, F.col("spans")).alias("cut"))
+
+
+def remove_repeats(df: DataFrame, id_column: str, text_column: str, length: int = LENGTH) -> DataFrame:
+    """Add ``n_bytes, n_removed, n_spans, kept`` (UTF-8 bytes) to every row, in place of columns of these names.
+
+    Every byte covered by a string of ``length`` bytes that also starts anywhere else, in the same text
+    or another, is removed; strings are judged on the texts as given.  Null texts are empty.
+    Texts shorter than ``length`` stay whole.  Of a repeated row all copies lose their long passages.
+    """
+    added = ("n_bytes", "n_removed", "n_spans", "kept")
+    return cut_rows(df, id_column, text_column, length).select(
+        *(F.col("row").getField(c).alias(c) for c in df.columns if c not in added), "cut.*")
 
 
 def cut_text(data: np.ndarray, spans: list | None, length: int) -> tuple[int, int, int, bytes]:
@@ -178,11 +184,14 @@ def cut_text(data: np.ndarray, spans: list | None, length: int) -> tuple[int, in
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """All documents without their repeated passages; a character cut in half goes whole."""
-    cleaned = remove_repeats(docs, "doc_id", "text")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.pandas_udf(whole_characters, "string")("kept"))
-    return cleaned.withColumn("text", text).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents without their repeated passages; a character cut in half goes whole.
+
+    All columns stay, whatever their names; ``n_chars`` follows the text.
+    """
+    text = F.when(F.col("cut.n_removed") == 0, F.col("row.text")).otherwise(F.pandas_udf(whole_characters, "string")("cut.kept"))
+    cleaned = cut_rows(docs, "doc_id", "text", LENGTH).select("row", text.alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return cleaned.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def whole_characters(kept: pd.Series) -> pd.Series:

@@ -170,10 +170,14 @@ def mask(text: Column, found: Column) -> Column:
 
 
 def mask_documents(docs: DataFrame) -> DataFrame:
-    """All documents with their personal data masked and their length brought up to date."""
-    found = find_personal_data(docs, "text", "_found")
-    masked = found.withColumn("text", mask(F.col("text"), all_spans("_found")))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents with their personal data masked and their length brought up to date.
+
+    All other columns stay, whatever their names.
+    """
+    found = find_personal_data(docs.select(F.struct("*").alias("row"), "text"), "text")
+    masked = found.select("row", mask(F.col("text"), all_spans("personal_data")).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return masked.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,7 +167,8 @@ def similar_groups(docs: DataFrame, id_column: str, text_column: str,
     rows = set_combinations(docs, text_column, words, percent)
     shared = stored(rows.groupBy("combination").agg(F.min("set").alias("b"), F.max("set").alias("top"))
                     .where("b < top").select("combination", "b"))
-    candidates = rows.join(shared, "combination").where("set != b")
+    # Both sides grow with the documents, so neither is ever sent whole to every task.
+    candidates = rows.join(shared.hint("merge"), "combination").where("set != b")
     families = components(candidates.select(F.col("set").alias("a"), "b").distinct())
     families = stored(families.union(families.select("root", "root")).distinct().toDF("set", "family").join(holders, "set"))
     blocks = families.groupBy("family").agg(F.ceil(F.greatest(
@@ -182,10 +183,16 @@ def similar_groups(docs: DataFrame, id_column: str, text_column: str,
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of every group of similar ones, with all its columns."""
-    groups = similar_groups(docs, "doc_id", "text", words=KEEP_WORDS, percent=KEEP_PERCENT)
-    first = groups.where(F.col("id") == F.col("group")).select(F.col("id").alias("doc_id"))
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of every group of similar ones, with all its columns.
+
+    Of rows that repeat an id and a text one stays.  Rows without an id cannot be told apart by it,
+    so they are compared with nothing and stay.
+    """
+    named = docs.where("doc_id is not null")
+    groups = similar_groups(named, "doc_id", "text", words=KEEP_WORDS, percent=KEEP_PERCENT)
+    first = groups.where(F.col("id") == F.col("group")).select(F.col("id").alias("doc_id")).distinct()
+    kept = named.join(first, "doc_id", "left_semi").select(docs.columns)
+    return kept.unionByName(docs.where("doc_id is null")).dropDuplicates(["doc_id", "text"])
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
