@@ -7,6 +7,8 @@ and ``et`` (an array of events ``{ett, en, kv}``).
 JSON is parsed once per line into Spark's VARIANT type.  Field access on
 a variant is a binary lookup, and its type tags tell a JSON object from a
 string that merely looks like one, which the event expansion relies on.
+A variant holds numbers by value, so ``1.50`` would come back as ``1.5``.
+Numbers are therefore parsed as marked strings and unmarked on the way out.
 Everything runs in one stage with no shuffle; only ``pack_app_log``
 groups, and then by line, so each group holds one line's events.
 """
@@ -48,6 +50,29 @@ EVENT_PAYLOADS = {
 }
 
 
+#: Stands before a number that was parsed as a string.
+MARK = "\x01"
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+#: What may stand before the next number: whole strings, and anything but quotes, digits and minus signs.
+_UP_TO_NUMBER = r"""\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(""" + NUMBER + ")"
+
+
+def parse_exact(text: Column) -> Column:
+    """JSON text as a variant whose numbers keep their spelling; null unless it is one JSON value.
+
+    Of a repeated key the last value counts.
+    """
+    marked = F.regexp_replace(text, F.lit(f"(?s){_UP_TO_NUMBER}"), F.lit(f'$1"\\\\u0001$2"'))
+    # Within brackets, a second value after the first is an error or a second element.
+    held = F.try_parse_json(F.concat(F.lit("["), marked, F.lit("]")))
+    return F.when(F.try_variant_get(held, "$[1]", "variant").isNull(), F.try_variant_get(held, "$[0]", "variant"))
+
+
+def _unmarked(json_text: Column) -> Column:
+    """JSON text with its marked numbers as numbers again."""
+    return F.regexp_replace(json_text, F.lit(rf'"\\u0001({NUMBER})"'), F.lit("$1"))
+
+
 def _parts(value: Column) -> Column:
     return split_fields(value, r"\|")
 
@@ -120,7 +145,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def _envelope(value: Column) -> Column:
     """The JSON envelope of a line as a variant, null when not valid JSON."""
-    return F.try_parse_json(java_trim(F.get(_parts(value), 1)))
+    return parse_exact(java_trim(F.get(_parts(value), 1)))
 
 
 def tag_by_event(lines: DataFrame) -> DataFrame:
@@ -136,7 +161,9 @@ def tag_by_event(lines: DataFrame) -> DataFrame:
 
 def _variant_text(v: Column, path: str) -> Column:
     """A JSON value as text: strings as they are, other values as JSON text."""
-    return F.try_variant_get(v, path, "string")
+    text = F.try_variant_get(v, path, "string")
+    number = text.rlike(rf"^{MARK}{NUMBER}\z")
+    return F.when(number, F.substring(text, F.lit(2), F.length(text))).otherwise(_unmarked(text))
 
 
 def envelopes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -158,7 +185,7 @@ def envelopes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def _et_json(env: Column) -> Column:
     et = F.variant_get(env, "$.et", "variant")
-    return F.when(et.isNotNull() & ~F.is_variant_null(et), F.to_json(et))
+    return F.when(et.isNotNull() & ~F.is_variant_null(et), _unmarked(F.to_json(et)))
 
 
 BASE_FIELD_COLUMNS = COMMON_FIELDS + ["et", "server_time"]
@@ -219,9 +246,9 @@ def events(lines: DataFrame, keep_envelope: bool = False) -> DataFrame:
         cols += ["_line_id", F.variant_get(env, "$.ap", "variant").alias("_ap"),
                  F.variant_get(env, "$.cm", "variant").alias("_cm")]
     exploded = e.select(*cols, F.posexplode(arr).alias("_pos", "_e"))
-    name = F.try_variant_get(F.col("_e"), "$.en", "string")
+    name = _variant_text(F.col("_e"), "$.en")
     out = exploded.where(name.isNotNull()).withColumn("event_name", name)
-    base = ["mid", "uid", "server_time", "event_name", F.to_json(F.col("_e")).alias("event_json")]
+    base = ["mid", "uid", "server_time", "event_name", _unmarked(F.to_json(F.col("_e"))).alias("event_json")]
     if keep_envelope:
         base += ["_server_time_text", "_line_id", "_pos", "_ap", "_cm", "_e"]
     return out.select(*base)
@@ -236,7 +263,7 @@ def event_table(event_rows: DataFrame, name: str) -> DataFrame:
     """The typed table of one event kind: device, user, server time, ``ett``, payload fields."""
     if name not in EVENT_PAYLOADS:
         raise ValueError(f"unknown event name {name!r}")
-    e = F.try_parse_json(F.col("event_json"))
+    e = parse_exact(F.col("event_json"))
     cols = ["mid", "uid", "server_time", _variant_text(e, "$.ett").alias("ett")]
     for field, kind in EVENT_PAYLOADS[name]:
         text = _variant_text(e, f"$.kv.{field}")
@@ -266,4 +293,4 @@ def pack_app_log(event_rows: DataFrame) -> DataFrame:
     et = F.transform("evs", lambda x: F.parse_json(x["j"]))
     body = F.to_json(F.struct(F.coalesce("ap", null_json).alias("ap"), F.coalesce("cm", null_json).alias("cm"),
                               et.alias("et")))
-    return grouped.select(F.concat(F.col("st"), F.lit("|"), body).alias("value"))
+    return grouped.select(F.concat(F.col("st"), F.lit("|"), _unmarked(body)).alias("value"))

@@ -20,33 +20,29 @@ def app_log_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ingest(lines: DataFrame, out: str) -> dict:
-    """Kept lines as text under ``<out>/kept/log_type=../dt=..``, rejected lines
-    under ``<out>/quarantine``, and line counts per outcome under ``<out>/counts``.
+    """Kept lines as a table under ``<out>/rows`` and as text under
+    ``<out>/kept/log_type=../dt=..``, rejected lines under
+    ``<out>/quarantine``, and line counts per outcome under ``<out>/counts``.
 
-    The counts are observed while the two outputs are written, so the
-    input is read twice (once per output), not a third time to count.
+    A line may hold line ends of its own, which text files cannot tell from
+    the end of a line, so readers take the table.  The counts are observed
+    while the outputs are written.
     """
     spark = lines.sparkSession
     seen_kept, seen_bad = Observation("kept_lines"), Observation("rejected_lines")
     kept = applog.ingest(lines).observe(seen_kept, F.count(F.lit(1)).alias("lines"))
     bad = applog.rejected_lines(lines).observe(seen_bad, F.count(F.lit(1)).alias("lines"))
-    write_partitioned_text(kept, f"{out}/kept", "value", ["log_type", "dt"])
+    write_table(kept, f"{out}/rows")
+    write_partitioned_text(spark.read.parquet(f"{out}/rows"), f"{out}/kept", "value", ["log_type", "dt"])
     bad.write.text(f"{out}/quarantine")
     counts = [("kept", seen_kept.get["lines"]), ("rejected", seen_bad.get["lines"])]
     write_table(spark.createDataFrame(counts, "status string, lines long"), f"{out}/counts")
-    return {"kept": f"{out}/kept", "quarantine": f"{out}/quarantine", "counts": f"{out}/counts"}
-
-
-def read_ingested(spark: SparkSession, kept_path: str) -> DataFrame:
-    """Kept lines read back with their partition columns and server time."""
-    df = spark.read.option("basePath", kept_path).text(kept_path)
-    return df.select("value", "log_type", applog.server_time(F.col("value")).alias("server_time"),
-                     F.col("dt").cast("date").alias("dt"))
+    return {"rows": f"{out}/rows", "kept": f"{out}/kept", "quarantine": f"{out}/quarantine", "counts": f"{out}/counts"}
 
 
 def app_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = write_ingest(app_lines(spark, data_dir), new_work_dir(spark, "app_log_ingest"))
-    return read_ingested(spark, paths["kept"])
+    return spark.read.parquet(paths["rows"])
 
 
 def app_log_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +71,14 @@ def app_log_base_fields_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event rows, written as a table partitioned by event name and read back."""
+    """Event rows, written as a table partitioned by event name and read back.
+
+    The folder is named by ``event``; a folder cannot hold an empty name, so
+    the rows keep their own ``event_name``.
+    """
     out = new_work_dir(spark, "app_log_events")
-    write_table(applog.events(app_lines(spark, data_dir)), out, partition_by=["event_name"])
+    events = applog.events(app_lines(spark, data_dir))
+    write_table(events.withColumn("event", F.col("event_name")), out, partition_by=["event"])
     return spark.read.parquet(out).select("mid", "uid", "server_time", "event_name", "event_json")
 
 

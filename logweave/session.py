@@ -49,6 +49,8 @@ def prepare_session(spark: SparkSession) -> None:
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # An object that repeats a key is still an object; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -12,25 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import applog
 from logweave.operators.streams import tap
-from logweave.plans.applog import read_ingested
 from logweave.session import new_work_dir
 from logweave.sources.tables import stream_table
 
 
 def start_ingest(lines: DataFrame, out: str, trigger: dict | None = None) -> list:
-    """Start the kept-lines and quarantine queries; returns both.
+    """Start the queries for the table of kept lines, their text files, and the quarantine.
 
-    Each query reports its line count per micro-batch in its progress
+    A line may hold line ends of its own, so readers take the table.  Each query reports its line count per micro-batch in its progress
     (``kept_lines`` and ``rejected_lines``).
     """
     trigger = trigger or {"availableNow": True}
+    rows = (applog.ingest(lines).writeStream.format("parquet").option("path", f"{out}/rows")
+            .option("checkpointLocation", f"{out}/checkpoint_rows").trigger(**trigger).start())
     kept = (tap(applog.ingest(lines), "kept_lines").select("value", "log_type", "dt").writeStream.format("text")
             .partitionBy("log_type", "dt").option("path", f"{out}/kept")
             .option("checkpointLocation", f"{out}/checkpoint_kept").trigger(**trigger).start())
     bad = (tap(applog.rejected_lines(lines), "rejected_lines").writeStream.format("text")
            .option("path", f"{out}/quarantine")
            .option("checkpointLocation", f"{out}/checkpoint_quarantine").trigger(**trigger).start())
-    return [kept, bad]
+    return [rows, kept, bad]
 
 
 def app_log_ingest_stream(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -41,4 +42,4 @@ def app_log_ingest_stream(spark: SparkSession, data_dir: str, work: str | None =
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-    return read_ingested(spark, f"{work}/kept")
+    return spark.read.parquet(f"{work}/rows")

@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from logweave.functions.text import is_decimal_text, is_digits, split_fields
 from logweave.operators import applog, hierarchy, parsing, patterns, scores, streams, trending
+from logweave.plans import applog as applog_jobs
 
 UTC = dt.timezone.utc
 
@@ -313,3 +316,18 @@ def test_publish_snapshot_creates_then_repoints_the_table(spark, tmp_path):
     publish_snapshot(second, "cells_snapshot_test", str(tmp_path / "v2"))
     assert spark.table("cells_snapshot_test").count() == 2
     assert spark.read.parquet(str(tmp_path / "v1")).count() == 1
+
+
+def test_app_log_values_keep_their_spelling(spark, tmp_path):
+    # Made-up lines: odd numbers, a repeated key, text after the object, line ends inside the line, an empty name.
+    head = "1772409600000|"
+    lines = [head + body for body in (
+        '{"cm":{"mid":1.50,"uid":1e3,"vc":"2.50","vn":{"a":[1.0,"3"]}},"et":[{"en":"praise","kv":{"id":3.0,"userid":3,"type":"4"}},{"en":""}]}',
+        '{"cm":{"mid":"a","mid":"b"}}', '{"cm":{"mid":"a"}}{"x":1}', '{"cm":{"mid":"a"}},{}', '{"cm":{"mid":01}}', '{"cm":{}\r\n}\r')]
+    pq.write_table(pa.table({"value": lines}), tmp_path / "app_log_lines.parquet")
+    found = [tuple(r)[:4] for r in applog.base_fields(spark.read.parquet(str(tmp_path))).collect()]
+    assert sorted(found) == [("", "", "", ""), ("1.50", "1e3", "2.50", '{"a":[1.0,"3"]}'), ("b", "", "", "")]
+    row = applog_jobs.event_table(spark, str(tmp_path), "praise").first()
+    assert (row.mid, row.id, row.userid, row.type) == ("1.50", None, 3, 4)
+    assert sorted(r.event_name for r in applog_jobs.app_log_events(spark, str(tmp_path)).collect()) == ["", "praise"]
+    assert sorted(r.value for r in applog_jobs.app_log_ingest(spark, str(tmp_path)).collect()) == sorted(lines)
