@@ -151,7 +151,7 @@ def family_links(docs: DataFrame, text_column: str, families: DataFrame, words:
         return pd.DataFrame(link_sets(group["set"].to_numpy(), sets, percent), columns=["a", "b"])
 
     texts = docs.select("id", F.col(text_column).alias("text"))
-    return texts.join(pairs, "id").groupBy("family", "low", "high").applyInPandas(compare, "a long, b long")
+    return texts.join(pairs.hint("merge"), "id").groupBy("family", "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, id_column: str, text_column: str,
