@@ -377,3 +377,16 @@ def rekeyed_cells(current: DataFrame, start: DataFrame, final: DataFrame) -> Dat
                      F.col("_key").alias("qualifier"), F.col("name").alias("value")))
     stamped = linked.unionByName(added).withColumn("version", version)
     return merge_cells(plain.unionByName(unlinked).unionByName(links).unionByName(stamped.select(*CELL_COLUMNS)))
+
+
+def cell_changes(current: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Puts that turn the current cells into the wanted ones.
+
+    A put without a value removes its cell.  All puts get a version above
+    every existing one.
+    """
+    cell = ["row_key", "family", "qualifier"]
+    version = F.lit((current.agg(F.max("version")).first()[0] or 0) + 1).cast("long")
+    changed = wanted.join(current.select(*cell, "value"), [*cell, "value"], "left_anti").select(*cell, "value")
+    gone = current.join(wanted, cell, "left_anti").select(*cell, F.lit(None).cast("string").alias("value"))
+    return changed.unionByName(gone).withColumn("version", version).select(*CELL_COLUMNS)

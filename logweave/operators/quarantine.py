@@ -42,8 +42,8 @@ def write_split(parsed: DataFrame, out: str, columns: list[str], raw_columns: li
     ``<out>/accepted=false`` the raw columns and reason of quarantined
     ones, so a single parse feeds both.  Returns ``out``.
     """
-    keep = list(dict.fromkeys(raw_columns + columns + [ERROR_COL]))
-    (parsed.select(*keep, F.col(ERROR_COL).isNull().alias("accepted"))
+    raw = [F.when(F.col(ERROR_COL).isNotNull(), F.col(c)).alias(c) for c in raw_columns if c not in columns]
+    (parsed.select(*raw, *columns, ERROR_COL, F.col(ERROR_COL).isNull().alias("accepted"))
      .write.partitionBy("accepted").parquet(out))
     return out
 

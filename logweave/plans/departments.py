@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweave.operators import hierarchy
-from logweave.session import cut_lineage, new_work_dir
+from logweave.session import cut_lineage, new_work_dir, store
 from logweave.sources.sinks import publish_snapshot, write_table
 from logweave.sources.tables import read_table
 
@@ -108,6 +109,46 @@ def dept_move_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/nodes").select("row_key", "name", "parent_key")
 
 
+class CellLog:
+    """A lasting put log in a folder: every change is appended, and every later read and change builds on it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def put(self, cells: DataFrame) -> None:
+        cells.select(*hierarchy.CELL_COLUMNS).write.mode("append").parquet(f"{self.folder}/cells")
+
+    def current(self) -> DataFrame:
+        """The current cells; a cell whose newest put has no value was removed."""
+        return hierarchy.merge_cells(self.spark.read.parquet(f"{self.folder}/cells")).where("value is not null")
+
+    def rows(self) -> DataFrame:
+        return hierarchy.rows(self.current())
+
+    def move(self, moves: DataFrame) -> None:
+        """Apply re-parenting requests; each one's outcome is appended to ``<folder>/moves``."""
+        current = cut_lineage(self.current())
+        start, final, log = hierarchy.move_subtrees(hierarchy.rows(current), moves)
+        log.write.mode("append").parquet(f"{self.folder}/moves")
+        self.put(store(hierarchy.cell_changes(current, hierarchy.rekeyed_cells(current, start, store(final)))))
+
+
+def dept_reorganise(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Add a department, move it below the first one named like a parent of its kind, then apply all requests.
+
+    All steps work on one lasting cell log, so each sees what the steps
+    before it left.
+    """
+    log = CellLog(spark, folder or new_work_dir(spark, "dept_cell_log"))
+    log.put(current_cells(spark, data_dir))
+    log.put(store(hierarchy.add_subtree_puts(log.current(), "1_", NEW_NODE[0], NEW_NODE[1], NEW_CHILDREN)))
+    target = log.rows().where(F.col("dname") == REPORT_NAMES[0]).agg(F.min("row_key")).first()[0]
+    if target is not None:
+        log.move(spark.createDataFrame([(0, NEW_NODE[0], target)], "move_id long, row_key string, new_parent_key string"))
+    log.move(read_table(spark, data_dir, "dept_moves"))
+    return hierarchy.nodes(store(log.rows())).select("row_key", F.col("dname").alias("name"), "parent_key")
+
+
 def dept_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.subtree_sizes(hierarchy.nodes(shared_rows(spark, data_dir)))
 

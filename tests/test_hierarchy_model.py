@@ -68,6 +68,20 @@ def test_moves_match_model(spark, data_root, folder):
     assert got == _model_moves(_current(data_dir), pq.read_table(f"{data_dir}/dept_moves.parquet").to_pylist())
 
 
+def test_a_lasting_log_keeps_every_change(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/odd"
+    rows = _current(data_dir)
+    (new, name), (a, b) = departments.NEW_NODE, departments.NEW_CHILDREN
+    first = min(k for k in rows if k.startswith("1_"))
+    rows |= {new: {"dname": name, "super": first}, a[0]: {"dname": a[1], "super": new}, b[0]: {"dname": b[1], "super": new}}
+    target = min((k for k, r in rows.items() if r["dname"] == "develop"), default=None)
+    moves = pq.read_table(f"{data_dir}/dept_moves.parquet").to_pylist()
+    first_move = [{"move_id": -1, "row_key": new, "new_parent_key": target}] if target else []
+    got = [tuple(r) for r in departments.dept_reorganise(spark, data_dir, str(tmp_path)).collect()]
+    assert len(got) == len(rows) and set(got) == _model_moves(rows, first_move + moves)
+    assert spark.read.parquet(f"{tmp_path}/moves").count() == len(first_move + moves)
+
+
 @pytest.mark.parametrize("repeated_ids", [False, True])
 def test_random_moves_match_model_with_cycles(spark, repeated_ids):
     rng = random.Random(12)
