@@ -64,6 +64,16 @@ def hot_items(behavior: DataFrame, size: str = "1 hour", slide: str = "5 minutes
     return top_n_per_window(item_window_counts(behavior, size, slide), "item_id", n)
 
 
+def hot_items_per_category(visits: DataFrame, size: str = "1 hour", slide: str = "5 minutes", n: int = 3) -> DataFrame:
+    """The ``n`` most viewed items of each category per sliding window; rows without a category are left out."""
+    views = page_views(visits).where("category_id is not null")
+    counts = slide_counts(views, ["category_id", "item_id"], "ts", size, slide).withColumn(
+        "window_end_ms", (F.col("_end_us") / 1000).cast("long"))
+    order = Window.partitionBy("window_end_ms", "category_id").orderBy(F.col("cnt").desc(), "item_id")
+    return (counts.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= n)
+            .select("window_end_ms", "category_id", "item_id", "cnt", F.col("rnk").cast("int").alias("rnk")))
+
+
 def get_requests(requests: DataFrame) -> DataFrame:
     """Parsed traffic rows whose method is exactly 'GET'."""
     return requests.where(F.col("method") == "GET")

@@ -19,6 +19,14 @@ def requests_per_minute(requests: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def errors_per_minute(requests: DataFrame) -> DataFrame:
+    """Requests with a 4xx or 5xx status per minute and status class."""
+    status_class = F.concat(F.substring("status", 1, 1), F.lit("xx"))
+    return (requests.where(F.col("status").rlike(r"^[45][0-9]{2}\z"))
+            .groupBy(F.date_trunc("minute", "ts").alias("minute"), status_class.alias("status_class"))
+            .agg(F.count(F.lit(1)).alias("cnt")))
+
+
 def _ranked_top(df: DataFrame, order: list, n: int) -> DataFrame:
     """The first ``n`` rows in ``order`` with their rank 1..n.
 

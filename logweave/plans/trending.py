@@ -160,6 +160,11 @@ def hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending.hot_categories(behavior(spark, data_dir))
 
 
+def hot_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 3 viewed items of each shop category per 1-hour window sliding by 5 minutes."""
+    return trending.hot_items_per_category(read_table(spark, data_dir, "shop_visits"))
+
+
 def hourly_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and unique viewing users per hour."""
     return trending.hourly_page_views(behavior(spark, data_dir))
@@ -175,6 +180,16 @@ SELECT window_end_ms, category_id, cnt, rnk FROM (
 WHERE rnk <= 3
 """
 
+HOT_ITEMS_PER_CATEGORY_SQL = """
+WITH pv AS (SELECT category_id, item_id, epoch_us(ts) AS us FROM shop_visits
+            WHERE behavior = 'pv' AND ts IS NOT NULL AND category_id IS NOT NULL),
+c AS (SELECT (us // 300000000 + i) * 300000 AS window_end_ms, category_id, item_id, count(*) AS cnt
+      FROM pv, range(1, 13) AS r(i) GROUP BY ALL)
+SELECT window_end_ms, category_id, item_id, cnt, rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end_ms, category_id ORDER BY cnt DESC, item_id) AS rnk FROM c)
+WHERE rnk <= 3
+"""
+
 HOURLY_PAGE_VIEWS_SQL = """
 SELECT date_trunc('hour', ts) AS hour, count(*) AS pv, count(DISTINCT user_id) AS uv
 FROM user_behavior WHERE behavior = 'pv' AND ts IS NOT NULL GROUP BY 1

@@ -39,6 +39,10 @@ def requests_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblog.requests_per_minute(access_requests(spark, data_dir))
 
 
+def access_errors_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weblog.errors_per_minute(access_requests(spark, data_dir))
+
+
 def busiest_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblog.busiest_minutes(access_requests(spark, data_dir))
 
@@ -94,3 +98,8 @@ WHERE ts BETWEEN TIMESTAMP '2026-03-03 00:00:00' AND TIMESTAMP '2026-03-04 23:59
 COUNT_MATCHING_REQUESTS_SQL = f"""
 SELECT count(*) FILTER (WHERE contains(url, 'swfupload.swf')) AS cnt FROM ({ACCESS_LOG_PARSE_SQL})
 """
+
+ACCESS_ERRORS_PER_MINUTE_SQL = f"""
+SELECT date_trunc('minute', ts) AS minute, status[1] || 'xx' AS status_class, count(*) AS cnt
+FROM ({ACCESS_LOG_PARSE_SQL}) WHERE regexp_full_match(status, '[45][0-9][0-9]') GROUP BY ALL
+"""

@@ -105,6 +105,8 @@ STREAM_CASES = {
     "hot_urls_stream": (trending_stream.hot_urls_stream, trending.HOT_URLS_SQL),
     "windowed_word_count_stream": (words_stream.windowed_word_count_stream, words.WINDOWED_WORD_COUNT_SQL),
     "app_log_ingest_stream": (applog_stream.app_log_ingest_stream, applog.APP_LOG_INGEST_SQL),
+    "hot_items_per_category": (trending.hot_items_per_category, trending.HOT_ITEMS_PER_CATEGORY_SQL),
+    "access_errors_per_minute": (weblog.access_errors_per_minute, weblog.ACCESS_ERRORS_PER_MINUTE_SQL),
     "match_sequence": (logins.match_sequence, logins.MATCH_SEQUENCE_SQL),
     "login_fail_alerts_stream": (patterns_stream.login_fail_alerts_stream, logins.LOGIN_FAIL_ALERTS_SQL),
     "consecutive_login_failures_stream": (patterns_stream.consecutive_login_failures_stream,
