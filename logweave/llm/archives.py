@@ -25,6 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.llm.tables import stored
 from logweave.session import cut_lineage, new_work_dir
 from logweave.sources.tables import read_table
 
@@ -50,6 +51,10 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+#: Compressed bytes that one task reads back, about.
+BYTES_PER_TASK = 4_000_000
+
+
 def make_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """A response record, or a revisit record without the payload if another page holds it."""
     kind = "response" if refers_to is None else "revisit"
@@ -221,8 +226,9 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    places = archives.mapInArrow(ranges, "archive string, start long, length long")
-    return places.repartition("archive", "start").mapInArrow(records, RECORD)
+    places = stored(archives.mapInArrow(ranges, "archive string, start long, length long"))
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // BYTES_PER_TASK + 1
+    return places.repartition(tasks, "archive", "start").mapInArrow(records, RECORD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,6 @@ BITS_PER_HOST = 5
 #: More levels than any cascade needs: each level passes about one in seven of the hosts it does not encode.
 MOST_LEVELS = 64
 
-#: A host name holds at most this many labels.
-MOST_LABELS = 127
-
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -40,7 +37,7 @@ class Rule(NamedTuple):
 RULES = (Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
          Rule("block", "net", "/es/"), Rule("block", "net", "/fr/"))
 
-#: Words in a domain's first label that put the domain on the block list.
+#: Words in any label of a host that put it on the block list.
 BLOCKED_WORDS = ("adult", "casino", "pills", "porn", "viagra", "xxx")
 
 
@@ -84,7 +81,9 @@ def cascade(blocked: Column, other: Column) -> Column:
         return F.when(F.size(state["into"]) == 0, state).otherwise(let(make_filter(state["into"], level), extended))
 
     begin = F.struct(F.array().cast("array<array<bigint>>").alias("levels"), blocked.alias("into"), other.alias("out"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_LEVELS)), begin, add_level, lambda state: state["levels"])
+    unfinished = F.raise_error(F.lit("a cascade needs more levels than allowed")).cast("array<array<bigint>>")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_LEVELS)), begin, add_level,
+                       lambda state: F.when(F.size(state["into"]) == 0, state["levels"]).otherwise(unfinished))
 
 
 def is_listed(host: Column, levels: Column) -> Column:
@@ -107,15 +106,9 @@ def build_cascades(hosts: DataFrame, shards: int) -> DataFrame:
             .select("shard", cascade(F.col("blocked"), F.col("other")).alias("levels")))
 
 
-def domains(host: Column) -> Column:
-    """The host and every domain above it."""
-    return let(F.slice(F.reverse(F.split(host, r"\.")), 1, MOST_LABELS), lambda labels: F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.reverse(F.slice(labels, 1, n)), ".")))
-
-
 def has_blocked_word(host: Column) -> Column:
-    """Whether the first label of the host or of a domain above it holds a blocked word."""
-    return F.exists(domains(host), lambda d: F.substring_index(d, ".", 1).rlike("|".join(BLOCKED_WORDS)))
+    """Whether any label of the host holds a blocked word."""
+    return host.rlike("|".join(BLOCKED_WORDS))
 
 
 def judge_urls(df: DataFrame, url_column: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -178,9 +178,9 @@ def test_cascades_are_exact_and_rules_win(spark):
     judged = hosts.withColumn("shard", urls.shard(F.col("host"), 4)).join(urls.build_cascades(hosts, 4), "shard", "left")
     assert judged.where(urls.is_listed(F.col("host"), F.col("levels")) != F.col("blocked")).count() == 0
     rows = ["http://WWW.example.com/en/x", "http://a.example.com/en/", "https://x.net/fr/1?q", "http://casino.shop.org/a",
-            "http://b.casino.org", "http://fine.org/", "no address", None]
+            "http://b.casino.org", "http://fine.org/", "no address", None, "http://casino." + "a." * 300 + "org"]
     found = urls.judge_urls(texts(spark, rows), "text").orderBy("doc_id").collect()
-    assert [r.verdict for r in found] == ["allow", "block", "block", "block", "block", "allow", "allow", "allow"]
+    assert [r.verdict for r in found] == ["allow", "block", "block", "block", "block", "allow", "allow", "allow", "block"]
     assert found[0].host == "www.example.com" and found[0].rule == "www.example.com/en/" and found[5].rule is None
 
 
@@ -195,6 +195,14 @@ def test_archives_come_back_record_by_record(spark, tmp_path):
     assert found[5].payload_digest == base64.b32encode(hashlib.sha1(b"z" * 200_000).digest()).decode()
 
 
+def test_archives_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "BYTES_PER_TASK", 1000)
+    pages = spark.range(300).selectExpr("id page_id", "'u' url", "repeat(sha2(string(id), 256), 9) html")
+    folder = f"file://{tmp_path}/many"
+    found = archives.read_archives(archives.write_archives(pages, folder), folder)
+    assert found.rdd.getNumPartitions() > 10 and found.count() == 300
+
+
 def test_slices_hold_all_rows_and_bounded_text():
     import pyarrow as pa
 
