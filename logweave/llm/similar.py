@@ -1,12 +1,16 @@
 """Group documents whose word shingles overlap almost wholly.
 
-Two similar sets differ in few shingles.  Each set's prefix is extended to
-the whole set, and its shingles are dealt by hash into one combination more
-than the sets may have differences, so two similar sets share at least one
-combination.  Such combinations of about nine shingles stay rare even where
-single shingles stand in thousands of texts; short texts have combinations
-of few shingles or one.  Sets that share a combination form families, whose
-members are then compared exactly.
+All sets are ordered by how many texts hold each shingle, rarest first.  The
+first shingle that two similar sets share then stands in the short prefix of
+both, and if it is rare, it alone leads them to each other.  Sets with too few
+rare shingles for a prefix extend it over their frequent ones, which are
+indexed in combinations: dealt by hash into more parts than similar sets may
+have differences, at least one part is equal in both.  Counts decide only
+which candidates are compared: any counts that all tasks share give exact results.
+
+Pairs found by rare shingles are first held against the parities of their
+sets, which rule out nearly all that are not similar.  What is left forms
+families, whose members are compared exactly.
 """
 
 from __future__ import annotations
@@ -31,6 +35,13 @@ PERCENT = 90
 KEEP_WORDS = 5
 KEEP_PERCENT = 80
 
+#: Texts are counted per hash of their shingles, in a table of fixed size (16 MB) that every task receives.
+COUNTER_BITS = 22
+SLICE = 1024
+
+#: A shingle is frequent if its counter exceeds the usual one by this many texts and by five times the usual spread.
+FREQUENT = 8
+
 #: A family is compared in blocks of at most about this many sets and shingles.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2_000_000
@@ -53,54 +64,160 @@ def size_class(size: int, percent: int) -> int:
     return int(np.ceil(np.log(size) / np.log(100 / percent) - 1e-9))
 
 
-def combinations(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of a set's combinations, for its own size class and the next.
+def combinations(shingles: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """Hashes of combinations of some shingles of a set of ``size``, for its own size class and the next.
 
-    With one more combination than needed, one may be empty; only sets with more empty
-    ones list those too.
+    There are more combinations than needed, so some may be empty; only sets with more empty
+    ones than that list those too.
     """
     found, mixed = [], mix(shingles)
-    own = size_class(len(shingles), percent)
+    own = size_class(size, percent)
     for sizes in (own, own + 1):
         largest = (100 / percent) ** sizes
         differences = int(2 * largest * (100 - percent) / (100 + percent) + 1e-6)
-        n = differences + 2 if differences else 1
+        spare = 1 + differences // 8 if differences else 0
+        n = differences + 1 + spare
         part = (shingles % np.uint64(n)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         sums = np.append(np.uint64(0), np.cumsum(mixed[order], dtype=np.uint64))
         cuts = np.searchsorted(part[order], np.arange(n + 1))
         filled = np.diff(cuts) > 0
-        if (~filled).sum() > 1:
+        if (~filled).sum() > spare:
             filled[:] = True
         hashes = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(np.arange(n, dtype=np.uint64) + np.uint64(sizes << 32)))
         found.append(hashes[filled])
     return np.concatenate(found)
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """About one bit per shingle: whether an odd number of them falls on it."""
+    bits = 1 << max(6, int(len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def may_be_similar(a: bytes, b: bytes, sizes: int, percent: int) -> bool:
+    """False only if more shingles differ than similar sets of these sizes together may have.
+
+    Every bit that differs stands for at least one shingle that is in one set only.
+    """
+    short, long = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return int(np.bitwise_count(folded ^ short).sum()) * (100 + percent) <= sizes * (100 - percent)
+
+
+def counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
 def document_sets(docs: DataFrame, id_column: str, text_column: str, words: int) -> DataFrame:
-    """Size and number of every row's shingle set: ``id, size, set``; null for texts without words."""
+    """Size, number and parities of every row's shingle set: ``id, size, set, bits``; null for texts without words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [text_set(text, words) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())], ["id", "size", "set"])
+                pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+                pa.array([parities(s) if len(s) else None for s in sets], pa.binary())], ["id", "size", "set", "bits"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, text_column).mapInArrow(run, f"id {kind}, size long, set long")
+    return docs.select(id_column, text_column).mapInArrow(run, f"id {kind}, size long, set long, bits binary")
 
 
-def set_combinations(docs: DataFrame, text_column: str, words: int, percent: int) -> DataFrame:
+def count_texts(docs: DataFrame, text_column: str, words: int) -> np.ndarray:
+    """For every counter, how many texts hold a shingle that falls on it: never less than hold any one of them.
+
+    Tasks count on their own; their tables are cut into slices and summed on the cluster.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, waiting, held = np.zeros(1 << COUNTER_BITS, np.int64), [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                waiting.append(counter(text_set(text.as_py(), words)))
+                held += len(waiting[-1])
+                if held > len(total):
+                    total += np.bincount(np.concatenate(waiting), minlength=len(total))
+                    waiting, held = [], 0
+        if waiting:
+            total += np.bincount(np.concatenate(waiting), minlength=len(total))
+        slices = total.reshape(-1, SLICE)
+        filled = np.flatnonzero(slices.any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(filled), pa.array([slices[i].tobytes() for i in filled], pa.binary())], ["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                total[number] = total.get(number, 0) + np.frombuffer(counts.as_py(), np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(total, pa.int64()), pa.array([c.tobytes() for c in total.values()], pa.binary())], ["slice", "counts"])
+
+    schema = "slice long, counts binary"
+    counts = np.zeros((1 << COUNTER_BITS) // SLICE * SLICE, np.uint32).reshape(-1, SLICE)
+    for row in docs.select(text_column).mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect():
+        counts[row["slice"]] = np.minimum(np.frombuffer(row["counts"], np.int64), np.iinfo(np.uint32).max)
+    return counts.ravel()
+
+
+def index_entries(docs: DataFrame, text_column: str, words: int, percent: int) -> DataFrame:
+    """What every set is found by: ``key, set, single``; keys are rare shingles or combinations of frequent ones."""
+    counts = count_texts(docs, text_column, words)
+    usual = float(np.median(counts))
+    most = usual + 5 * usual ** 0.5 + FREQUENT
+    sent = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def entries(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        held = sent.value[counter(shingles)]
+        rare, missing = held <= most, len(shingles) * (100 - percent) // 100
+        singles = shingles[rare][np.argsort(held[rare], kind="stable")[:missing + 1]]
+        if len(singles) > missing:
+            return singles, singles[:0]
+        return singles, combinations(shingles[~rare], len(shingles), percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                shingles = text_set(text, words)
+            for text in batch.column(0):
+                shingles = text_set(text.as_py(), words)
                 if len(shingles):
-                    found = combinations(shingles, percent).view(np.int64)
+                    singles, combined = entries(shingles)
+                    keys = np.concatenate([singles, combined]).view(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(found), pa.array(np.full(len(found), set_id(shingles)))], ["combination", "set"])
+                        [pa.array(keys), pa.array(np.full(len(keys), set_id(shingles))),
+                         pa.array(np.arange(len(keys)) < len(singles))], ["key", "set", "single"])
+
+    return docs.select(text_column).mapInArrow(run, "key long, set long, single boolean")
+
+
+def pairs_by_rare(entries: DataFrame, holders: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets that share a rare shingle and may be similar.
+
+    A rare shingle stands in a bounded number of texts, so its list of sets is short.
+    """
+    lists = entries.where("single").select("key", "set").repartition("key").groupBy("key").agg(
+        F.array_sort(F.collect_set("set")).alias("sets")).where(F.size("sets") > 1)
+    pairs = lists.select("sets", F.posexplode("sets").alias("at", "a")).where(F.col("at") + 1 < F.size("sets")).select(
+        "a", F.explode(F.slice("sets", F.col("at") + 2, F.size("sets"))).alias("b")).distinct()
+    one, other = (holders.select(F.col("set").alias(c), F.col("size").alias(f"size_{c}"), F.col("bits").alias(f"bits_{c}"))
+                  for c in "ab")
+    near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    sized = pairs.join(one.hint("merge"), "a").join(other.hint("merge"), "b").where(near).select(
+        "a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "bits_a", "bits_b")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(i).to_pylist() for i in (3, 4, 2)), strict=True)
+            kept = pa.array([may_be_similar(a, b, sizes, percent) for a, b, sizes in rows], pa.bool_())
+            yield batch.select(["a", "b"]).filter(kept)
+
+    return sized.mapInArrow(check, "a long, b long")
 
-    return docs.select(text_column).mapInArrow(run, "combination long, set long")
+
+def pairs_by_combination(entries: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that join all sets with a common combination to the least of them."""
+    rows = entries.where("not single").select("key", "set").distinct()
+    shared = rows.groupBy("key").agg(F.min("set").alias("b"), F.max("set").alias("top")).where("b < top").select("key", "b")
+    # Both sides grow with the documents, so neither is ever sent whole to every task.
+    return rows.join(shared.hint("merge"), "key").where("set != b").select(F.col("set").alias("a"), "b").distinct()
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -163,14 +280,12 @@ def similar_groups(docs: DataFrame, id_column: str, text_column: str,
     and those without words, link with nothing.  Ids are meant to be unique.
     """
     sets = stored(document_sets(docs, id_column, text_column, words))
-    holders = sets.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.first("size").alias("size"))
-    rows = set_combinations(docs, text_column, words, percent)
-    shared = stored(rows.groupBy("combination").agg(F.min("set").alias("b"), F.max("set").alias("top"))
-                    .where("b < top").select("combination", "b"))
-    # Both sides grow with the documents, so neither is ever sent whole to every task.
-    candidates = rows.join(shared.hint("merge"), "combination").where("set != b")
-    families = components(candidates.select(F.col("set").alias("a"), "b").distinct())
-    families = stored(families.union(families.select("root", "root")).distinct().toDF("set", "family").join(holders, "set"))
+    holders = sets.where("set is not null").groupBy("set").agg(
+        F.min("id").alias("id"), F.first("size").alias("size"), F.first("bits").alias("bits"))
+    entries = stored(index_entries(docs, text_column, words, percent))
+    families = components(pairs_by_rare(entries, holders, percent).union(pairs_by_combination(entries)))
+    families = families.union(families.select("root", "root")).distinct().toDF("set", "family")
+    families = stored(families.join(holders.drop("bits"), "set"))
     blocks = families.groupBy("family").agg(F.ceil(F.greatest(
         F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("long").alias("blocks"))
     texts = docs.select(F.col(id_column).alias("id"), text_column)
