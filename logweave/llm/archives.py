@@ -44,6 +44,9 @@ STEP = 1 << 16
 #: Fetch time written to every record: the pages carry none.
 DATE = "1970-01-01T00:00:00Z"
 
+#: Holds an address, wholly escaped, that cannot stand in a URI as it is.
+EXACT_ADDRESS = "X-Exact-Address"
+
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -56,14 +59,22 @@ BYTES_PER_TASK = 4_000_000
 
 
 def make_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """A response record, or a revisit record without the payload if another page holds it."""
+    """A response record, or a revisit record without the payload if another page holds it.
+
+    Escapes in the address stay as they are.  An address with characters that a URI may not hold is
+    escaped for other readers, and a header of our own keeps its exact text.
+    """
+    page = "" if page_id is None else page_id
     kind = "response" if refers_to is None else "revisit"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http + payload if refers_to is None else http
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {DATE}",
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page}>", f"WARC-Date: {DATE}",
              f"WARC-Payload-Digest: sha1:{digest(payload)}"]
     if url is not None:
-        lines.append(f"WARC-Target-URI: {quote(url, safe=":/?#[]@!$&'()*+,;=-._~")}")
+        address = quote(url, safe=":/?#[]@!$&'()*+,;=-._~%")
+        lines.append(f"WARC-Target-URI: {address}")
+        if address != url:
+            lines.append(f"{EXACT_ADDRESS}: {quote(url, safe="")}")
     if refers_to is not None:
         lines += [f"WARC-Refers-To: <urn:page:{refers_to}>",
                   "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
@@ -80,8 +91,9 @@ def read_record(record: bytes) -> tuple:
     head, _, rest = record.partition(b"\r\n\r\n")
     warc = _headers(head)
     http, _, payload = rest[:int(warc["Content-Length"])].partition(b"\r\n\r\n")
-    page = lambda name: int(warc[name][len("<urn:page:"):-1]) if name in warc else None
-    url = unquote(warc["WARC-Target-URI"]) if "WARC-Target-URI" in warc else None
+    number = lambda name: warc.get(name, "")[len("<urn:page:"):-1]
+    page = lambda name: int(number(name)) if number(name) else None
+    url = unquote(warc[EXACT_ADDRESS]) if EXACT_ADDRESS in warc else warc.get("WARC-Target-URI")
     stated, kind = warc["WARC-Payload-Digest"].removeprefix("sha1:"), warc["WARC-Type"]
     if kind == "response" and digest(payload) != stated:
         raise ValueError(f"the payload of page {page('WARC-Record-ID')} does not match its digest")

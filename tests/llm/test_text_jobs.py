@@ -91,6 +91,19 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, block, n, percent):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_parities_never_rule_out_similar_sets():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    for size in (1, 2, 63, 64, 65, 500, 3000):
+        a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        for less in {0, size // 20, size // 10}:
+            b = a[less:]
+            assert similar.may_be_similar(similar.parities(a), similar.parities(b), len(a) + len(b), 90)
+        other = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        assert size < 63 or not similar.may_be_similar(similar.parities(a), similar.parities(other), 2 * size, 90)
+
+
 def test_a_copy_with_some_new_words_is_not_kept(spark):
     base, new = " ".join(f"w{i}" for i in range(200)), " ".join(f"n{i}" for i in range(30))
     kept = similar.keep_one_of_each(texts(spark, [base, f"{base} {new}", new]))
@@ -195,6 +208,13 @@ def test_archives_come_back_record_by_record(spark, tmp_path):
     assert found[5].payload_digest == base64.b32encode(hashlib.sha1(b"z" * 200_000).digest()).decode()
 
 
+def test_addresses_keep_their_escapes():
+    for url in ("http://a/b%20c?q=%C3%A9", "http://a/b c", "http://a/\u00e9%20", "", "%"):
+        record = archives.make_record(None, url, b"x", None)
+        assert archives.read_record(record)[:4] == (None, url, "response", None)
+    assert b"WARC-Target-URI: http://a/b%20c\r\n" in archives.make_record(1, "http://a/b%20c", b"", None)
+
+
 def test_archives_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "BYTES_PER_TASK", 1000)
     pages = spark.range(300).selectExpr("id page_id", "'u' url", "repeat(sha2(string(id), 256), 9) html")
