@@ -5,7 +5,7 @@ import collections
 import pytest
 from compare import duckdb_rows, diff, spark_rows
 
-from logweave.plans import applog, departments, logins, orders, scores, streams, trending, weblog, words
+from logweave.plans import applog, departments, logins, orders, scores, streams, trending, visits, weblog, words
 from logweave.streaming import applog as applog_stream
 from logweave.streaming import patterns as patterns_stream
 from logweave.streaming import trending as trending_stream
@@ -58,6 +58,9 @@ CASES = {
     "top_by_subject": (scores.top_by_subject, scores.TOP_BY_SUBJECT_SQL),
     "top_by_total": (scores.top_by_total, scores.TOP_BY_TOTAL_SQL),
     "score_tiles": (scores.score_tiles, scores.SCORE_TILES_SQL),
+    "user_sessions": (visits.user_sessions, visits.USER_SESSIONS_SQL),
+    "purchase_funnel": (visits.purchase_funnel, visits.PURCHASE_FUNNEL_SQL),
+    "device_retention": (visits.device_retention, visits.DEVICE_RETENTION_SQL),
     "word_count": (words.word_count, words.WORD_COUNT_SQL),
     "word_count_ignore_case": (words.word_count_ignore_case, words.WORD_COUNT_IGNORE_CASE_SQL),
     "windowed_word_count": (words.windowed_word_count, words.WINDOWED_WORD_COUNT_SQL),
