@@ -111,18 +111,29 @@ def has_blocked_word(host: Column) -> Column:
     return host.rlike("|".join(BLOCKED_WORDS))
 
 
-def judge_urls(df: DataFrame, url_column: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def mark_blocked(hosts: DataFrame, block_list: DataFrame | None) -> DataFrame:
+    """Add to distinct hosts whether each is on the list, or without a list, whether it holds a blocked word."""
+    if block_list is None:
+        return hosts.withColumn("blocked", has_blocked_word(F.col("host")))
+    listed = block_list.select(F.translate("host", UPPER, LOWER).alias("host"), F.lit(True).alias("listed")).distinct()
+    return hosts.join(listed, "host", "left").select("host", F.coalesce("listed", F.lit(False)).alias("blocked"))
+
+
+def judge_urls(df: DataFrame, url_column: str, rules: tuple[Rule, ...] = RULES,
+               block_list: DataFrame | None = None) -> DataFrame:
     """Add ``host, path, rule, verdict`` to every row.
 
     A rule fits its host and all subdomains where the path starts with the rule's; the longest wins.
-    Without a rule, hosts on the block list are blocked and all others allowed.  Null addresses and
-    those without ``://`` have an empty host and path and are allowed.
+    Without a rule, hosts on the block list are blocked and all others allowed.  ``block_list`` has a
+    column ``host`` of exact names in any case; by default, hosts with a word of ``BLOCKED_WORDS`` are
+    on the list.  Null addresses and those without ``://`` have an empty host and path and are allowed.
+    Columns of these four names are replaced.
     """
     host, path = host_and_path(F.col(url_column))
     pages = df.withColumn("host", host).withColumn("path", path)
     hosts = pages.select("host").distinct()
     shards = hosts.count() // HOSTS_PER_SHARD + 1
-    cascades = build_cascades(hosts.withColumn("blocked", has_blocked_word(F.col("host"))), shards)
+    cascades = build_cascades(mark_blocked(hosts, block_list), shards)
     rule, verdict = F.lit(None).cast("string"), None
     for r in sorted(rules, key=lambda r: len(r.host + r.path)):
         fits = ((F.col("host") == r.host) | F.col("host").endswith("." + r.host)) & F.col("path").startswith(r.path)

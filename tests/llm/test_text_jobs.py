@@ -208,6 +208,14 @@ def test_archives_come_back_record_by_record(spark, tmp_path):
     assert found[5].payload_digest == base64.b32encode(hashlib.sha1(b"z" * 200_000).digest()).decode()
 
 
+def test_a_given_block_list_is_held_exactly(spark):
+    pages = spark.range(3000).selectExpr("id", "concat('http://h', id, '.org/casino') url")
+    listed = spark.range(0, 4000, 7).selectExpr("concat('H', id, '.org') host").union(
+        spark.createDataFrame([("h14.org",), (None,)], "host string"))
+    found = urls.judge_urls(pages, "url", block_list=listed).collect()
+    assert {r.id for r in found if r.verdict == "block"} == set(range(0, 3000, 7)) and len(found) == 3000
+
+
 def test_addresses_keep_their_escapes():
     for url in ("http://a/b%20c?q=%C3%A9", "http://a/b c", "http://a/\u00e9%20", "", "%"):
         record = archives.make_record(None, url, b"x", None)
