@@ -28,6 +28,11 @@ NONE_TEXT = "无"
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
 
 
+def _dealt(table: DataFrame) -> DataFrame:
+    """A side of a join that grows with the tree: both sides are shuffled, and none passes through the driver to all tasks."""
+    return table.hint("merge")
+
+
 def merge_cells(cells: DataFrame) -> DataFrame:
     """Current cells: the highest version of each (row, family, qualifier) wins."""
     return (cells.groupBy("row_key", "family", "qualifier")
@@ -152,7 +157,7 @@ def add_subtree_puts(current: DataFrame, parent_prefix: str, node_key: str, node
 def nodes(row_table: DataFrame) -> DataFrame:
     """Tree nodes: key, name, and the parent's key when that parent row exists."""
     keys = row_table.select(F.col("row_key").alias("parent_key"))
-    return (row_table.join(keys, row_table["super_key"] == keys["parent_key"], "left")
+    return (row_table.join(_dealt(keys), row_table["super_key"] == keys["parent_key"], "left")
             .select("row_key", "dname", "parent_key"))
 
 
@@ -167,7 +172,7 @@ def ancestry(node_table: DataFrame) -> DataFrame:
     """
     names = node_table.select(F.col("row_key").alias("parent_key"), F.coalesce("dname", F.lit("")).alias("name"))
     link = F.struct(F.col("parent_key").alias("key"), "name")
-    found = cut_lineage(node_table.join(names, "parent_key", "left").select(
+    found = cut_lineage(node_table.join(_dealt(names), "parent_key", "left").select(
         "row_key", "dname", "parent_key", F.when(F.col("parent_key").isNotNull(), F.array(link)).otherwise(
             F.array().cast("array<struct<key:string,name:string>>")).alias("chain"),
         F.col("parent_key").alias("top"), (F.col("parent_key") == F.col("row_key")).alias("cyclic")))
@@ -175,7 +180,7 @@ def ancestry(node_table: DataFrame) -> DataFrame:
     while not found.where("top is not null").isEmpty():
         above = found.select(F.col("row_key").alias("top"), F.col("chain").alias("_chain"), F.col("top").alias("_top"),
                              F.col("cyclic").alias("_cyclic"))
-        longer = found.where("top is not null").join(above, "top").withColumn("chain", F.concat("_chain", "chain"))
+        longer = found.where("top is not null").join(_dealt(above), "top").withColumn("chain", F.concat("_chain", "chain"))
         keys = F.col("chain.key")
         repeats = F.col("cyclic") | F.col("_cyclic") | F.array_contains(keys, F.col("row_key")) | (
             F.size(F.array_distinct(keys)) < F.size(keys))
@@ -235,7 +240,7 @@ def move_state(row_table: DataFrame) -> DataFrame:
     ring = cyclic.where(F.array_contains("keys", F.col("row_key"))).select("row_key", "keys", F.array_min("keys").alias("tree"))
     loops = ring.where("row_key = tree").select("tree", _from_last(F.col("keys"), F.col("tree")).alias("ring"))
     members = ring.select(F.col("row_key").alias("far"), "tree")
-    below = cyclic.withColumn("far", F.get("keys", F.lit(0))).join(members, "far").join(loops, "tree").select(
+    below = cyclic.withColumn("far", F.get("keys", F.lit(0))).join(_dealt(members), "far").join(_dealt(loops), "tree").select(
         "row_key", "dname", "parent_key",
         F.when(F.col("row_key") == F.col("tree"), F.array().cast("array<string>")).otherwise(
             _from_last(F.col("keys"), F.col("tree"))).alias("anc"),
@@ -245,28 +250,38 @@ def move_state(row_table: DataFrame) -> DataFrame:
         _key_level(F.col("row_key")).alias("level"), "dname", F.col("parent_key").alias("parent"), "anc", "tree", "loop")
 
 
+def _moved_top() -> Column:
+    """The node that is an ancestor of all others that a request moves: on a parent cycle the whole tree moves."""
+    return F.when(F.col("x_loop").isNotNull(), F.col("x_tree")).otherwise(F.col("x_node"))
+
+
 def _judge_moves(pending: DataFrame, state: DataFrame, ids_unique: bool) -> DataFrame:
     """All requests with ``turn``, whether theirs has come, what moving needs, and the reason to reject them.
 
-    Ids never change, so with unique ids a request concerns the trees of the
-    two nodes with its ids, whatever their keys are now.  Its turn has come
-    when no earlier request concerns either tree.  Otherwise requests take
-    their turns one by one.
+    Ids never change, so with unique ids a request concerns the two nodes
+    with its ids, whatever their keys are now.  It depends on these nodes
+    and their ancestors, and changes what lies below the node it moves.  Its
+    turn has come when no earlier request moves a node it depends on, or
+    depends on the node it moves.  Otherwise requests take their turns one
+    by one.
     """
     def side(name: str, key: str) -> tuple[DataFrame, Column]:
         columns = state.select(*(F.col(c).alias(f"{name}_{c}") for c in ("node", "id", "row_key", "level", "anc", "tree", "loop")))
         return columns, (F.col(f"{name}_id") == node_id(F.col(key))) if ids_unique else (F.col(f"{name}_row_key") == F.col(key))
 
     (x, x_is), (p, p_is) = side("x", "row_key"), side("p", "new_parent_key")
-    known = pending.join(x, x_is, "left").join(p, p_is, "left")
+    known = pending.join(_dealt(x), x_is, "left").join(_dealt(p), p_is, "left")
     if ids_unique:
+        needs = F.array_distinct(F.concat("x_anc", F.array("x_node"), "p_anc", F.array("p_node")))
         touched = known.where("x_node is not null and p_node is not null").select(
-            "move_id", F.explode(F.array("x_tree", "p_tree")).alias("tree"))
-        first = touched.groupBy("tree").agg(F.min("move_id").alias("first"))
-        waiting = touched.join(first, "tree").where("move_id > first").select("move_id", F.lit(False).alias("turn")).distinct()
+            "move_id", _moved_top().alias("top"), F.explode(needs).alias("at"))
+        first = touched.groupBy("at").agg(F.min("move_id").alias("needed"),
+                                          F.min(F.when(F.col("at") == F.col("top"), F.col("move_id"))).alias("moved"))
+        waiting = (touched.join(_dealt(first), "at").where("moved < move_id or (at = top and needed < move_id)")
+                   .select("move_id", F.lit(False).alias("turn")).distinct())
     else:
         waiting = pending.select("move_id", (F.col("move_id") == pending.agg(F.min("move_id")).first()[0]).alias("turn"))
-    known = known.join(waiting, "move_id", "left")
+    known = known.join(_dealt(waiting), "move_id", "left")
     inside = ((F.col("p_node") == F.col("x_node")) | F.array_contains("p_anc", F.col("x_node"))
               | (F.col("x_loop").isNotNull() & (F.col("x_tree") == F.col("p_tree"))))
     reason = (F.when(F.coalesce(F.col("x_row_key") != F.col("row_key"), F.lit(True)), "department does not exist")
@@ -278,30 +293,30 @@ def _judge_moves(pending: DataFrame, state: DataFrame, ids_unique: bool) -> Data
 
 
 def _apply_moves(state: DataFrame, moves: DataFrame) -> DataFrame:
-    """Move the subtrees of at most one request per tree, all in one update."""
+    """Move the subtrees of requests, none of which lies in another, all in one update."""
     x = F.col("x_node")
     below = F.array_contains("anc", x)
-    moved = F.coalesce((F.col("node") == x) | below | F.col("x_loop").isNotNull(), F.lit(False))
     # The nodes from the moved one down to the parent; round the cycle if the moved node lies on one.
     way = (F.when(F.col("node") == x, F.array().cast("array<string>")).when(below, _from_last(F.col("anc"), x))
            .otherwise(F.concat(_from_last(F.col("x_loop"), x), "anc")))
     level = F.col("p_level") + 1 + F.size(way)
     change = {"row_key": F.concat(level.cast("string"), F.lit("_"), F.col("id")), "level": level,
               "anc": F.concat("p_anc", F.array("p_node"), way), "tree": F.col("p_tree"), "loop": F.lit(None).cast("array<string>")}
-    plan = moves.select("x_node", F.col("x_tree").alias("_tree"), "x_loop", "p_node", "p_tree", "p_level", "p_anc")
-    joined = state.join(plan, state["tree"] == plan["_tree"], "left")
+    plan = moves.select(_moved_top().alias("_at"), "x_node", "x_loop", "p_node", "p_tree", "p_level", "p_anc")
+    moved = state.select("node", F.explode(F.concat("anc", F.array("node"))).alias("_at")).join(_dealt(plan), "_at").drop("_at")
+    joined = state.join(_dealt(moved), "node", "left")
     return joined.select(
         "node", "id", "dname", F.when(F.col("node") == x, F.col("p_node")).otherwise(F.col("parent")).alias("parent"),
-        *(F.when(moved, new).otherwise(F.col(name)).alias(name) for name, new in change.items()))
+        *(F.when(x.isNotNull(), new).otherwise(F.col(name)).alias(name) for name, new in change.items()))
 
 
 def move_subtrees(row_table: DataFrame, moves: DataFrame):
     """Apply re-parenting requests in ``move_id`` order, each to the result of those before.
 
-    Requests that concern different trees do not affect each other.  Each
-    round takes all requests that come first for both trees they concern,
-    and applies them together as one update of the node table; rounds go on
-    until no request is left.  Requests, log and nodes stay tables.  A move
+    Requests affect each other only if one moves a node that the other
+    names, or an ancestor of it.  Each round takes all requests that no
+    earlier one affects, and applies them together as one update of the node
+    table; rounds go on until no request is left.  Requests, log and nodes stay tables.  A move
     is rejected if the department or the new parent does not exist, if the
     parent lies in the moved subtree, or if a new key is taken.
 
@@ -331,7 +346,7 @@ def move_subtrees(row_table: DataFrame, moves: DataFrame):
     log = log.select("move_id", "row_key", "new_parent_key",
                      F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("status"), "reason")
     parents = state.select(F.col("node").alias("parent"), F.col("row_key").alias("parent_key"))
-    final = state.join(parents, "parent", "left").select(
+    final = state.join(_dealt(parents), "parent", "left").select(
         "node", "row_key", F.col("dname").alias("name"), "parent", "parent_key")
     return start, final, log
 
@@ -349,7 +364,7 @@ def rekeyed_cells(current: DataFrame, start: DataFrame, final: DataFrame) -> Dat
     top = current.agg(F.max("version")).first()[0]
     version = F.lit((top or 0) + 1).cast("long")
     keys = final.select("node", F.col("row_key").alias("_new"))
-    rows = current.join(keys, current["row_key"] == keys["node"]).drop("node")
+    rows = current.join(_dealt(keys), current["row_key"] == keys["node"]).drop("node")
     plain = rows.where(~((F.col("family") == INFO) & (F.col("qualifier") == PARENT))
                        & (F.col("family") != CHILDREN))
     plain = plain.select(F.col("_new").alias("row_key"), "family", "qualifier", "value", "version")
@@ -357,22 +372,22 @@ def rekeyed_cells(current: DataFrame, start: DataFrame, final: DataFrame) -> Dat
         F.col("row_key"), F.lit(INFO).alias("family"), F.lit(PARENT).alias("qualifier"),
         F.col("parent_key").alias("value"))
     unlinked = (rows.where((F.col("family") == INFO) & (F.col("qualifier") == PARENT))
-                .join(final.where(F.col("parent").isNull()).select("node"), F.col("row_key") == F.col("node"),
+                .join(_dealt(final.where(F.col("parent").isNull()).select("node")), F.col("row_key") == F.col("node"),
                       "left_semi")
                 .select(F.col("_new").alias("row_key"), "family", "qualifier", "value", "version"))
     moved = (final.select("node", F.col("parent").alias("_to"), F.col("row_key").alias("_key"), "name")
-             .join(start.select("node", F.col("parent").alias("_from")), "node")
+             .join(_dealt(start.select("node", F.col("parent").alias("_from"))), "node")
              .where(~F.col("_to").eqNullSafe(F.col("_from"))))
     links = rows.where(F.col("family") == CHILDREN).select(
         F.col("row_key").alias("_owner"), F.col("_new").alias("row_key"), "qualifier", "value", "version")
-    links = links.join(moved.select(F.col("_from").alias("_owner"), F.col("node").alias("qualifier")),
+    links = links.join(_dealt(moved.select(F.col("_from").alias("_owner"), F.col("node").alias("qualifier"))),
                        ["_owner", "qualifier"], "left_anti")
     targets = keys.select(F.col("node").alias("qualifier"), F.col("_new").alias("_target"))
-    links = (links.join(targets, "qualifier", "left")
+    links = (links.join(_dealt(targets), "qualifier", "left")
              .select("row_key", F.lit(CHILDREN).alias("family"),
                      F.coalesce("_target", "qualifier").alias("qualifier"), "value", "version"))
     new_parent_key = final.select(F.col("node").alias("_to"), F.col("row_key").alias("_pkey"))
-    added = (moved.join(new_parent_key, "_to")
+    added = (moved.join(_dealt(new_parent_key), "_to")
              .select(F.col("_pkey").alias("row_key"), F.lit(CHILDREN).alias("family"),
                      F.col("_key").alias("qualifier"), F.col("name").alias("value")))
     stamped = linked.unionByName(added).withColumn("version", version)

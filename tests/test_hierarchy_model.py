@@ -103,3 +103,19 @@ def test_a_long_chain_takes_few_steps(spark, monkeypatch):
     chain = spark.range(1000).selectExpr("concat('1_', id) row_key", "'n' dname", "if(id = 0, null, concat('1_', id - 1)) parent_key")
     walk = hierarchy.tree_walk(chain)
     assert walk.agg({"depth": "max"}).first()[0] == 1000 and len(steps) <= 12
+
+
+def test_moves_within_a_tree_share_rounds_and_skip_the_driver(spark, monkeypatch):
+    rounds, judge = [], hierarchy._judge_moves
+    monkeypatch.setattr(hierarchy, "_judge_moves", lambda *args: rounds.append(judge(*args)) or rounds[-1])
+    rows = {"1_root": {"dname": "root", "super": None}} | {f"2_{i}": {"dname": f"n{i}", "super": "1_root"} for i in range(20)}
+    table = spark.createDataFrame([(k, r["dname"], r["super"], {}) for k, r in rows.items()],
+                                  "row_key string, dname string, super_key string, children map<string,string>")
+    # Nine moves that do not affect each other, then one of a department that has moved by then.
+    moves = [{"move_id": i, "row_key": f"2_{i}", "new_parent_key": f"2_{i + 10}"} for i in range(9)]
+    moves.append({"move_id": 9, "row_key": "3_0", "new_parent_key": "3_1"})
+    requests = spark.createDataFrame([tuple(m.values()) for m in moves], "move_id long, row_key string, new_parent_key string")
+    _, final, _ = hierarchy.move_subtrees(table, requests)
+    assert {tuple(r) for r in final.select("row_key", "name", "parent_key").collect()} == _model_moves(rows, moves)
+    assert len(rounds) == 2
+    assert not any("Broadcast" in df._jdf.queryExecution().toString() for df in [*rounds, final])
