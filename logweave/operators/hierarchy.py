@@ -402,6 +402,6 @@ def cell_changes(current: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     cell = ["row_key", "family", "qualifier"]
     version = F.lit((current.agg(F.max("version")).first()[0] or 0) + 1).cast("long")
-    changed = wanted.join(current.select(*cell, "value"), [*cell, "value"], "left_anti").select(*cell, "value")
-    gone = current.join(wanted, cell, "left_anti").select(*cell, F.lit(None).cast("string").alias("value"))
+    changed = wanted.join(_dealt(current.select(*cell, "value")), [*cell, "value"], "left_anti").select(*cell, "value")
+    gone = current.join(_dealt(wanted), cell, "left_anti").select(*cell, F.lit(None).cast("string").alias("value"))
     return changed.unionByName(gone).withColumn("version", version).select(*CELL_COLUMNS)

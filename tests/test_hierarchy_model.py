@@ -119,3 +119,11 @@ def test_moves_within_a_tree_share_rounds_and_skip_the_driver(spark, monkeypatch
     assert {tuple(r) for r in final.select("row_key", "name", "parent_key").collect()} == _model_moves(rows, moves)
     assert len(rounds) == 2
     assert not any("Broadcast" in df._jdf.queryExecution().toString() for df in [*rounds, final])
+
+
+def test_cell_changes_do_not_pass_through_the_driver(spark):
+    cells = spark.createDataFrame([("1_1", "deptinfo", "dname", "a", 1), ("1_2", "deptinfo", "dname", "b", 1)], hierarchy.CELL_COLUMNS)
+    wanted = spark.createDataFrame([("1_1", "deptinfo", "dname", "c", 1)], hierarchy.CELL_COLUMNS)
+    puts = hierarchy.cell_changes(cells, wanted)
+    assert {(r.row_key, r.value, r.version) for r in puts.collect()} == {("1_1", "c", 2), ("1_2", None, 2)}
+    assert "Broadcast" not in puts._jdf.queryExecution().toString()
