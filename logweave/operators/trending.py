@@ -4,10 +4,10 @@ Batch plan, chosen for skewed keys at scale:
 
 1. filter early, so Parquet reads only the needed columns and pushes the
    filter into the scan;
-2. count per key and slide interval, then spread each interval count over
-   the windows containing it (``windows.slide_counts``); both aggregates
-   run partially map-side, so a key holding a large share of rows sends
-   one partial count per task and interval;
+2. count per key and slide interval, then follow each key's count from
+   window to window (``windows.slide_counts``); the counts run partially
+   map-side, so a key holding a large share of rows sends one partial
+   count per task and interval;
 3. ``row_number() <= n`` per window — Spark plans a WindowGroupLimit
    before the shuffle, so each task ships at most ``n`` rows per window,
    however many keys a window holds.
@@ -128,7 +128,8 @@ def hot_urls_report(top: DataFrame) -> DataFrame:
 def hot_categories(behavior: DataFrame, size: str = "1 hour", slide: str = "5 minutes", n: int = 3) -> DataFrame:
     """The ``n`` most viewed categories per sliding window; rows without a category are left out."""
     views = page_views(behavior).where(F.col("category_id").isNotNull()).select("category_id", "ts")
-    return top_n_per_window(window_counts(views, "category_id", "ts", size, slide), "category_id", n)
+    counts = window_counts(views, "category_id", "ts", size, slide)
+    return top_n_per_window(counts, "category_id", n)
 
 
 def hourly_page_views(behavior: DataFrame) -> DataFrame:

@@ -2,15 +2,17 @@
 
 A sliding window of ``size`` moving by ``slide`` covers ``size / slide``
 slide intervals.  Rows are first counted per key and interval — a
-partial aggregate that combines hot keys before the shuffle — and each
-interval count is then added to the windows that contain it.  The spread
-touches one row per distinct (key, interval) instead of one per event.
+partial aggregate that combines hot keys before the shuffle.  From one
+window to the next a key's count changes only where an interval enters or
+leaves, so a running sum over these changes gives all its windows in time
+order.  Shuffles and memory hold two rows per distinct (key, interval),
+however many windows an interval lies in.
 Windows are half-open and aligned to the epoch; empty windows give no row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _UNIT_US = {"millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000,
@@ -35,7 +37,13 @@ def slide_counts(df: DataFrame, keys: list[str], ts: str, size: str, slide: str)
     per_slot = (df.where(F.col(ts).isNotNull())
                 .groupBy(*keys, F.floor(F.unix_micros(ts) / F.lit(slide_us)).cast("long").alias("_slot"))
                 .agg(F.count(F.lit(1)).alias("_c")))
-    ends = F.explode(F.sequence(F.col("_slot") + 1, F.col("_slot") + size_us // slide_us)).alias("_e")
-    return (per_slot.select(*keys, ends, "_c")
-            .groupBy((F.col("_e") * F.lit(slide_us)).alias("_end_us"), *keys)
-            .agg(F.sum("_c").cast("long").alias("cnt")))
+    enters = F.struct((F.col("_slot") + 1).alias("_end"), F.col("_c").alias("_change"))
+    leaves = F.struct((F.col("_slot") + 1 + size_us // slide_us).alias("_end"), (-F.col("_c")).alias("_change"))
+    order = Window.partitionBy(*keys).orderBy("_end")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Of several changes at one window end, the last has the whole sum.
+    runs = (per_slot.select(*keys, F.inline(F.array(enters, leaves)))
+            .select(*keys, "_end", F.sum("_change").over(so_far).alias("cnt"), F.lead("_end").over(order).alias("_next"))
+            .where("cnt > 0 and _next > _end"))
+    ends = F.explode(F.sequence("_end", F.col("_next") - 1)).alias("_e")
+    return runs.select(*keys, "cnt", ends).select((F.col("_e") * F.lit(slide_us)).alias("_end_us"), *keys, "cnt")

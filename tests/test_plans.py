@@ -38,3 +38,8 @@ def test_top_n_is_limited_before_the_shuffle(spark, data_root):
     df = trending.hot_items(spark, f"{data_root}/sf0.001")
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_window_counts_are_final_once_spread(spark, data_root):
+    plan = _plan(trending.item_window_counts(spark, f"{data_root}/sf0.001"))
+    assert "Aggregate" not in plan[:plan.index("Generate explode")]
