@@ -8,7 +8,9 @@ Batch plan, chosen for skewed keys at scale:
    window to window (``windows.slide_counts``); the counts run partially
    map-side, so a key holding a large share of rows sends one partial
    count per task and interval;
-3. ``row_number() <= n`` per window — Spark plans a WindowGroupLimit
+3. where windows hold very many keys, drop the counts that cannot rank
+   (``contenders``), so that few rows are sorted;
+4. ``row_number() <= n`` per window — Spark plans a WindowGroupLimit
    before the shuffle, so each task ships at most ``n`` rows per window,
    however many keys a window holds.
 """
@@ -50,6 +52,20 @@ def top_n_per_window(counts: DataFrame, key: str, n: int, window_col: str = "win
             .select(window_col, key, "cnt", F.col("rnk").cast("int").alias("rnk")))
 
 
+def contenders(counts: DataFrame, key: str, n: int, window_col: str = "window_end_ms") -> DataFrame:
+    """The counts that can be among the ``n`` largest of their window, ties included.
+
+    Keys are dealt into groups by hash.  The largest counts of ``n`` groups
+    belong to different keys, so no count below the ``n``-th largest of them
+    can rank.  Windows with fewer groups keep all their counts.
+    """
+    best = counts.groupBy(window_col, F.pmod(F.xxhash64(key), F.lit(16 * n)).alias("_group")).agg(F.max("cnt").alias("_least"))
+    order = Window.partitionBy(window_col).orderBy(F.col("_least").desc())
+    least = best.withColumn("_place", F.row_number().over(order)).where(F.col("_place") == n).select(window_col, "_least")
+    return (counts.join(F.broadcast(least), window_col, "left")
+            .where(F.col("_least").isNull() | (F.col("cnt") >= F.col("_least"))).select(*counts.columns))
+
+
 def page_views(behavior: DataFrame) -> DataFrame:
     """Behaviour rows that are page views with a time: ``behavior`` exactly 'pv'."""
     return behavior.where((F.col("behavior") == "pv") & F.col("ts").isNotNull())
@@ -61,7 +77,7 @@ def item_window_counts(behavior: DataFrame, size: str = "1 hour", slide: str = "
 
 def hot_items(behavior: DataFrame, size: str = "1 hour", slide: str = "5 minutes", n: int = 3) -> DataFrame:
     """The ``n`` most viewed items per sliding window."""
-    return top_n_per_window(item_window_counts(behavior, size, slide), "item_id", n)
+    return top_n_per_window(contenders(item_window_counts(behavior, size, slide), "item_id", n), "item_id", n)
 
 
 def hot_items_per_category(visits: DataFrame, size: str = "1 hour", slide: str = "5 minutes", n: int = 3) -> DataFrame:

@@ -83,3 +83,13 @@ def test_login_patterns_match_models(spark, raw, repeats):
     pairs = {(r.first_event_id, r.second_event_id)
              for r in patterns.consecutive_failures(df, bucket_seconds=2).collect()}
     assert pairs == _pairs_model(events)
+
+
+def test_contenders_keep_all_that_can_rank(spark):
+    from logweave.operators.trending import contenders
+
+    # Window 1 has 2,000 items with counts 1 to 1,000, each twice; window 2 has fewer items than are ranked.
+    counts = spark.range(2000).selectExpr("1L window_end_ms", "id item_id", "id div 2 + 1 cnt").union(
+        spark.range(2).selectExpr("2L", "id", "1L"))
+    kept = {(r.window_end_ms, r.item_id) for r in contenders(counts, "item_id", 3).collect()}
+    assert {(1, 1999), (1, 1998), (1, 1997), (1, 1996), (2, 0), (2, 1)} <= kept and len(kept) < 50
