@@ -43,3 +43,8 @@ def test_top_n_is_limited_before_the_shuffle(spark, data_root):
 def test_window_counts_are_final_once_spread(spark, data_root):
     plan = _plan(trending.item_window_counts(spark, f"{data_root}/sf0.001"))
     assert "Aggregate" not in plan[:plan.index("Generate explode")]
+
+
+@pytest.mark.parametrize("job", [trending.hot_items_report], ids=lambda j: j.__name__)
+def test_counts_that_cannot_rank_are_not_sorted(spark, data_root, job):
+    assert "_least" in _plan(job(spark, f"{data_root}/sf0.001"))
