@@ -145,7 +145,7 @@ def hot_categories(behavior: DataFrame, size: str = "1 hour", slide: str = "5 mi
     """The ``n`` most viewed categories per sliding window; rows without a category are left out."""
     views = page_views(behavior).where(F.col("category_id").isNotNull()).select("category_id", "ts")
     counts = window_counts(views, "category_id", "ts", size, slide)
-    return top_n_per_window(counts, "category_id", n)
+    return top_n_per_window(contenders(counts, "category_id", n), "category_id", n)
 
 
 def hourly_page_views(behavior: DataFrame) -> DataFrame:

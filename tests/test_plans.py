@@ -45,6 +45,6 @@ def test_window_counts_are_final_once_spread(spark, data_root):
     assert "Aggregate" not in plan[:plan.index("Generate explode")]
 
 
-@pytest.mark.parametrize("job", [trending.hot_items_report], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [trending.hot_items_report, trending.hot_categories], ids=lambda j: j.__name__)
 def test_counts_that_cannot_rank_are_not_sorted(spark, data_root, job):
     assert "_least" in _plan(job(spark, f"{data_root}/sf0.001"))
