@@ -3,7 +3,9 @@
 A tree of cluster centres is trained on a bounded sample, then every vector
 is put into its leaf.  A query visits leaves in the order of a priority queue
 over the tree's branches, nearest centre first, and as many leaves as the
-sample showed to be needed for the wished recall.  Leaves are cut into
+sample showed to be needed for the wished recall.  Vectors without clear
+clusters need a large share of all leaves; leaves are then made larger, so
+that a query is sent to a bounded number of them.  Leaves are cut into
 blocks, so that a leaf with very many vectors is searched by many tasks.
 """
 
@@ -30,7 +32,10 @@ TARGET_RECALL = 0.97
 
 BRANCHES = 8
 LEAF_ROWS = 256
-BLOCK_ROWS = 8192
+#: Leaves grow until no query needs to visit more of them than this.
+MOST_VISITS = 64
+#: A block holds vectors of about this many numbers in all.
+BLOCK_NUMBERS = 1 << 22
 ROUNDS = 8
 
 
@@ -114,6 +119,16 @@ def calibrate(tree: Tree, sample: np.ndarray, k: int) -> int:
     return int(np.ceil(np.quantile(needed, TARGET_RECALL))) if needed else 1
 
 
+def fit(sample: np.ndarray, leaf_rows: int, k: int) -> tuple[Tree, int]:
+    """The tree with the smallest leaves that needs at most MOST_VISITS of them, and how many it needs."""
+    while True:
+        tree = Tree(sample, leaf_rows)
+        visits = calibrate(tree, sample, k)
+        if visits <= MOST_VISITS:
+            return tree, visits
+        leaf_rows *= 2
+
+
 def usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """Rows with a finite vector that is not zero, as ``id, vector`` in double precision."""
     vector = F.col(vector_column).cast("array<double>")
@@ -139,8 +154,7 @@ def nearest(df: DataFrame, id_column: str, vector_column: str, is_query: str, k:
     total = rows.count()
     picked = rows.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toArrow().column(0).combine_chunks()
     sample = unit(_matrix(picked)) if len(picked) else np.zeros((0, 1))
-    tree = Tree(sample, max(8, LEAF_ROWS * len(sample) // max(total, 1)))
-    visits = calibrate(tree, sample, k)
+    tree, visits = fit(sample, max(8, LEAF_ROWS * len(sample) // max(total, 1)), k)
     shared = spark.sparkContext.broadcast(tree)
 
     def to_leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +166,7 @@ def nearest(df: DataFrame, id_column: str, vector_column: str, is_query: str, k:
     sizes = np.zeros(tree.leaves, np.int64)
     for found in placed.groupBy("leaf").count().collect():  # one row per leaf; the sample bounds their number
         sizes[found["leaf"]] = found["count"]
-    blocks = np.maximum(1, -(-sizes // BLOCK_ROWS))
+    blocks = np.maximum(1, -(-sizes * sample.shape[1] // BLOCK_NUMBERS))
 
     def to_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,3 +27,10 @@ def test_ties_odd_vectors_and_few_rows(spark):
     got = neighbours.nearest(spark.createDataFrame(rows, SCHEMA), "id", "v", "id = 0", 5).orderBy("rank").collect()
     assert [(r["rank"], r.id, r.score) for r in got] == [(1, 2, 1.0), (2, 3, 1.0), (3, 7, 0.0)]
     assert neighbours.nearest(spark.createDataFrame([], SCHEMA), "id", "v", "id = 0", 5).count() == 0
+
+
+def test_queries_without_clusters_visit_few_leaves():
+    rng = np.random.default_rng(4)
+    for rows in (2000, 8000):
+        tree, visits = neighbours.fit(neighbours.unit(rng.normal(size=(rows, 64))), 8, 5)
+        assert 1 < visits <= min(neighbours.MOST_VISITS, tree.leaves)
