@@ -42,10 +42,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the tokens of all documents into sequences of fixed length.
 
-    Executors still hold memory of the stages before, so the word cache is kept small.
+    Executors still hold memory of the stages before, so the word cache and the slices of text are kept small.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    packed = pack(docs, "doc_id", "text", tokenizer, kept_words=100_000)
+    packed = pack(docs, "doc_id", "text", tokenizer, kept_words=100_000, slice_bytes=1_000_000)
     return packed.withColumnRenamed("id", "doc_id")
 
 

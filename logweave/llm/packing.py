@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.units import cut_units, gather, text_slices
+from logweave.llm.units import SLICE_BYTES, cut_units, gather, text_slices
 from logweave.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -170,14 +170,16 @@ class Packer:
 
 
 def pack(df: DataFrame, id_column: str, text_column: str, tokenizer_path: str,
-         window: int = WINDOW, end_id: int = END_ID, kept_words: int = KEPT_WORDS) -> DataFrame:
+         window: int = WINDOW, end_id: int = END_ID, kept_words: int = KEPT_WORDS,
+         slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Tokenize every text, end it with ``end_id`` and pack all ids into sequences of at most ``window``.
 
     One row per piece of a document: ``id, start`` (the document's ids before it), ``length, ids``
     (little-endian 32-bit), ``doc_tokens, sequence_id, offset``.  Every id lies in exactly one piece.
     Sequences hold ``window`` ids, apart from the last ones of a partition, whose lengths are powers
     of two.  A null or empty text is its end id alone.  Repeated rows and null ids are packed like others.
-    Fewer ``kept_words`` save memory and cost time; the result is the same.
+    Texts are encoded in slices of about ``slice_bytes``.  Smaller slices and fewer ``kept_words`` save
+    memory and cost time; the result is the same.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = df.sparkSession.sparkContext.broadcast(f.read())
@@ -199,7 +201,7 @@ def pack(df: DataFrame, id_column: str, text_column: str, tokenizer_path: str,
         encode, packer = encoder(shared.value).encode, Packer(window)
         pa.default_memory_pool().release_unused()
         next_id, id_type = TaskContext.get().partitionId() << 32, None
-        for batch in (part for whole in batches for part in text_slices(whole, 1)):
+        for batch in (part for whole in batches for part in text_slices(whole, 1, slice_bytes)):
             id_type = batch.column(0).type
             ids, bounds = encode(batch.column(1), kept_words)
             for doc, a, b in zip(batch.column(0).to_pylist(), bounds[:-1], bounds[1:], strict=True):

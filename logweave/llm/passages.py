@@ -146,16 +146,20 @@ def text_key(df: DataFrame, id_column: str, text_column: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text_column), F.lit("")), F.col(id_column))
 
 
-def cut_rows(df: DataFrame, id_column: str, text_column: str, length: int) -> DataFrame:
-    """Each row whole as ``row``, and what cutting its text gives as ``cut``."""
+def cut_rows(df: DataFrame, id_column: str, text_column: str, length: int, whole: bool = False) -> DataFrame:
+    """Each row whole as ``row``, and what cutting its text gives as ``cut``.
+
+    With ``whole``, a character cut in half is left out of the bytes kept.
+    """
     keyed = df.select(F.struct("*").alias("row"), text_key(df, id_column, text_column).alias("key"))
     text = F.col("row").getField(text_column)
     spans = repeated_spans(keyed.select("key", text.alias("text")).where(F.length("text") > 0), length).distinct().groupBy("key").agg(
         F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut_text(_bytes(t), s, length) for t, s in zip(text, spans, strict=True)],
-                            columns=["n_bytes", "n_removed", "n_spans", "kept"])
+        found = pd.DataFrame([cut_text(_bytes(t), s, length) for t, s in zip(text, spans, strict=True)],
+                             columns=["n_bytes", "n_removed", "n_spans", "kept"])
+        return found.assign(kept=found["kept"].map(whole_characters)) if whole else found
 
     cut_all = F.pandas_udf(cut, "n_bytes long, n_removed long, n_spans long, kept binary")
     return keyed.join(spans, "key", "left").select("row", cut_all(text, F.col("spans")).alias("cut"))
@@ -188,14 +192,14 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     All columns stay, whatever their names; ``n_chars`` follows the text.
     """
-    text = F.when(F.col("cut.n_removed") == 0, F.col("row.text")).otherwise(F.pandas_udf(whole_characters, "string")("cut.kept"))
-    cleaned = cut_rows(docs, "doc_id", "text", LENGTH).select("row", text.alias("text"))
+    text = F.when(F.col("cut.n_removed") == 0, F.col("row.text")).otherwise(F.col("cut.kept").cast("string"))
+    cleaned = cut_rows(docs, "doc_id", "text", LENGTH, whole=True).select("row", text.alias("text"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
     return cleaned.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
-def whole_characters(kept: pd.Series) -> pd.Series:
-    return kept.map(lambda data: data.decode("utf-8", "ignore"))
+def whole_characters(data: bytes) -> bytes:
+    return data.decode("utf-8", "ignore").encode()
 
 
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

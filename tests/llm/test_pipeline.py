@@ -28,6 +28,12 @@ def test_stages_lose_no_text(spark, stage):
     assert stage(spark, docs.where("false"), "").count() == 0
 
 
+def test_cutting_passages_takes_one_python_worker_a_task(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
+    plan = corpus_pipeline.cut_repeated_passages(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_a_repeated_row_keeps_its_text(spark):
     rng = random.Random(6)
     text = " ".join("".join(rng.choices("aeioutnsrhld", k=6)) for _ in range(150))
