@@ -37,6 +37,11 @@ def slide_counts(df: DataFrame, keys: list[str], ts: str, size: str, slide: str)
     per_slot = (df.where(F.col(ts).isNotNull())
                 .groupBy(*keys, F.floor(F.unix_micros(ts) / F.lit(slide_us)).cast("long").alias("_slot"))
                 .agg(F.count(F.lit(1)).alias("_c")))
+    return follow_slots(per_slot, keys, size_us, slide_us)
+
+
+def follow_slots(per_slot: DataFrame, keys: list[str], size_us: int, slide_us: int) -> DataFrame:
+    """The same from counts ``_c`` per key and slide interval ``_slot``, numbered from the epoch."""
     enters = F.struct((F.col("_slot") + 1).alias("_end"), F.col("_c").alias("_change"))
     leaves = F.struct((F.col("_slot") + 1 + size_us // slide_us).alias("_end"), (-F.col("_c")).alias("_change"))
     order = Window.partitionBy(*keys).orderBy("_end")

@@ -11,8 +11,8 @@ Each micro-batch of closed slots is appended to a slot table under its
 batch id.  A window is complete once its last slot has closed; the batch
 then sums, for every window ending after the previous batch's last
 closed slot and up to this batch's, the slot counts of the hour before
-it (read back from the slot table, pruned to that range), ranks them with
-the same ``top_n_per_window`` as the batch job (a WindowGroupLimit plan),
+it (read back from the slot table, pruned to that range), ranks them as
+the batch job does (``follow_slots``, ``contenders``, ``top_n_per_window``),
 and writes the ranking under its batch id.  A replayed batch rewrites
 exactly its own files, so output is never lost or repeated.
 
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators import parsing, trending
 from logweave.operators.quarantine import accepted, rejected
-from logweave.operators.windows import duration_us
+from logweave.operators.windows import duration_us, follow_slots
 from logweave.plans.trending import FEED_COLUMNS
 from logweave.session import new_work_dir
 from logweave.sources.tables import stream_table
@@ -49,8 +49,9 @@ def _closed_slots_sink(work: str, key: str, size: str, slide: str, n: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{work}/slots/batch_id={batch_id}")
-        new_upto = batch.agg(F.max("slot_end_us")).first()[0]
         slots = spark.read.parquet(f"{work}/slots").where(F.col("batch_id") <= batch_id)
+        # Read back: a second action on the batch would load and save the whole state again.
+        new_upto = slots.where(F.col("batch_id") == batch_id).agg(F.max("slot_end_us")).first()[0]
         prev_upto = slots.where(F.col("batch_id") < batch_id).agg(F.max("slot_end_us")).first()[0]
         # Windows ending after the previous batch's last closed slot and up to
         # this batch's are complete now; none when no slot closed.
@@ -58,13 +59,11 @@ def _closed_slots_sink(work: str, key: str, size: str, slide: str, n: int):
         hi = new_upto if new_upto is not None and new_upto > lo else lo
         recent = slots.where((F.col("slot_end_us") > F.lit(lo - size_us)) & (F.col("slot_end_us") <= F.lit(hi))
                              & F.col(key).isNotNull())
-        ends = F.explode(F.sequence(F.col("slot_end_us"), F.col("slot_end_us") + F.lit(size_us - slide_us),
-                                    F.lit(slide_us))).alias("_end")
-        windows = (recent.select(key, "cnt", ends)
-                   .where((F.col("_end") > F.lit(lo)) & (F.col("_end") <= F.lit(hi)) & (F.col("_end") < end_us))
-                   .groupBy((F.col("_end") / 1000).cast("long").alias("window_end_ms"), key)
-                   .agg(F.sum("cnt").cast("long").alias("cnt")))
-        trending.top_n_per_window(windows, key, n).write.mode("overwrite").parquet(f"{work}/ranked/batch_id={batch_id}")
+        slot = F.floor(F.col("slot_end_us") / F.lit(slide_us)).cast("long") - 1
+        counts = follow_slots(recent.select(key, slot.alias("_slot"), F.col("cnt").alias("_c")), [key], size_us, slide_us)
+        windows = (counts.where((F.col("_end_us") > F.lit(lo)) & (F.col("_end_us") <= F.lit(hi)) & (F.col("_end_us") < end_us))
+                   .select((F.col("_end_us") / 1000).cast("long").alias("window_end_ms"), key, "cnt"))
+        trending.top_n_per_window(trending.contenders(windows, key, n), key, n).write.mode("overwrite").parquet(f"{work}/ranked/batch_id={batch_id}")
     return write
 
 

@@ -80,6 +80,23 @@ def test_hot_items_stream_bounds_with_late_rows(spark, tmp_path):
     assert {r for r in got if r[0] in late_windows} == {r for r in on_time if r[0] in late_windows}
 
 
+def test_each_micro_batch_is_computed_once(spark, tmp_path):
+    # Made-up views; the accumulator counts how often the stream's rows are read.
+    seen = spark.sparkContext.accumulator(0)
+    sink = stream_trending._closed_slots_sink(str(tmp_path), "item_id", "1 hour", "5 minutes", 3)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    slots = spark.createDataFrame([(300_000_000 * i, 7, i) for i in range(1, 41)], "slot_end_us long, item_id long, cnt long")
+    sink(slots.mapInArrow(counted, slots.schema), 0)
+    assert seen.value == 40
+    ranked = stream_trending.read_ranked(spark, f"{tmp_path}/ranked", "item_id").orderBy("window_end_ms").collect()
+    assert [r.cnt for r in ranked] == [sum(range(max(1, i - 11), i + 1)) for i in range(1, 41)]
+
+
 FEED_ARROW = pa.schema([("feed_partition", pa.int32()), ("feed_offset", pa.int64()), ("value", pa.string()),
                         ("broker_ts", pa.timestamp("us", tz="UTC"))])
 
