@@ -5,9 +5,11 @@ Batch plan, chosen for skewed keys at scale:
 1. filter early, so Parquet reads only the needed columns and pushes the
    filter into the scan;
 2. count per key and slide interval, then follow each key's count from
-   window to window (``windows.slide_counts``); the counts run partially
-   map-side, so a key holding a large share of rows sends one partial
-   count per task and interval;
+   window to window (``windows.slide_counts``).  URLs and categories are
+   counted partially map-side, so a key holding a large share of rows
+   sends one partial count per task and interval.  Items are many and
+   seldom repeat within an interval, so their rows are dealt into small
+   parts by item and interval before they are counted;
 3. where windows hold very many keys, drop the counts that cannot rank
    (``contenders``), so that few rows are sorted;
 4. ``row_number() <= n`` per window — Spark plans a WindowGroupLimit
@@ -24,7 +26,7 @@ from logweave.functions.times import REPORT_TIME_PATTERN
 from logweave.operators.windows import slide_counts, spreadable
 
 
-def window_counts(df: DataFrame, key: str, ts: str, size: str, slide: str) -> DataFrame:
+def window_counts(df: DataFrame, key: str, ts: str, size: str, slide: str, many_keys: bool = False) -> DataFrame:
     """Rows per key and event-time window, labelled by the window end in ms.
 
     Windows are half-open and aligned to the epoch; empty windows give no
@@ -37,7 +39,7 @@ def window_counts(df: DataFrame, key: str, ts: str, size: str, slide: str) -> Da
         return (df.groupBy(F.window(ts, size, slide).alias("w"), F.col(key))
                 .agg(F.count(F.lit(1)).alias("cnt"))
                 .select(F.unix_millis(F.col("w.end")).alias("window_end_ms"), key, "cnt"))
-    counts = slide_counts(df, [key], ts, size, slide)
+    counts = slide_counts(df, [key], ts, size, slide, many_keys)
     return counts.select((F.col("_end_us") / 1000).cast("long").alias("window_end_ms"), key, "cnt")
 
 
@@ -72,7 +74,7 @@ def page_views(behavior: DataFrame) -> DataFrame:
 
 
 def item_window_counts(behavior: DataFrame, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
-    return window_counts(page_views(behavior).select("item_id", "ts"), "item_id", "ts", size, slide)
+    return window_counts(page_views(behavior).select("item_id", "ts"), "item_id", "ts", size, slide, many_keys=True)
 
 
 def hot_items(behavior: DataFrame, size: str = "1 hour", slide: str = "5 minutes", n: int = 3) -> DataFrame:
@@ -83,7 +85,7 @@ def hot_items(behavior: DataFrame, size: str = "1 hour", slide: str = "5 minutes
 def hot_items_per_category(visits: DataFrame, size: str = "1 hour", slide: str = "5 minutes", n: int = 3) -> DataFrame:
     """The ``n`` most viewed items of each category per sliding window; rows without a category are left out."""
     views = page_views(visits).where("category_id is not null")
-    counts = slide_counts(views, ["category_id", "item_id"], "ts", size, slide).withColumn(
+    counts = slide_counts(views, ["category_id", "item_id"], "ts", size, slide, many_keys=True).withColumn(
         "window_end_ms", (F.col("_end_us") / 1000).cast("long"))
     order = Window.partitionBy("window_end_ms", "category_id").orderBy(F.col("cnt").desc(), "item_id")
     return (counts.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= n)

@@ -1,8 +1,9 @@
 """Counts per key over sliding event-time windows, for tables.
 
 A sliding window of ``size`` moving by ``slide`` covers ``size / slide``
-slide intervals.  Rows are first counted per key and interval — a
-partial aggregate that combines hot keys before the shuffle.  From one
+slide intervals.  Rows are first counted per key and interval — with a
+partial aggregate that combines hot keys before the shuffle, unless most
+keys are rare.  From one
 window to the next a key's count changes only where an interval enters or
 leaves, so a running sum over these changes gives all its windows in time
 order.  Shuffles and memory hold two rows per distinct (key, interval),
@@ -29,15 +30,32 @@ def spreadable(size: str, slide: str) -> bool:
     return duration_us(size) % duration_us(slide) == 0
 
 
-def slide_counts(df: DataFrame, keys: list[str], ts: str, size: str, slide: str) -> DataFrame:
-    """``_end_us`` (window end in microseconds), the keys and ``cnt``."""
+def in_small_parts(df: DataFrame, *cols: str) -> DataFrame:
+    """The rows dealt by ``cols`` into all ``spark.sql.shuffle.partitions`` parts.
+
+    Adaptive execution joins parts by their compressed size, until each
+    core has one; sorted or counted in memory they are many times larger.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
+
+
+def slide_counts(df: DataFrame, keys: list[str], ts: str, size: str, slide: str, many_keys: bool = False) -> DataFrame:
+    """``_end_us`` (window end in microseconds), the keys and ``cnt``.
+
+    With ``many_keys``, most keys come about once in an interval.  Counting
+    before the shuffle would then hold nearly every row in memory and
+    combine few, so rows are dealt into small parts first.  A hot key's
+    intervals go to different parts.
+    """
     size_us, slide_us = duration_us(size), duration_us(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
-    per_slot = (df.where(F.col(ts).isNotNull())
-                .groupBy(*keys, F.floor(F.unix_micros(ts) / F.lit(slide_us)).cast("long").alias("_slot"))
-                .agg(F.count(F.lit(1)).alias("_c")))
-    return follow_slots(per_slot, keys, size_us, slide_us)
+    rows = (df.where(F.col(ts).isNotNull())
+            .select(*keys, F.floor(F.unix_micros(ts) / F.lit(slide_us)).cast("long").alias("_slot")))
+    if many_keys:
+        rows = in_small_parts(rows, *keys, "_slot")
+    per_slot = rows.groupBy(*keys, "_slot").agg(F.count(F.lit(1)).alias("_c"))
+    return follow_slots(in_small_parts(per_slot, *keys) if many_keys else per_slot, keys, size_us, slide_us)
 
 
 def follow_slots(per_slot: DataFrame, keys: list[str], size_us: int, slide_us: int) -> DataFrame:

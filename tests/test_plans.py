@@ -1,6 +1,7 @@
 """Plan checks: batch jobs stay on the JVM and never pair every row with every row."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from logweave.plans import applog, departments, logins, orders, scores, trending, weblog, words
 
@@ -48,3 +49,17 @@ def test_window_counts_are_final_once_spread(spark, data_root):
 @pytest.mark.parametrize("job", [trending.hot_items_report, trending.hot_categories], ids=lambda j: j.__name__)
 def test_counts_that_cannot_rank_are_not_sorted(spark, data_root, job):
     assert "_least" in _plan(job(spark, f"{data_root}/sf0.001"))
+
+
+@pytest.mark.parametrize("job", [trending.item_window_counts, trending.hot_items_report, trending.hot_items_per_category],
+                         ids=lambda j: j.__name__)
+def test_views_are_dealt_out_before_items_are_counted(spark, data_root, job):
+    plan = _plan(job(spark, f"{data_root}/sf0.001"))
+    before_shuffle = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_item_counts_stay_in_small_parts(spark, data_root):
+    counts = trending.item_window_counts(spark, f"{data_root}/sf0.001")
+    parts = counts.select(F.spark_partition_id().alias("part")).distinct().count()
+    assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
