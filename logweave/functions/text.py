device_retention: parse each app log line once

Symptom: device_retention used about 1 ms of CPU for each app log line of some 660 characters.
Evidence: The physical plan repeated the JSON parse and the trimming patterns in the filters on usable lines and on device ids, and again in the projection.
Fix: Parse the line once behind an explode into one row, which filters cannot be moved past; read fields by their whole path; check the line's shape with one pattern; trim with the built-in.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 743 -> 142 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 64 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3207 -> 336 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 192 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 634 -> 174 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 51 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -35,7 +35,7 @@ def split_fields(c: Column | str, sep_regex: str) -> Column:
 
 def java_trim(c: Column | str) -> Column:
     """Trim every character up to U+0020 from both ends, as Java's ``trim``."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return F.btrim(_col(c), F.lit("".join(map(chr, range(0x21)))))
 
 
 def is_digits(c: Column | str, min_len: int = 1, max_len: int | None = None,

@@ -57,15 +57,24 @@ NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _UP_TO_NUMBER = r"""\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(""" + NUMBER + ")"
 
 
+def parse_in_brackets(text: Column) -> Column:
+    """JSON text as the elements of a variant array; numbers keep their spelling."""
+    marked = F.regexp_replace(text, F.lit(f"(?s){_UP_TO_NUMBER}"), F.lit(f'$1"\\\\u0001$2"'))
+    return F.try_parse_json(F.concat(F.lit("["), marked, F.lit("]")))
+
+
+def has_one_element(held: Column) -> Column:
+    """Within brackets, a second JSON value after the first is an error or a second element."""
+    return F.try_variant_get(held, "$[1]", "variant").isNull()
+
+
 def parse_exact(text: Column) -> Column:
     """JSON text as a variant whose numbers keep their spelling; null unless it is one JSON value.
 
     Of a repeated key the last value counts.
     """
-    marked = F.regexp_replace(text, F.lit(f"(?s){_UP_TO_NUMBER}"), F.lit(f'$1"\\\\u0001$2"'))
-    # Within brackets, a second value after the first is an error or a second element.
-    held = F.try_parse_json(F.concat(F.lit("["), marked, F.lit("]")))
-    return F.when(F.try_variant_get(held, "$[1]", "variant").isNull(), F.try_variant_get(held, "$[0]", "variant"))
+    held = parse_in_brackets(text)
+    return F.when(has_one_element(held), F.try_variant_get(held, "$[0]", "variant"))
 
 
 def _unmarked(json_text: Column) -> Column:
@@ -73,6 +82,12 @@ def _unmarked(json_text: Column) -> Column:
     return F.regexp_replace(json_text, F.lit(rf'"\\u0001({NUMBER})"'), F.lit("$1"))
 
 
+#: 13 digits, then a part that is braced once control characters and spaces around it are left out.
+STRICT_LINE = r"^[0-9]{13}\|[\x00-\x20]*+\{[^|]*\}[\x00-\x20]*+(?:\||\z)"
+#: Two parts and no more, the second opening with a brace.
+TWO_PARTS = r"^[^|]*+\|[\x00-\x20]*+\{[^|]*+\|*+\z"
+
+
 def _parts(value: Column) -> Column:
     return split_fields(value, r"\|")
 
@@ -82,10 +97,7 @@ def strict_valid(value: Column) -> Column:
 
     The JSON itself is not parsed here.
     """
-    p = _parts(value)
-    body = java_trim(F.get(p, 1))
-    return F.coalesce((F.size(p) >= 2) & F.get(p, 0).rlike(r"^[0-9]{13}\z")
-                      & body.startswith("{") & body.endswith("}"), F.lit(False))
+    return F.coalesce(value.rlike(STRICT_LINE), F.lit(False))
 
 
 def lenient_valid(value: Column) -> Column:
@@ -143,15 +155,15 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~strict_valid(F.col("value"))).select("value")
 
 
-def _envelope(value: Column) -> Column:
-    """The JSON envelope of a line as a variant, null when not valid JSON."""
-    return parse_exact(java_trim(F.get(_parts(value), 1)))
+def _body(value: Column) -> Column:
+    """The part of a line that holds its JSON envelope."""
+    return java_trim(F.get(F.split(value, r"\|", 3), 1))
 
 
 def tag_by_event(lines: DataFrame) -> DataFrame:
     """'start' when ``et`` holds an object whose ``en`` is exactly 'start'."""
     v = F.col("value")
-    env = _envelope(v)
+    env = parse_exact(_body(v))
     names = F.try_variant_get(env, "$.et", "array<variant>")
     has_start = F.exists(names, lambda e: F.try_variant_get(e, "$.en", "string") == "start")
     is_start = F.coalesce(has_start, F.lit(False))
@@ -169,22 +181,23 @@ def _variant_text(v: Column, path: str) -> Column:
 def envelopes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse usable lines once: exactly two parts, a JSON object with a ``cm`` object.
 
-    Adds ``_env`` (variant), ``_server_time_text`` (part 0) and ``_usable``.
+    Adds ``_env`` (a variant array whose first element is the envelope),
+    ``_server_time_text`` (part 0) and ``_usable``.  Fields are read by their
+    whole path, since taking the envelope out would copy it.  ``explode``
+    gives one row for each line here; it keeps filters on the fields from
+    being moved before the parse, where each would parse the line again.
     """
     v = F.col("value")
-    p = _parts(v)
-    env = _envelope(v)
-    cm_is_object = F.try_variant_get(env, "$.cm", "map<string,variant>").isNotNull()
-    body = java_trim(F.get(p, 1))
-    usable = F.coalesce((F.size(p) == 2) & body.startswith("{") & env.isNotNull() & cm_is_object,
-                        F.lit(False))
+    parsed = lines.select("*", F.explode(F.array(parse_in_brackets(_body(v)))).alias("_env"))
+    env = F.col("_env")
+    cm_is_object = F.try_variant_get(env, "$[0].cm", "struct<mid:string>").isNotNull()
+    usable = F.coalesce(v.rlike(TWO_PARTS) & cm_is_object & has_one_element(env), F.lit(False))
     cols = keep if keep is not None else ["value"]
-    return lines.select(*cols, env.alias("_env"), F.get(p, 0).alias("_server_time_text"),
-                        usable.alias("_usable"))
+    return parsed.select(*cols, "_env", F.substring_index(v, "|", 1).alias("_server_time_text"), usable.alias("_usable"))
 
 
 def _et_json(env: Column) -> Column:
-    et = F.variant_get(env, "$.et", "variant")
+    et = F.variant_get(env, "$[0].et", "variant")
     return F.when(et.isNotNull() & ~F.is_variant_null(et), _unmarked(F.to_json(et)))
 
 
@@ -199,7 +212,7 @@ def base_fields_flagged(lines: DataFrame) -> DataFrame:
     meaningless.  One parse serves both the result and the quarantine.
     """
     e = envelopes(lines.where(strict_valid(F.col("value"))))
-    fields = [F.coalesce(_variant_text(F.col("_env"), f"$.cm.{k}"), F.lit("")).alias(k) for k in COMMON_FIELDS]
+    fields = [F.coalesce(_variant_text(F.col("_env"), f"$[0].cm.{k}"), F.lit("")).alias(k) for k in COMMON_FIELDS]
     return e.select("value", F.col("_usable").alias("usable"), *fields, _et_json(F.col("_env")).alias("et"),
                     F.col("_server_time_text").alias("server_time"))
 
@@ -218,7 +231,7 @@ def base_fields_text(lines: DataFrame, keys: str = TEXT_RECORD_KEYS) -> DataFram
     e = envelopes(lines)
     env = F.col("_env")
     key_list = [k.strip() for k in keys.split(",")]
-    cm_part = F.concat(*[F.concat(F.coalesce(_variant_text(env, f"$.cm.{k}"), F.lit("")), F.lit("\t"))
+    cm_part = F.concat(*[F.concat(F.coalesce(_variant_text(env, f"$[0].cm.{k}"), F.lit("")), F.lit("\t"))
                          for k in key_list])
     et = _et_json(env)
     tail = F.when(et.isNotNull(), F.concat(et, F.lit("\t"), F.col("_server_time_text"), F.lit("\t")))
@@ -237,14 +250,14 @@ def events(lines: DataFrame, keep_envelope: bool = False) -> DataFrame:
     keep = ["value", "_line_id"] if keep_envelope else ["value"]
     e = envelopes(lines.where(strict_valid(F.col("value"))), keep).where("_usable")
     env = F.col("_env")
-    arr = F.try_variant_get(env, "$.et", "array<variant>")
-    cols = [F.coalesce(_variant_text(env, "$.cm.mid"), F.lit("")).alias("mid"),
-            F.coalesce(_variant_text(env, "$.cm.uid"), F.lit("")).alias("uid"),
+    arr = F.try_variant_get(env, "$[0].et", "array<variant>")
+    cols = [F.coalesce(_variant_text(env, "$[0].cm.mid"), F.lit("")).alias("mid"),
+            F.coalesce(_variant_text(env, "$[0].cm.uid"), F.lit("")).alias("uid"),
             try_cast(F.col("_server_time_text"), "long").alias("server_time"),
             F.col("_server_time_text")]
     if keep_envelope:
-        cols += ["_line_id", F.variant_get(env, "$.ap", "variant").alias("_ap"),
-                 F.variant_get(env, "$.cm", "variant").alias("_cm")]
+        cols += ["_line_id", F.variant_get(env, "$[0].ap", "variant").alias("_ap"),
+                 F.variant_get(env, "$[0].cm", "variant").alias("_cm")]
     exploded = e.select(*cols, F.posexplode(arr).alias("_pos", "_e"))
     name = _variant_text(F.col("_e"), "$.en")
     out = exploded.where(name.isNotNull()).withColumn("event_name", name)

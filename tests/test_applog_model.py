@@ -5,7 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from logweave.operators.applog import TEXT_RECORD_KEYS
+from logweave.operators.applog import TEXT_RECORD_KEYS, base_fields, validity
 from logweave.plans import applog
 
 
@@ -62,3 +62,35 @@ def test_text_records_match_model(spark, data_root, folder):
     lines = pq.read_table(f"{data_dir}/app_log_lines.parquet").column("value").to_pylist()
     want = sorted((v, json.dumps(_comparable(_record(v)))) for v in lines)
     assert got == want
+
+
+# Lines made up for the test: the text, whether it is valid, and the device if it can be flattened.
+TIME = "1772409658369"
+ODD_LINES = [
+    (TIME + '|{"cm":{"mid":"a"}}', True, "a"),
+    (TIME + '| \x01{"cm":{"mid":1.50}}\x00\n||', True, "1.50"),
+    (TIME + '|{"cm":{"mid":["x",-2e3]}}', True, '["x",-2e3]'),
+    (TIME + '|{"cm":{"mid":null}}', True, ""),
+    (TIME + '|{"cm":{"mid":"a"}}|x', True, None),
+    (TIME + '|{"cm":{"mid":"a"}},{"cm":{}}', True, None),
+    (TIME + '|{"cm":[]}', True, None),
+    (TIME + '|{"cm":{"mid":}}', True, None),
+    (TIME + '|{} }', True, None),
+    (TIME + '||{"cm":{"mid":"a"}}', False, None),
+    (TIME + '|{"cm":{"mid":"a"}}x', False, None),
+    (TIME + '|{', False, None),
+    (TIME + "|", False, None),
+    (TIME, False, None),
+    ('1|{"cm":{"mid":"a"}}', False, None),
+    ('\n' + TIME + '|{"cm":{"mid":"a"}}', False, None),
+    ('|{"cm":{"mid":"a"}}', False, None),
+    ("|||", False, None),
+    ("", False, None),
+    (None, False, None),
+]
+
+
+def test_odd_lines_are_judged_part_by_part(spark):
+    lines = spark.createDataFrame([(v,) for v, _, _ in ODD_LINES], "value string")
+    assert {r.value: r.strict_valid for r in validity(lines).collect()} == {v: ok for v, ok, _ in ODD_LINES}
+    assert sorted(r.mid for r in base_fields(lines).collect()) == sorted(m for _, _, m in ODD_LINES if m is not None)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.plans import applog, departments, logins, orders, scores, trending, weblog, words
+from logweave.plans import applog, departments, logins, orders, scores, trending, visits, weblog, words
 
 BATCH_JOBS = [
     trending.hot_items, trending.hot_urls, trending.hot_items_report, trending.behavior_feed_parse,
@@ -35,6 +35,11 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, data_root):
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:timestamp>" in plan
 
 
+@pytest.mark.parametrize("job", [visits.device_retention, applog.app_event_daily_counts], ids=lambda j: j.__name__)
+def test_filters_do_not_parse_app_log_lines_again(spark, data_root, job):
+    assert _plan(job(spark, f"{data_root}/sf0.001")).count("parseJson") == 1
+
+
 def test_top_n_is_limited_before_the_shuffle(spark, data_root):
     df = trending.hot_items(spark, f"{data_root}/sf0.001")
     df.collect()
