app_event_ad: read each JSON text with one look-up

Symptom: app_event_ad used 3802 CPU seconds per GB, most of them to parse the same lines again and again; with one parse per line 583 were left.
Evidence: The plan still looked up every text field four times and ran two patterns on it, also in the filter that sees the names of all events.
Fix: One pattern now restores both a lone number and the numbers within JSON text, so each expression looks its field up once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 479 -> 155 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 39 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2109 -> 403 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 126 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 450 -> 171 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 35 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -172,10 +172,12 @@ def tag_by_event(lines: DataFrame) -> DataFrame:
 
 
 def _variant_text(v: Column, path: str) -> Column:
-    """A JSON value as text: strings as they are, other values as JSON text."""
-    text = F.try_variant_get(v, path, "string")
-    number = text.rlike(rf"^{MARK}{NUMBER}\z")
-    return F.when(number, F.substring(text, F.lit(2), F.length(text))).otherwise(_unmarked(text))
+    """A JSON value as text: strings as they are, other values as JSON text.
+
+    One pattern unmarks both a lone number and the numbers within JSON text.
+    """
+    marked = rf'^{MARK}({NUMBER})\z|"\\u0001({NUMBER})"'
+    return F.regexp_replace(F.try_variant_get(v, path, "string"), F.lit(marked), F.lit("$1$2"))
 
 
 def envelopes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -40,6 +40,11 @@ def test_filters_do_not_parse_app_log_lines_again(spark, data_root, job):
     assert _plan(job(spark, f"{data_root}/sf0.001")).count("parseJson") == 1
 
 
+def test_event_names_are_looked_up_once_per_step(spark, data_root):
+    plan = _plan(applog.app_event_daily_counts(spark, f"{data_root}/sf0.001"))
+    assert plan.count("$.en") == 2, "one filter and one projection"
+
+
 def test_top_n_is_limited_before_the_shuffle(spark, data_root):
     df = trending.hot_items(spark, f"{data_root}/sf0.001")
     df.collect()
