@@ -59,9 +59,11 @@ def contenders(counts: DataFrame, key: str, n: int, window_col: str = "window_en
 
     Keys are dealt into groups by hash.  The largest counts of ``n`` groups
     belong to different keys, so no count below the ``n``-th largest of them
-    can rank.  Windows with fewer groups keep all their counts.
+    can rank.  Windows with fewer groups keep all their counts.  With four
+    groups for each rank, the bound lies little below the ``n``-th largest
+    count; each task sends a row per window and group to find it.
     """
-    best = counts.groupBy(window_col, F.pmod(F.xxhash64(key), F.lit(16 * n)).alias("_group")).agg(F.max("cnt").alias("_least"))
+    best = counts.groupBy(window_col, F.pmod(F.xxhash64(key), F.lit(4 * n)).alias("_group")).agg(F.max("cnt").alias("_least"))
     order = Window.partitionBy(window_col).orderBy(F.col("_least").desc())
     least = best.withColumn("_place", F.row_number().over(order)).where(F.col("_place") == n).select(window_col, "_least")
     return (counts.join(F.broadcast(least), window_col, "left")

@@ -1,5 +1,7 @@
 """Plan checks: batch jobs stay on the JVM and never pair every row with every row."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,10 @@ def test_counts_that_cannot_rank_are_not_sorted(spark, data_root, job):
     assert "_least" in _plan(job(spark, f"{data_root}/sf0.001"))
 
 
+def test_bounds_of_rankings_take_four_groups_a_rank(spark, data_root):
+    assert re.search(r"pmod\(xxhash64\(item_id#\w+, 42\), 12\)", _plan(trending.hot_items(spark, f"{data_root}/sf0.001")))
+
+
 @pytest.mark.parametrize("job", [trending.item_window_counts, trending.hot_items_report, trending.hot_items_per_category],
                          ids=lambda j: j.__name__)
 def test_views_are_dealt_out_before_items_are_counted(spark, data_root, job):
